@@ -229,3 +229,49 @@ def silver_quarantine(
     counts = {r["reason"]: r["rows"] for r in cleaning.quarantine_counts(stored).collect()}
     logging.getLogger(__name__).info("quarantined %s rows: %s", report.rows, counts)
     return stored
+
+
+def page_latest_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.sources import pages as P
+
+    return P.page_latest_fetch(inputs.web_pages(spark, source_dir))
+
+
+def html_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.sources import pages as P
+
+    return P.html_links(P.page_latest_fetch(inputs.web_pages(spark, source_dir)))
+
+
+def html_table_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.sources import pages as P
+
+    return P.html_table_rows(P.page_latest_fetch(inputs.web_pages(spark, source_dir)))
+
+
+def follow_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.sources import pages as P
+
+    latest = P.page_latest_fetch(inputs.web_pages(spark, source_dir))
+    return P.follow_links(P.html_links(latest), latest)
+
+
+def crawl_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.sources import pages as P
+
+    return P.crawl_coverage(P.page_latest_fetch(inputs.web_pages(spark, source_dir)))
+
+
+def bronze_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Land report rows from the crawled pages into the stored bronze table; return them
+    with the page each came from."""
+    from starlayer.plans.ingest import land_bronze
+
+    store = _store(spark, root, "bronze_ingest")
+    return land_bronze(store, inputs.web_pages(spark, source_dir)).rows
+
+
+def bronze_ingest_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.plans.ingest import bronze_ingest as plan
+
+    return plan(inputs.web_pages(spark, source_dir)).rejects
