@@ -275,3 +275,64 @@ def bronze_ingest_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     from starlayer.plans.ingest import bronze_ingest as plan
 
     return plan(inputs.web_pages(spark, source_dir)).rejects
+
+
+DEFAULT_SNAPSHOT_TIME = dt.datetime(2024, 6, 1)
+DEFAULT_VACUUM_TIME = dt.datetime(2025, 1, 1)
+
+
+def table_live_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.sources import commit_log as C
+
+    return C.table_live_files(inputs.commit_log(spark, source_dir))
+
+
+def table_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_SNAPSHOT_TIME) -> DataFrame:
+    from starlayer.sources import commit_log as C
+
+    return C.table_as_of(inputs.commit_log(spark, source_dir), as_of)
+
+
+def table_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.sources import commit_log as C
+
+    return C.table_history(inputs.commit_log(spark, source_dir))
+
+
+def missing_live_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.sources import commit_log as C
+
+    return C.missing_live_files(inputs.commit_log(spark, source_dir), inputs.file_listing(spark, source_dir))
+
+
+def orphan_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.sources import commit_log as C
+
+    return C.orphan_files(inputs.commit_log(spark, source_dir), inputs.file_listing(spark, source_dir))
+
+
+def table_vacuum(
+    spark: SparkSession,
+    source_dir: str,
+    now: dt.datetime = DEFAULT_VACUUM_TIME,
+    retention_hours: float = 0.0,
+) -> DataFrame:
+    """Stale files a vacuum with the given retention removes (reported, as a dry run)."""
+    from starlayer.sources import commit_log as C
+
+    return C.vacuum_candidates(
+        inputs.commit_log(spark, source_dir), inputs.file_listing(spark, source_dir), now, retention_hours
+    )
+
+
+def table_size_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.sources import commit_log as C
+
+    return C.table_size_report(inputs.commit_log(spark, source_dir), inputs.file_listing(spark, source_dir))
+
+
+def table_compact(spark: SparkSession, source_dir: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Compaction plan per table from the log: live and small files, and files after compaction."""
+    from starlayer.sources import commit_log as C
+
+    return C.compaction_plan(inputs.commit_log(spark, source_dir), target_file_bytes)
