@@ -336,3 +336,40 @@ def table_compact(spark: SparkSession, source_dir: str, target_file_bytes: int =
     from starlayer.sources import commit_log as C
 
     return C.compaction_plan(inputs.commit_log(spark, source_dir), target_file_bytes)
+
+
+RESOLVED_ADDRESSES_SCHEMA = (
+    "address_key string, place_id bigint, city string, state string, country string,"
+    " latitude double, longitude double, label string"
+)
+
+
+def geocode_addresses(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Resolve queued addresses; the resolved normalised addresses are stored for reuse."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import _parse_datatype_string
+
+    from starlayer.operators import geocode as G
+
+    schema = _parse_datatype_string(RESOLVED_ADDRESSES_SCHEMA)
+    store = TableStore(spark, root or scratch_root(spark, "geocode_addresses"), {"resolved_addresses": schema})
+    requests = inputs.geocode_requests(spark, source_dir)
+    gaz = inputs.gazetteer(spark, source_dir)
+    previous = store.read("resolved_addresses") if store.exists("resolved_addresses") else None
+    keyed = requests.withColumn("address_key", G.normalise_address(F.col("address")))
+    store.overwrite("resolved_addresses", G.resolved_cache(keyed, gaz, previous))
+    cache = store.read("resolved_addresses")
+    return keyed.join(cache, "address_key", "left").select("request_id", *G.PLACE_COLUMNS, "label")
+
+
+def dim_location_geo(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    from starlayer.operators import geocode as G
+
+    return G.locations_geo(silver(spark, source_dir, as_of), inputs.gazetteer(spark, source_dir))
+
+
+def reports_by_grid_cell(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    from starlayer.operators import geocode as G
+
+    sv = silver(spark, source_dir, as_of)
+    return reports.reports_by_grid_cell(sv, G.locations_geo(sv, inputs.gazetteer(spark, source_dir)))
