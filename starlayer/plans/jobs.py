@@ -373,3 +373,52 @@ def reports_by_grid_cell(spark: SparkSession, source_dir: str, as_of: dt.date =
 
     sv = silver(spark, source_dir, as_of)
     return reports.reports_by_grid_cell(sv, G.locations_geo(sv, inputs.gazetteer(spark, source_dir)))
+
+
+def sighting_bursts(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, gap_minutes: int = 60
+) -> DataFrame:
+    from starlayer.operators import bursts
+
+    events = bursts.sighting_events(inputs.report_rows(spark, source_dir), as_of)
+    return bursts.sighting_bursts(events, gap_minutes)
+
+
+def approx_distinct_cities_by_state(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    from starlayer.operators import approx
+
+    return approx.approx_distinct_cities_by_state(silver(spark, source_dir, as_of))
+
+
+def approx_lag_percentiles(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    from starlayer.operators import approx
+
+    return approx.approx_lag_percentiles(reports.posting_lag_rows(inputs.report_rows(spark, source_dir), as_of))
+
+
+def approx_top_shapes(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    from starlayer.operators import approx
+
+    return approx.frequent_shapes(silver(spark, source_dir, as_of))
+
+
+def sample_reports_by_state(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    fraction: float = 0.01,
+    seed: int = 42,
+) -> DataFrame:
+    from starlayer.operators import approx
+
+    return approx.sample_by_hash(silver(spark, source_dir, as_of), fraction, seed)
+
+
+def near_duplicate_reports(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, threshold: float = 0.8
+) -> DataFrame:
+    from starlayer.operators import near_duplicates
+
+    return near_duplicates.near_duplicate_reports(silver(spark, source_dir, as_of), threshold)
