@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.operators import cleaning, reports, star
 from starlayer.sources import inputs
+from starlayer.plans.refresh import build_star
 from starlayer.sources.tables import TableStore, scratch_root
 from starlayer.schemas import DIMENSIONS
 
@@ -28,25 +29,6 @@ def silver(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF)
     return cleaning.silver_clean(inputs.report_rows(spark, source_dir), as_of)
 
 
-def build_star(store: TableStore, key_mode: str = "hash") -> dict[str, DataFrame]:
-    """Build the four dimensions and the fact from the stored silver table.
-
-    Dimensions are written first, each followed by a uniqueness check of its ids; the fact is
-    written after them. Returns the stored tables read back.
-    """
-    stored_silver = store.read("silver")
-    for name, (id_col, _) in DIMENSIONS.items():
-        store.overwrite(name, star.build_dimension(stored_silver, name, key_mode))
-        star.assert_unique_ids(store.read(name), id_col)
-    dims = {name: store.read(name) for name in DIMENSIONS}
-    if key_mode == "hash":
-        fact = star.fact_from_silver(stored_silver)
-    else:
-        fact = star.fact_from_dimensions(stored_silver, dims)
-    store.overwrite("fact", fact)
-    return {**dims, "fact": store.read("fact")}
-
-
 def silver_clean(
     spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:
@@ -422,3 +404,76 @@ def near_duplicate_reports(
     from starlayer.operators import near_duplicates
 
     return near_duplicates.near_duplicate_reports(silver(spark, source_dir, as_of), threshold)
+
+
+def table_create(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Create the seven stored tables when absent (twice, to show it is idempotent) and list
+    their stored schemas: table_name, position, column_name, data_type."""
+    from starlayer.sources.tables import declared_schema_rows
+
+    store = _store(spark, root, "table_create")
+    store.create_all()
+    store.create_all()
+    stored = {name: store.read(name).schema for name in store.schemas}
+    return declared_schema_rows(spark, stored)
+
+
+def table_overwrite(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Replace the stored silver table's rows (safely, then compact and vacuum); read them back."""
+    store = _store(spark, root, "table_overwrite")
+    store.create("silver")
+    store.overwrite("silver", silver(spark, source_dir, as_of))
+    return store.read("silver")
+
+
+def full_refresh(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    from starlayer.plans import refresh
+
+    store = _store(spark, root, "full_refresh")
+    return refresh.full_refresh(store, inputs.web_pages(spark, source_dir), as_of)
+
+
+DEFAULT_UPSERT_CUTOFF = dt.datetime(2024, 7, 1)
+
+
+def dim_location_upsert(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    cutoff: dt.datetime = DEFAULT_UPSERT_CUTOFF,
+    root: str | None = None,
+) -> DataFrame:
+    """Build dim_location from rows fetched before ``cutoff``, then merge in the places of all
+    rows: existing ids are kept and new places get fresh ids."""
+    from pyspark.sql import functions as F
+
+    store = _store(spark, root, "dim_location_upsert")
+    rows = inputs.report_rows(spark, source_dir)
+    early = cleaning.silver_clean(rows.where(F.col("fetched_at") < F.lit(cutoff)), as_of)
+    store.overwrite("dim_location", star.build_dimension(early, "dim_location"))
+    existing = store.read("dim_location")
+    merged = star.merge_new_locations(existing, cleaning.silver_clean(rows, as_of))
+    store.overwrite("dim_location", merged)
+    star.assert_unique_ids(store.read("dim_location"), "location_id")
+    return store.read("dim_location")
+
+
+DEFAULT_INCREMENT_CUTOFFS = (dt.datetime(2024, 4, 1), dt.datetime(2024, 8, 1))
+
+
+def incremental_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    cutoffs: tuple[dt.datetime, ...] = DEFAULT_INCREMENT_CUTOFFS,
+    root: str | None = None,
+) -> DataFrame:
+    """Bring stored silver up to date in several runs (one per cutoff, then the rest)."""
+    from starlayer.plans import refresh
+
+    target = root or scratch_root(spark, "incremental_refresh")
+    return refresh.incremental_refresh(spark, target, inputs.report_rows(spark, source_dir), as_of, list(cutoffs))
