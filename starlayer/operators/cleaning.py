@@ -130,7 +130,7 @@ def quarantine_counts(quarantine: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB, over a view named report_rows) with as_of = 2025-01-01: rows after
 # the country, timestamp and year rules with silver's columns (repeats and NULLs kept), and
 # silver itself.
-def _enriched_sql() -> str:
+def _enriched_sql(extra: str = "") -> str:
     from starlayer.functions.moon import _duckdb_moon_fraction
     from starlayer.functions.temporal import REPORT_TIME_EXPR_SQL
 
@@ -140,7 +140,7 @@ def _enriched_sql() -> str:
          CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month,
          strftime(CAST(ts AS DATE), '%A') AS dayofweek, CAST(weekofyear(ts) AS INT) AS week,
          CAST(hour(ts) AS INT) AS hour,
-         {_duckdb_moon_fraction('CAST(ts AS DATE)')} AS moonPhaseAngle
+         {_duckdb_moon_fraction('CAST(ts AS DATE)')} AS moonPhaseAngle{extra}
   FROM (SELECT *, {REPORT_TIME_EXPR_SQL} AS ts FROM report_rows WHERE Country = 'USA')
   WHERE ts IS NOT NULL AND year(ts) BETWEEN 1000 AND 9999 AND year(ts) <= 2025
 """
@@ -153,3 +153,17 @@ WHERE city IS NOT NULL AND state IS NOT NULL AND shape IS NOT NULL AND duration
   AND summary IS NOT NULL AND moonPhaseAngle IS NOT NULL
 """
 SILVER_SQL = f"SELECT DISTINCT * FROM ({LANDED_SILVER_ROWS_SQL})"
+_SILVER_COLUMNS = ", ".join(SILVER.fieldNames())
+FIRST_SEEN_BY_DAY_STATE_SQL = f"""
+SELECT CAST(first_seen AS DATE) AS fetch_date, state, count(*) AS new_reports FROM (
+  SELECT {_SILVER_COLUMNS}, min(fetched_at) AS first_seen FROM ({_enriched_sql(", fetched_at")})
+  WHERE city IS NOT NULL AND state IS NOT NULL AND shape IS NOT NULL AND duration IS NOT NULL
+    AND summary IS NOT NULL AND moonPhaseAngle IS NOT NULL
+  GROUP BY {_SILVER_COLUMNS})
+GROUP BY 1, 2
+"""
+DISTINCT_REPORT_VALUES_SQL = (
+    "SELECT DateTime, City, State, Country, Shape, Duration, Summary, Posted, Images,"
+    " min(fetched_at) AS first_fetched_at, count(*) AS copies FROM report_rows"
+    " GROUP BY DateTime, City, State, Country, Shape, Duration, Summary, Posted, Images"
+)

@@ -16,6 +16,7 @@ from starlayer.sources import inputs
 from starlayer.plans.refresh import build_star
 from starlayer.sources.tables import TableStore, scratch_root
 from starlayer.schemas import DIMENSIONS
+from starlayer.schemas import SILVER as SILVER_SCHEMA
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
@@ -477,3 +478,44 @@ def incremental_refresh(
 
     target = root or scratch_root(spark, "incremental_refresh")
     return refresh.incremental_refresh(spark, target, inputs.report_rows(spark, source_dir), as_of, list(cutoffs))
+
+
+def _report_stream(spark: SparkSession, source_dir: str):
+    from starlayer.streaming import reports as S
+
+    schema = inputs.report_rows(spark, source_dir).schema
+    return S.landing_stream(spark, source_dir, schema, "report_rows.parquet")
+
+
+def stream_dedup_reports(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct report values with first fetch time and copies, maintained by a stream."""
+    from starlayer.streaming import reports as S
+
+    root = root or scratch_root(spark, "stream_dedup_reports")
+    rows = _report_stream(spark, source_dir)
+    S.run_to_end(S.start_dedup_stream(rows, f"{root}/updates", f"{root}/checkpoint"))
+    return S.fold_dedup(S.BatchDirSink(f"{root}/updates").read(spark, S.DEDUP_SCHEMA))
+
+
+def state_daily_new_reports_stream(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """New silver rows per first-seen day and state, maintained by a stream."""
+    from starlayer.streaming import reports as S
+
+    root = root or scratch_root(spark, "state_daily_new_reports_stream")
+    rows = _report_stream(spark, source_dir)
+    S.run_to_end(S.start_daily_new_stream(rows, as_of, f"{root}/updates", f"{root}/checkpoint"))
+    return S.fold_daily_new(S.BatchDirSink(f"{root}/updates").read(spark, S.FIRST_SEEN_SCHEMA))
+
+
+def silver_stream(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Silver appended by a stream, each cleaned report once."""
+    from starlayer.streaming import reports as S
+
+    root = root or scratch_root(spark, "silver_stream")
+    rows = _report_stream(spark, source_dir)
+    S.run_to_end(S.start_silver_stream(rows, as_of, f"{root}/silver", f"{root}/checkpoint"))
+    return S.BatchDirSink(f"{root}/silver").read(spark, SILVER_SCHEMA)
