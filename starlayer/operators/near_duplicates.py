@@ -29,7 +29,11 @@ def words(summary: Column) -> Column:
 
 
 def shingles(word_list: Column, size: int = 3) -> Column:
-    """Distinct runs of ``size`` consecutive words; the whole list when it is shorter."""
+    """Distinct runs of ``size`` consecutive words; the whole list when it is shorter.
+
+    ``word_list`` should be a column reference: it is read once per shingle position, so an
+    expression there would be re-evaluated that many times.
+    """
     n = F.size(word_list)
     runs = F.transform(
         F.sequence(F.lit(1), F.greatest(n - size + 1, F.lit(1))),
@@ -117,7 +121,9 @@ def near_duplicate_reports(silver: DataFrame, threshold: float = 0.8, checkpoint
         silver.select(*ITEM)
         .distinct()
         .withColumn("item_id", surrogate_key(*ITEM))
-        .withColumn("shingles", shingles(words(F.col("summary"))))
+        .withColumn("_words", words(F.col("summary")))
+        .withColumn("shingles", shingles(F.col("_words")))
+        .drop("_words")
     )
     if checkpoint:
         items = items.checkpoint()

@@ -60,6 +60,26 @@ def assert_unique_ids(dimension: DataFrame, id_col: str) -> None:
         )
 
 
+def assert_unique_dimension_ids(dimensions: dict[str, DataFrame]) -> None:
+    """Check the ids of several dimensions in one job; raise ``KeyCollisionError`` on a repeat."""
+    tagged = None
+    for name, dim in dimensions.items():
+        id_col = DIMENSIONS[name][0]
+        part = dim.select(F.lit(name).alias("_dim"), F.col(id_col).alias("_id"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    bad = (
+        tagged.groupBy("_dim", "_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where((F.col("_n") > 1) | F.col("_id").isNull())
+        .groupBy("_dim")
+        .agg(F.sum("_n").alias("_rows"))
+        .collect()
+    )
+    if bad:
+        detail = ", ".join(f"{r['_dim']}: {r['_rows']} rows" for r in bad)
+        raise KeyCollisionError(f"repeated ids ({detail}); rebuild with key_mode='sequence'")
+
+
 def with_hash_ids(rows: DataFrame) -> DataFrame:
     """Add the four dimension ids to silver-shaped rows by computing their content keys.
 

@@ -33,10 +33,10 @@ def build_star(store: TableStore, key_mode: str = "hash") -> dict[str, DataFrame
     written after them. Returns the stored tables read back.
     """
     stored_silver = store.read("silver")
-    for name, (id_col, _) in DIMENSIONS.items():
+    for name in DIMENSIONS:
         store.overwrite(name, star.build_dimension(stored_silver, name, key_mode))
-        star.assert_unique_ids(store.read(name), id_col)
     dims = {name: store.read(name) for name in DIMENSIONS}
+    star.assert_unique_dimension_ids(dims)
     if key_mode == "hash":
         fact = star.fact_from_silver(stored_silver)
     else:
@@ -59,10 +59,10 @@ def full_refresh(store: TableStore, pages: DataFrame, as_of: dt.date, key_mode:
     report = store.overwrite("silver", cleaning.silver_clean(store.read("bronze"), as_of))
     counts["silver"] = report.rows
     stored_silver = store.read("silver")
-    for name, (id_col, _) in DIMENSIONS.items():
+    for name in DIMENSIONS:
         counts[name] = store.overwrite(name, star.build_dimension(stored_silver, name, key_mode)).rows
-        star.assert_unique_ids(store.read(name), id_col)
     dims = {name: store.read(name) for name in DIMENSIONS}
+    star.assert_unique_dimension_ids(dims)
     fact = star.fact_from_silver(stored_silver) if key_mode == "hash" else star.fact_from_dimensions(stored_silver, dims)
     counts["fact"] = store.overwrite("fact", fact).rows
     log.info("full refresh finished in %.1f s", time.perf_counter() - started)

@@ -163,8 +163,7 @@ class TableStore:
         conformed = self.conform(name, df)
         observation = Observation(f"{name}_rows")
         observed = conformed.observe(observation, F.count(F.lit(1)).alias("rows"))
-        # Rebalance sizes output files by adaptive execution without a fixed partition count.
-        version = self._write_version(name, observed.hint("rebalance"))
+        version = self._write_version(name, observed)
         rows = int(observation.get["rows"])
         if compact:
             version = self.compact(name) or version
@@ -183,6 +182,13 @@ class TableStore:
         )
         return listing.select("path", "length", "modificationTime")
 
+    def file_stats(self, name: str, version: int) -> tuple[int, int]:
+        """Number and total bytes of a version's data files (one directory listing)."""
+        fs = self._fs()
+        statuses = fs.listStatus(self._path(name, _version_name(version)))
+        sizes = [st.getLen() for st in statuses if st.getPath().getName().endswith(".parquet")]
+        return len(sizes), sum(sizes)
+
     def compact(self, name: str, min_files: int = 2) -> int | None:
         """Rewrite a table's current version as fewer, larger files when it has small ones.
 
@@ -191,10 +197,7 @@ class TableStore:
         version = self.current_version(name)
         if version is None:
             return None
-        stats = self.data_files(name, version).agg(
-            F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")
-        ).first()
-        files, size = stats["files"], stats["bytes"]
+        files, size = self.file_stats(name, version)
         wanted = max(1, math.ceil(size / self.target_file_bytes))
         if files < min_files or files <= wanted:
             return None
