@@ -519,3 +519,24 @@ def silver_stream(
     rows = _report_stream(spark, source_dir)
     S.run_to_end(S.start_silver_stream(rows, as_of, f"{root}/silver", f"{root}/checkpoint"))
     return S.BatchDirSink(f"{root}/silver").read(spark, SILVER_SCHEMA)
+
+
+def duration_seconds(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Silver reports with their duration in seconds (NULL when the text names none)."""
+    from starlayer.operators import durations
+
+    return durations.with_duration_seconds(silver(spark, source_dir, as_of))
+
+
+def scd2_report_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each landed report with its validity range."""
+    from starlayer.operators import versions
+
+    return versions.report_versions(inputs.report_rows(spark, source_dir))
+
+
+def shape_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed reports without a shape, with the shape guessed from their summary."""
+    from starlayer.operators import imputation
+
+    return imputation.impute_shapes(inputs.report_rows(spark, source_dir))
