@@ -540,3 +540,16 @@ def shape_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     from starlayer.operators import imputation
 
     return imputation.impute_shapes(inputs.report_rows(spark, source_dir))
+
+
+def bronze_stream_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Land month pages continuously from a stream of fetches; returns the landed rows."""
+    from starlayer.streaming import pages as SP
+    from starlayer.streaming import reports as S
+
+    root = root or scratch_root(spark, "bronze_stream_ingest")
+    schema = inputs.web_pages(spark, source_dir).schema
+    stream = S.landing_stream(spark, source_dir, schema, "web_pages.parquet")
+    landing = SP.PageLanding(spark, f"{root}/landing")
+    S.run_to_end(SP.start_page_landing(stream, landing, f"{root}/checkpoint"))
+    return landing.read()
