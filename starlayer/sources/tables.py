@@ -137,10 +137,17 @@ class TableStore:
         allowed.
         """
         schema = self.schemas[name]
-        declared = {f.name.lower() for f in schema.fields}
+        declared = {f.name.lower(): f.dataType for f in schema.fields}
         extra = [c for c in df.columns if c.lower() not in declared]
         if extra:
             raise SchemaMismatchError(f"{name}: columns not in the declared schema: {extra}")
+        narrowing = [
+            f"{f.name} {f.dataType.simpleString()} -> {declared[f.name.lower()].simpleString()}"
+            for f in df.schema.fields
+            if not widens(f.dataType, declared[f.name.lower()])
+        ]
+        if narrowing:
+            raise SchemaMismatchError(f"{name}: types that do not widen to the declared ones: {narrowing}")
         try:
             return df.to(schema)
         except Exception as exc:  # AnalysisException for narrowing or text-to-number casts
@@ -235,6 +242,25 @@ class TableStore:
         return paths
 
 
+_INTEGRAL_ORDER = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
+
+
+def widens(source: T.DataType, target: T.DataType) -> bool:
+    """True when every value of ``source`` fits ``target`` without loss or parsing."""
+    if source == target or isinstance(source, T.NullType):
+        return True
+    ranks = {cls: i for i, cls in enumerate(_INTEGRAL_ORDER)}
+    if type(source) in ranks and type(target) in ranks:
+        return ranks[type(source)] <= ranks[type(target)]
+    if type(source) in ranks and isinstance(target, T.DoubleType):
+        return ranks[type(source)] <= ranks[T.IntegerType]
+    if isinstance(source, T.FloatType) and isinstance(target, T.DoubleType):
+        return True
+    if isinstance(source, T.DateType) and isinstance(target, (T.TimestampType, T.TimestampNTZType)):
+        return True
+    return False
+
+
 def declared_schema_rows(spark: SparkSession, schemas: dict[str, T.StructType] | None = None) -> DataFrame:
     """One row per table and column of the declared schemas, with Spark SQL type names."""
     schemas = schemas or TABLES
