@@ -13,6 +13,7 @@ propagation, checkpointed each round, until no label changes.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,5 +140,5 @@ def near_duplicate_reports(silver: DataFrame, threshold: float = 0.8, checkpoint
 
 
 def min_prefix_size(set_size: int, threshold: float) -> int:
-    """Prefix length used for a set of ``set_size`` shingles (for tests and tuning)."""
-    return set_size - math.ceil(threshold * set_size) + 1
+    """Prefix length for a set of ``set_size`` shingles, computed exactly as ``prefix_length``."""
+    return set_size - math.ceil(Decimal(str(threshold)) * set_size) + 1
