@@ -64,20 +64,39 @@ def timestamp_from_parts(parts: Column, as_of: dt.date) -> Column:
     return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
 
 
-def parse_report_time(text: Column | str, as_of: dt.date) -> Column:
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``).
+
+    The optimizer copies expressions into every filter pushed below them; binding keeps each
+    copy to a single evaluation of ``value``.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def parse_report_time(
+    text: Column | str, as_of: dt.date, years: tuple[int, int] | None = None
+) -> Column:
     """Parse report text to TIMESTAMP_NTZ with the sliding-century rule; NULL when it fails.
 
-    The groups are bound once through a one-element ``transform``, so the expression stays
-    compact even where the optimizer copies it into pushed-down filters.
+    With ``years=(first, last)`` a timestamp outside those years is NULL too, so one
+    ``IS NOT NULL`` test applies the parse and the year rule together.
     """
     text = F.col(text) if isinstance(text, str) else text
-    bound = F.transform(F.array(report_time_parts(text)), lambda parts: timestamp_from_parts(parts, as_of))
-    return F.get(bound, 0)
+
+    def build(parts: Column) -> Column:
+        ts = timestamp_from_parts(parts, as_of)
+        if years is None:
+            return ts
+        return bind(ts, lambda t: F.when(F.year(t).between(years[0], years[1]), t))
+
+    return bind(report_time_parts(text), build)
 
 
-def with_report_time(df: DataFrame, text: str, out: str, as_of: dt.date) -> DataFrame:
+def with_report_time(
+    df: DataFrame, text: str, out: str, as_of: dt.date, years: tuple[int, int] | None = None
+) -> DataFrame:
     """Add the parsed timestamp of column ``text`` as ``out``."""
-    return df.withColumn(out, parse_report_time(F.col(text), as_of))
+    return df.withColumn(out, parse_report_time(F.col(text), as_of, years))
 
 
 def parse_report_date(text: Column | str, as_of: dt.date) -> Column:

@@ -27,13 +27,13 @@ PLACE = ["state", "city"]
 
 def sighting_events(bronze: DataFrame, as_of: dt.date, first_year: int = 1900) -> DataFrame:
     """Distinct (state, city, event_ts) of US rows with a place and a parsed time."""
-    ts = parse_report_time(F.col("DateTime"), as_of)
+    ts = parse_report_time(F.col("DateTime"), as_of, years=(first_year, as_of.year))
     return (
         bronze.where(
             (F.col("Country") == TARGET_COUNTRY) & F.col("City").isNotNull() & F.col("State").isNotNull()
         )
         .select(F.col("State").alias("state"), F.col("City").alias("city"), ts.alias("event_ts"))
-        .where(F.col("event_ts").isNotNull() & F.year("event_ts").between(first_year, as_of.year))
+        .where(F.col("event_ts").isNotNull())
         .distinct()
     )
 

@@ -22,8 +22,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.functions.moon import FIRST_YEAR as MOON_FIRST_YEAR
+from starlayer.functions.moon import LAST_YEAR as MOON_LAST_YEAR
 from starlayer.functions.moon import with_moon_fraction
-from starlayer.functions.temporal import calendar_columns, with_report_time
+from starlayer.functions.temporal import bind, calendar_columns, parse_report_time, with_report_time
 from starlayer.schemas import REPORT_COLUMNS, SILVER
 
 TARGET_COUNTRY = "USA"
@@ -53,20 +55,31 @@ def year_rule(year: Column, as_of: dt.date) -> Column:
     return year.between(MIN_YEAR, MAX_YEAR) & (year <= F.lit(as_of.year))
 
 
-def enrich_reports(bronze: DataFrame, as_of: dt.date, keep: list[str] | None = None) -> DataFrame:
+def year_range(as_of: dt.date, with_moon: bool = False) -> tuple[int, int]:
+    """Years a report may have; with ``with_moon``, also those with a moon fraction."""
+    first, last = MIN_YEAR, min(MAX_YEAR, as_of.year)
+    if with_moon:
+        first, last = max(first, MOON_FIRST_YEAR), min(last, MOON_LAST_YEAR)
+    return first, last
+
+
+def enrich_reports(
+    bronze: DataFrame, as_of: dt.date, keep: list[str] | None = None, with_moon: bool = False
+) -> DataFrame:
     """Rows passing the country, timestamp and year rules, with silver's columns.
 
     Repeats and rows with NULLs are kept; ``keep`` names extra input columns to carry along
-    (for example ``fetched_at``).
+    (for example ``fetched_at``). With ``with_moon`` only years that have a moon fraction are
+    kept. The parse and the year rule form one filter, which the optimizer pushes into the scan
+    stage with the pattern evaluated once per row.
     """
     keep = keep or []
     cal = calendar_columns(F.col("_event_ts"))
     us = bronze.select(*REPORT_COLUMNS, *keep).where(country_rule())
     rows = (
-        with_report_time(us, "DateTime", "_event_ts", as_of)
+        with_report_time(us, "DateTime", "_event_ts", as_of, year_range(as_of, with_moon))
         .where(F.col("_event_ts").isNotNull())
         .withColumns(cal)
-        .where(year_rule(F.col("year"), as_of))
     )
     rows = with_moon_fraction(rows, "date").withColumn(
         "Images", F.coalesce(F.col("Images"), F.lit(DEFAULT_IMAGES))
@@ -78,19 +91,27 @@ def enrich_reports(bronze: DataFrame, as_of: dt.date, keep: list[str] | None = N
     )
 
 
+# Silver columns that can still be NULL after the parse and year rules (country is 'USA',
+# images has its default, and the derived columns follow from a kept timestamp).
+NULLABLE_TEXT = ["city", "state", "shape", "duration", "summary"]
+
+
 def complete(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL in any of ``columns`` (default: all silver columns)."""
-    return rows.na.drop(how="any", subset=columns or SILVER.fieldNames())
+    """Drop rows with a NULL in any of ``columns`` (default: the text columns that can be NULL)."""
+    return rows.na.drop(how="any", subset=columns or NULLABLE_TEXT)
 
 
 def silver_clean(bronze: DataFrame, as_of: dt.date) -> DataFrame:
     """Distinct, complete US reports with calendar attributes and the moon fraction."""
-    return complete(enrich_reports(bronze, as_of)).distinct()
+    return landed_silver_rows(bronze, as_of).distinct()
 
 
 def landed_silver_rows(bronze: DataFrame, as_of: dt.date, keep: list[str] | None = None) -> DataFrame:
-    """Rows that pass every silver rule, before repeats merge (one row per landed row)."""
-    return complete(enrich_reports(bronze, as_of, keep))
+    """Rows that pass every silver rule, before repeats merge (one row per landed row).
+
+    A row without a moon fraction is incomplete, so only years with one are parsed as valid.
+    """
+    return complete(enrich_reports(bronze, as_of, keep, with_moon=True))
 
 
 QUARANTINE_REASONS = ("country", "timestamp", "year", "incomplete")
@@ -102,23 +123,24 @@ def silver_quarantine(bronze: DataFrame, as_of: dt.date) -> DataFrame:
     Repeats are listed as often as they occur. Rows passing every rule are left out, even
     when they merge with others.
     """
-    year = F.year(F.col("_event_ts"))
-    incomplete = F.lit(False)
+    text_missing = F.lit(False)
     for c in REQUIRED_TEXT:
-        incomplete = incomplete | F.col(c).isNull()
-    incomplete = incomplete | F.col("_moon").isNull()
-    reason = (
-        F.when(~F.coalesce(country_rule(), F.lit(False)), F.lit("country"))
-        .when(F.col("_event_ts").isNull(), F.lit("timestamp"))
-        .when(~year_rule(year, as_of), F.lit("year"))
-        .when(incomplete, F.lit("incomplete"))
-    )
-    parsed = with_report_time(bronze.select(*REPORT_COLUMNS), "DateTime", "_event_ts", as_of)
-    parsed = with_moon_fraction(parsed.withColumn("_date", F.to_date("_event_ts")), "_date", "_moon")
+        text_missing = text_missing | F.col(c).isNull()
+
+    def first_reason(ts: Column) -> Column:
+        year = F.year(ts)
+        return (
+            F.when(~F.coalesce(country_rule(), F.lit(False)), F.lit("country"))
+            .when(ts.isNull(), F.lit("timestamp"))
+            .when(~year_rule(year, as_of), F.lit("year"))
+            .when(text_missing | ~year.between(MOON_FIRST_YEAR, MOON_LAST_YEAR), F.lit("incomplete"))
+        )
+
+    reason = bind(parse_report_time(F.col("DateTime"), as_of), first_reason)
     return (
-        parsed.withColumn("reason", reason)
+        bronze.select(*REPORT_COLUMNS)
+        .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .select(*REPORT_COLUMNS, "reason")
     )
 
 

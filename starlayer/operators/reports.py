@@ -140,7 +140,7 @@ def duplicate_rate_by_state(landed: DataFrame) -> DataFrame:
 
 def posting_lag_rows(bronze: DataFrame, as_of: dt.date) -> DataFrame:
     """Distinct US report values with event year and lag (posting date minus event date, days)."""
-    event = parse_report_time(F.col("DateTime"), as_of)
+    event = parse_report_time(F.col("DateTime"), as_of, years=(MIN_YEAR, as_of.year))
     posted = parse_report_date(F.col("Posted"), as_of)
     return (
         bronze.select(*REPORT_COLUMNS)
@@ -149,9 +149,7 @@ def posting_lag_rows(bronze: DataFrame, as_of: dt.date) -> DataFrame:
         .withColumn("_event", F.to_date(event))
         .withColumn("_posted", posted)
         .where(F.col("_event").isNotNull() & F.col("_posted").isNotNull())
-        .withColumn("year", F.year("_event"))
-        .where(F.col("year").between(MIN_YEAR, as_of.year))
-        .select("year", F.datediff("_posted", "_event").alias("lag"))
+        .select(F.year("_event").alias("year"), F.datediff("_posted", "_event").alias("lag"))
     )
 
 

@@ -23,8 +23,21 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one input table of a source folder."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """Read one input table of a source folder, spread over at least the cluster's cores."""
+    return spread(spark.read.parquet(table_path(source_dir, name)))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a frame whose scan yields fewer partitions than the cluster has cores.
+
+    A table stored as one small file with one row group scans as one or two tasks, which
+    would leave the CPU-heavy parsing to a single core. Large inputs already scan as many
+    splits and pass through unchanged.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
 
 
 def report_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -65,8 +65,7 @@ def test_failed_write_keeps_old_rows(spark, store):
 
 def test_compaction_merges_small_files_and_keeps_rows(spark, store):
     many = spark.range(1000).select(F.col("id").cast("int").alias("k"), F.lit("x").alias("v")).repartition(8)
-    store.overwrite("t", many, compact=False, vacuum=False)
-    before = store.current_version("t")
+    before = store._write_version("t", many)
     assert store.file_stats("t", before)[0] == 8
     after = store.compact("t")
     assert after is not None and store.file_stats("t", after)[0] == 1
@@ -89,6 +88,12 @@ def test_vacuum_removes_only_this_runs_stale_versions(spark, scratch):
     assert _rows(second) == [(2, "b")]
 
 
+def test_writes_are_sized_to_few_files(spark, store):
+    many = spark.range(1000).select(F.col("id").cast("int").alias("k"), F.lit("x").alias("v")).repartition(8)
+    store.overwrite("t", many, compact=False, vacuum=False)
+    assert store.file_stats("t", store.current_version("t"))[0] == 1
+
+
 def test_declared_schema_rows(spark):
     rows = declared_schema_rows(spark).collect()
     fact = [r for r in rows if r.table_name == "fact"]
