@@ -29,7 +29,8 @@ def approx_lag_percentiles(lags: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
     return (
         lags.groupBy("year")
-        .agg(q.alias("_q"))
+        .agg(q.alias("_q"), F.count("lag").alias("_n"))
+        .where(F.col("_n") > 0)
         .select("year", F.col("_q")[0].cast("int").alias("median_lag"), F.col("_q")[1].cast("int").alias("p90_lag"))
     )
 

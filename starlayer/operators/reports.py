@@ -139,17 +139,21 @@ def duplicate_rate_by_state(landed: DataFrame) -> DataFrame:
 
 
 def posting_lag_rows(bronze: DataFrame, as_of: dt.date) -> DataFrame:
-    """Distinct US report values with event year and lag (posting date minus event date, days)."""
+    """Distinct US report values with event year and lag (posting date minus event date, days).
+
+    A value whose event or posting date does not parse keeps a NULL year and lag instead of
+    being filtered out: a filter on the parsed dates would be pushed below the distinct and
+    parse every landed row, while aggregates skip the NULLs after the distinct for free.
+    """
     event = parse_report_time(F.col("DateTime"), as_of, years=(MIN_YEAR, as_of.year))
     posted = parse_report_date(F.col("Posted"), as_of)
+    lag = F.datediff(F.col("_posted"), F.col("_event"))
     return (
         bronze.select(*REPORT_COLUMNS)
         .where(F.col("Country") == TARGET_COUNTRY)
         .distinct()
-        .withColumn("_event", F.to_date(event))
-        .withColumn("_posted", posted)
-        .where(F.col("_event").isNotNull() & F.col("_posted").isNotNull())
-        .select(F.year("_event").alias("year"), F.datediff("_posted", "_event").alias("lag"))
+        .select(F.to_date(event).alias("_event"), posted.alias("_posted"))
+        .select(F.when(lag.isNotNull(), F.year("_event")).alias("year"), lag.alias("lag"))
     )
 
 
@@ -159,11 +163,15 @@ def report_posting_lag(lags: DataFrame) -> DataFrame:
     ``percentile_disc`` keeps a value -> count map per group, so its state is bounded by the
     number of distinct lags, not by the number of rows.
     """
-    return lags.groupBy("year").agg(
-        _count(),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").cast("int").alias("median_lag"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY lag)").cast("int").alias("p90_lag"),
-        F.max("lag").cast("int").alias("max_lag"),
+    return (
+        lags.groupBy("year")
+        .agg(
+            F.count("lag").alias("reports"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").cast("int").alias("median_lag"),
+            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY lag)").cast("int").alias("p90_lag"),
+            F.max("lag").cast("int").alias("max_lag"),
+        )
+        .where(F.col("reports") > 0)
     )
 
 

@@ -27,7 +27,7 @@ def test_distinct_cities_within_ten_percent(spark):
 def test_lag_percentiles_within_rank_error(spark):
     lags = reports.posting_lag_rows(jobs.inputs.report_rows(spark, data_dir("sf0.01")), AS_OF)
     by_year = collections.defaultdict(list)
-    for r in lags.collect():
+    for r in lags.where(F.col("lag").isNotNull()).collect():
         by_year[r.year].append(r.lag)
     for r in approx.approx_lag_percentiles(lags).collect():
         values = sorted(by_year[r.year])
