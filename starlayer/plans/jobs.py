@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlayer.operators import cleaning, reports, star
 from starlayer.sources import inputs
@@ -21,6 +22,15 @@ from starlayer.schemas import SILVER as SILVER_SCHEMA
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame that several branches of a job read, once, into the checkpoint folder.
+
+    Without it each branch would repeat the parse and the distinct of its input; a reliable
+    checkpoint (not a local one) survives the loss of executors.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _store(spark: SparkSession, root: str | None, name: str) -> TableStore:
     return TableStore(spark, root or scratch_root(spark, name))
 
@@ -90,9 +100,10 @@ def fact_counts_raw(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAU
     unmatched attribute gives a NULL id.
     """
     bronze = inputs.report_rows(spark, source_dir)
-    sv = cleaning.silver_clean(bronze, as_of)
+    rows = materialize(cleaning.enrich_reports(bronze, as_of))
+    sv = materialize(cleaning.complete(rows.where(F.col("moonPhaseAngle").isNotNull())).distinct())
     dims = {name: star.build_dimension(sv, name) for name in DIMENSIONS}
-    return star.fact_from_dimensions(cleaning.enrich_reports(bronze, as_of), dims)
+    return star.fact_from_dimensions(rows, dims)
 
 
 def star_consistency_check(
@@ -354,7 +365,7 @@ def dim_location_geo(spark: SparkSession, source_dir: str, as_of: dt.date = DEFA
 def reports_by_grid_cell(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     from starlayer.operators import geocode as G
 
-    sv = silver(spark, source_dir, as_of)
+    sv = materialize(silver(spark, source_dir, as_of))
     return reports.reports_by_grid_cell(sv, G.locations_geo(sv, inputs.gazetteer(spark, source_dir)))
 
 
@@ -363,7 +374,7 @@ def sighting_bursts(
 ) -> DataFrame:
     from starlayer.operators import bursts
 
-    events = bursts.sighting_events(inputs.report_rows(spark, source_dir), as_of)
+    events = materialize(bursts.sighting_events(inputs.report_rows(spark, source_dir), as_of))
     return bursts.sighting_bursts(events, gap_minutes)
 
 
