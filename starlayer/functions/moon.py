@@ -103,3 +103,17 @@ def _duckdb_moon_fraction(date: str) -> str:
 
 # Reference SQL expression (DuckDB) of the lit fraction of a DATE column named "date".
 MOON_FRACTION_EXPR_SQL = _duckdb_moon_fraction("date")
+
+
+def _moon_dates_sql() -> str:
+    from starlayer.functions.temporal import REPORT_TIME_EXPR_SQL
+
+    return (
+        f"SELECT date, {_duckdb_moon_fraction('date')} AS moon_fraction FROM ("
+        f" SELECT DISTINCT CAST({REPORT_TIME_EXPR_SQL} AS DATE) AS date FROM report_rows) WHERE date IS NOT NULL"
+    )
+
+
+# Reference SQL (DuckDB, over a view named report_rows): the lit fraction of every distinct
+# parsed report date, as_of 2025-01-01.
+MOON_DATES_SQL = _moon_dates_sql()

@@ -189,3 +189,24 @@ DISTINCT_REPORT_VALUES_SQL = (
     " min(fetched_at) AS first_fetched_at, count(*) AS copies FROM report_rows"
     " GROUP BY DateTime, City, State, Country, Shape, Duration, Summary, Posted, Images"
 )
+
+
+def _quarantine_sql() -> str:
+    from starlayer.functions.temporal import REPORT_TIME_EXPR_SQL
+
+    return f"""
+SELECT DateTime, City, State, Country, Shape, Duration, Summary, Posted, Images, reason FROM (
+  SELECT *, CASE
+    WHEN Country IS DISTINCT FROM 'USA' THEN 'country'
+    WHEN ts IS NULL THEN 'timestamp'
+    WHEN year(ts) NOT BETWEEN 1000 AND 9999 OR year(ts) > 2025 THEN 'year'
+    WHEN City IS NULL OR State IS NULL OR Shape IS NULL OR Duration IS NULL OR Summary IS NULL
+      OR year(ts) NOT BETWEEN 1900 AND 2100 THEN 'incomplete'
+  END AS reason
+  FROM (SELECT *, {REPORT_TIME_EXPR_SQL} AS ts FROM report_rows))
+WHERE reason IS NOT NULL
+"""
+
+
+# Reference SQL (DuckDB): rejected landed rows with their first failing rule, as_of 2025-01-01.
+SILVER_QUARANTINE_SQL = _quarantine_sql()

@@ -264,6 +264,7 @@ def _with_silver(body: str) -> str:
     return f"WITH silver AS ({SILVER_SQL}) {body}"
 
 
+REPORTS_BY_STATE_YEAR_SQL = _with_silver("SELECT state, year, count(*) AS reports FROM silver GROUP BY state, year")
 REPORTS_BY_SHAPE_YEAR_SQL = _with_silver("SELECT shape, year, count(*) AS reports FROM silver GROUP BY shape, year")
 REPORTS_BY_WEEKDAY_HOUR_SQL = _with_silver(
     "SELECT dayofweek, hour, count(*) AS reports, count(*) / sum(count(*)) OVER () AS share "
