@@ -72,3 +72,63 @@ def with_duration_seconds(silver: DataFrame) -> DataFrame:
     back, since many reports share a few hundred duration spellings)."""
     texts = silver.select("duration").distinct().withColumn("duration_seconds", duration_seconds(F.col("duration")))
     return silver.join(texts, "duration", "left").select(*silver.columns, "duration_seconds")
+
+
+def duration_by_shape_decade(with_seconds: DataFrame) -> DataFrame:
+    """Per shape and decade: reports with a parsed duration and their median and 90th
+    percentile length in seconds (the smallest value with at least that share at or below)."""
+    return (
+        with_seconds.where(F.col("duration_seconds").isNotNull())
+        .withColumn("decade", (F.col("year") - F.pmod(F.col("year"), F.lit(10))).cast("int"))
+        .groupBy("shape", "decade")
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_seconds)").alias("median_seconds"),
+            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY duration_seconds)").alias("p90_seconds"),
+        )
+    )
+
+
+def _duckdb_duration_seconds(col: str) -> str:
+    """DuckDB expression of the same parse, used by the reference SQL."""
+    t = f"lower(trim({col}))"
+
+    def rx(pattern: str, group: int) -> str:
+        return f"regexp_extract({t}, '{pattern}', {group})"
+
+    def lookup(key: str, table: dict) -> str:
+        cases = " ".join(f"WHEN '{k}' THEN {float(v)}" for k, v in table.items())
+        return f"(CASE {key} {cases} END)"
+
+    h, m, s = (f"TRY_CAST({rx(CLOCK_PATTERN, i)} AS DOUBLE)" for i in (1, 2, 3))
+    clock = f"(CASE WHEN {s} IS NOT NULL THEN {h} * 3600 + {m} * 60 + {s} ELSE {h} * 60 + {m} END)"
+    lo, hi = (f"TRY_CAST({rx(AMOUNT_PATTERN, i)} AS DOUBLE)" for i in (1, 2))
+    amount = (
+        f"((CASE WHEN {hi} IS NOT NULL THEN ({lo} + {hi}) / 2 ELSE {lo} END)"
+        f" * {lookup(rx(AMOUNT_PATTERN, 3), UNIT_SECONDS)})"
+    )
+    word = f"regexp_replace({rx(WORD_PATTERN, 1)}, '\\s+', ' ', 'g')"
+    worded = f"({lookup(word, WORD_AMOUNTS)} * {lookup(rx(WORD_PATTERN, 2), UNIT_SECONDS)})"
+    return (
+        f"(CASE WHEN regexp_matches({t}, '{CLOCK_PATTERN}') THEN {clock}"
+        f" WHEN regexp_matches({t}, '{AMOUNT_PATTERN}') THEN {amount}"
+        f" WHEN regexp_matches({t}, '{WORD_PATTERN}') THEN {worded} END)"
+    )
+
+
+def _duration_sql() -> tuple[str, str]:
+    from starlayer.operators.cleaning import SILVER_SQL
+
+    seconds = _duckdb_duration_seconds("duration")
+    return (
+        f"WITH silver AS ({SILVER_SQL}), d AS (SELECT *, {seconds} AS duration_seconds FROM silver)"
+        " SELECT shape, CAST(year - year % 10 AS INT) AS decade, count(*) AS reports,"
+        " quantile_disc(duration_seconds, 0.5) AS median_seconds,"
+        " quantile_disc(duration_seconds, 0.9) AS p90_seconds"
+        " FROM d WHERE duration_seconds IS NOT NULL GROUP BY 1, 2"
+    ), f"WITH silver AS ({SILVER_SQL}) SELECT *, {seconds} AS duration_seconds FROM silver"
+
+
+# Reference SQL (DuckDB, over a view named report_rows, as_of 2025-01-01): silver with parsed
+# durations, and the duration percentiles per shape and decade.
+DURATION_BY_SHAPE_DECADE_SQL, SILVER_DURATIONS_SQL = _duration_sql()

@@ -564,3 +564,10 @@ def bronze_stream_ingest(spark: SparkSession, source_dir: str, root: str | None
     landing = SP.PageLanding(spark, f"{root}/landing")
     S.run_to_end(SP.start_page_landing(stream, landing, f"{root}/checkpoint"))
     return landing.read()
+
+
+def report_duration_by_shape(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Typical sighting length per shape and decade: median and 90th percentile seconds."""
+    from starlayer.operators import durations
+
+    return durations.duration_by_shape_decade(durations.with_duration_seconds(silver(spark, source_dir, as_of)))

@@ -8,8 +8,9 @@ readers see, and a load either becomes visible entirely or not at all. One write
 is assumed.
 
 File system access goes through Hadoop's ``FileSystem`` API, so the same code works on a local
-disk, HDFS or an object store. Only version directories are listed on the driver; the files of
-a version are listed by Spark (``binaryFile``), which parallelises large listings.
+disk, HDFS or an object store. Only metadata is listed on the driver: the version directories
+of a table and the files of one version (for compaction); ``data_files`` lists a version's
+files with Spark instead, which parallelises very large listings.
 
 Vacuum removes only version directories that this store wrote during the current run (for
 example the pre-compaction version of a load). Older versions are reported as stale and left

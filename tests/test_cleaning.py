@@ -13,6 +13,7 @@ from starlayer.operators import cleaning
 from starlayer.schemas import REPORT_COLUMNS
 
 AS_OF = dt.date(2025, 1, 1)
+# Made-up report rows for the test: one base report and single-field variations of it.
 BASE = ("03/13/97 20:30", "Phoenix", "AZ", "USA", "Light", "5 minutes", "Row of lights", "01/28/99", None)
 
 

@@ -19,6 +19,7 @@ D = dt.date(2020, 5, 1)
 
 
 def _silver_rows():
+    # Made-up silver rows for the test, with a repeat and a NULL city.
     base = ["Phoenix", "AZ", "USA", "Light", "5 min", "Lights", "No", D, 2020, 5, "Friday", 18, 21, 0.6]
     other = ["Mesa", "AZ", "USA", "Disk", "1 hr", "Disk", "Yes", D, 2020, 5, "Friday", 18, 22, 0.6]
     with_null = list(base)
