@@ -51,6 +51,26 @@ def country_rule() -> Column:
     return F.col("Country") == F.lit(TARGET_COUNTRY)
 
 
+def length_rule(text: Column, longer_than: int | None = None, shorter_than: int | None = None) -> Column:
+    """Trimmed length above ``longer_than`` OR below ``shorter_than`` (either bound optional).
+
+    With both bounds set as (6, 13) every non-NULL text passes, so on report times the rule
+    only rejects NULL; with neither bound it is ``IS NOT NULL``.
+    """
+    size = F.length(F.trim(text))
+    parts = []
+    if longer_than is not None:
+        parts.append(size > longer_than)
+    if shorter_than is not None:
+        parts.append(size < shorter_than)
+    if not parts:
+        return text.isNotNull()
+    rule = parts[0]
+    for p in parts[1:]:
+        rule = rule | p
+    return F.coalesce(rule, F.lit(False))
+
+
 def year_rule(year: Column, as_of: dt.date) -> Column:
     return year.between(MIN_YEAR, MAX_YEAR) & (year <= F.lit(as_of.year))
 

@@ -19,6 +19,10 @@ from starlayer.schemas import DIMENSIONS, FACT_MEASURES, SILVER
 
 KEY_MODES = ("hash", "sequence")
 
+# Dimensions whose size is bounded by construction: the moon fraction has two decimals in
+# [0, 1], so dim_astro never exceeds 101 rows and is always safe to broadcast.
+BOUNDED_DIMENSIONS = {"dim_astro"}
+
 
 class KeyCollisionError(RuntimeError):
     """Two different dimension rows received the same id."""
@@ -104,6 +108,8 @@ def with_joined_ids(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFr
     out = rows
     for name, (id_col, attrs) in DIMENSIONS.items():
         dim = dimensions[name].select(id_col, *attrs)
+        if name in BOUNDED_DIMENSIONS:
+            dim = F.broadcast(dim)
         out = out.join(dim, on=attrs, how="left")
     return out
 

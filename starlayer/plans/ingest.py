@@ -23,6 +23,20 @@ class IngestResult:
     column_count: int = len(REPORT_COLUMNS)
 
 
+def union_sources(frames: list[DataFrame]) -> DataFrame:
+    """Stack report rows landed from several sources, matching columns by name.
+
+    Pages of one source need no union (they are parsed from one scan); this joins sources
+    whose column order may differ. An empty list is an error.
+    """
+    if not frames:
+        raise ValueError("no sources to union")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def bronze_ingest(pages: DataFrame) -> IngestResult:
     """Plan the landing of every linked page's report rows, and the list of unusable pages.
 

@@ -119,3 +119,20 @@ def test_two_digit_year_window_follows_as_of(spark):
 def test_moon_fraction(spark, day, fraction):
     df = spark.createDataFrame([(day,)], "d date")
     assert df.select(moon_fraction("d").alias("m")).first().m == fraction
+
+
+def test_length_rule_rejects_only_null_with_or_bounds(spark):
+    df = spark.createDataFrame([("",), ("x",), ("06/05/97 21:30",), (None,)], "t string")
+    kept = [r.t for r in df.where(cleaning.length_rule(F.col("t"), 6, 13)).collect()]
+    assert kept == ["", "x", "06/05/97 21:30"]
+    assert df.where(cleaning.length_rule(F.col("t"))).count() == 3
+
+
+def test_union_sources_matches_by_name(spark):
+    from starlayer.plans.ingest import union_sources
+
+    a = spark.createDataFrame([("1", "x")], "DateTime string, City string")
+    b = spark.createDataFrame([("y", "2")], "City string, DateTime string")
+    assert sorted(tuple(r) for r in union_sources([a, b]).collect()) == [("1", "x"), ("2", "y")]
+    with pytest.raises(ValueError):
+        union_sources([])
