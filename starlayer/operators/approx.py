@@ -5,14 +5,14 @@
 * Lag percentiles: Greenwald-Khanna summaries (``percentile_approx``) with bounded rank error.
 * Frequent shapes: one partial/final aggregate; counts are exact, so they meet any stated
   error, and the frequency threshold sits halfway between the must-appear and must-not-appear
-  shares.
+  shares. The total is one scalar count, so no task ever holds every shape.
 * Samples: a row is kept when a seeded hash of its values falls below the fraction, so the same
   seed and input give the same sample however the data is partitioned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.schemas import SILVER
@@ -39,12 +39,8 @@ def frequent_shapes(silver: DataFrame, must_share: float = 0.02, never_share: fl
     """Shapes holding at least ``must_share`` of silver rows, none under ``never_share``."""
     threshold = (must_share + never_share) / 2.0
     counts = silver.groupBy("shape").agg(F.count(F.lit(1)).alias("reports"))
-    total = F.sum("reports").over(Window.partitionBy())
-    return (
-        counts.withColumn("_total", total)
-        .where(F.col("reports") >= F.lit(threshold) * F.col("_total"))
-        .select("shape", "reports")
-    )
+    total = silver.count()
+    return counts.where(F.col("reports") >= F.lit(threshold * total)).select("shape", "reports")
 
 
 def sample_by_hash(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

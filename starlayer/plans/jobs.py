@@ -28,6 +28,12 @@ def materialize(df: DataFrame) -> DataFrame:
     Without it each branch would repeat the parse and the distinct of its input; a reliable
     checkpoint (not a local one) survives the loss of executors.
     """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        sc.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
 
 
