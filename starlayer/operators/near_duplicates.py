@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.keys import surrogate_key
+from starlayer.plans.materialize import materialize
 
 BLOCK = ["state", "city", "date"]
 ITEM = [*BLOCK, "summary"]
@@ -100,7 +101,7 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).distinct()
     if checkpoint:
-        both = both.checkpoint()
+        both = materialize(both)
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed(
         "src", "node"
     )
@@ -109,7 +110,7 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
         updated = labels.join(offered, labels["node"] == offered["dst"], "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
         )
-        updated = updated.checkpoint() if checkpoint else updated.cache()
+        updated = materialize(updated) if checkpoint else updated.cache()
         if updated.where(F.col("_changed")).limit(1).count() == 0:
             return updated.select("node", "label")
         labels = updated.select("node", "label")
@@ -127,7 +128,7 @@ def near_duplicate_reports(silver: DataFrame, threshold: float = 0.8, checkpoint
         .drop("_words")
     )
     if checkpoint:
-        items = items.checkpoint()
+        items = materialize(items)
     edges = similar_pairs(items, threshold)
     labels = connected_components(edges, checkpoint)
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starlayer.operators import cleaning, reports, star
 from starlayer.sources import inputs
+from starlayer.plans.materialize import materialize
 from starlayer.plans.refresh import build_star
 from starlayer.sources.tables import TableStore, scratch_root
 from starlayer.schemas import DIMENSIONS
@@ -22,21 +23,6 @@ from starlayer.schemas import SILVER as SILVER_SCHEMA
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame that several branches of a job read, once, into the checkpoint folder.
-
-    Without it each branch would repeat the parse and the distinct of its input; a reliable
-    checkpoint (not a local one) survives the loss of executors.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            return df
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
-
-
 def _store(spark: SparkSession, root: str | None, name: str) -> TableStore:
     return TableStore(spark, root or scratch_root(spark, name))
 

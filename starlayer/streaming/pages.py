@@ -1,19 +1,20 @@
 """Continuous landing of month pages as fetches stream in.
 
-Each micro-batch of fetched pages is handled by ``foreachBatch``:
-
-1. its status-200 fetches are appended to a fetch log (``pages/batch-<id>``);
-2. the latest fetch per URL and the links of the latest index pages are derived from the log
-   (on narrow columns; HTML is read only for the winning fetches);
-3. the URLs the batch affects are re-landed: pages fetched in this batch, every target of an
-   index page fetched in this batch, and landed pages that lost their last link;
-4. their rows (repeated once per link) go to ``landed/batch-<id>`` and a marker per URL to
-   ``markers/batch-<id>`` (``present`` is false when the page is no longer linked or fetched).
-
-The landed table is the rows of each URL's latest marker, so a later fetch replaces a page's
-earlier rows and a page lands once it is both linked and fetched, whichever comes last. Every
-output directory is named by batch id and overwritten on replay, so output is exactly once and
-the stream resumes from its checkpoint after a stop.
+Each micro-batch of fetched pages is handled by ``foreachBatch`` with three pieces of state,
+all stored as directories named by batch id:
+
+* ``pages/batch-<id>``: the batch's status-200 fetches, bodies included, tagged with the batch;
+* ``links/batch-<id>``: the links of index pages whose latest fetch arrived in this batch;
+* ``landed/batch-<id>`` and ``markers/batch-<id>``: rows re-landed by this batch, and one
+  marker per re-landed URL (``present`` is false when the page is no longer linked).
+
+Per batch, the latest fetch per URL is found from the fetch log's narrow columns (bodies are
+not read); links are re-extracted only for index pages fetched in this batch; and bodies are
+read only from the batch directories holding the pages that must be re-landed: pages fetched
+in this batch, targets of re-fetched index pages, and landed pages that lost their last link.
+A page lands once it is both linked and fetched, whichever comes last, and a later fetch
+replaces its rows. Directories are overwritten when a batch is replayed, so output is exactly
+once and the stream resumes from its checkpoint after a stop.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from starlayer.plans.materialize import materialize
 from starlayer.schemas import REPORT_COLUMNS
 from starlayer.sources import pages as P
 from starlayer.streaming.reports import BATCH_PREFIX, _exists
@@ -34,8 +36,17 @@ PAGE_LOG_SCHEMA = T.StructType(
         T.StructField("page_id", T.LongType()),
         T.StructField("url", T.StringType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("status", T.IntegerType()),
         T.StructField("html", T.StringType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+LINK_SCHEMA = T.StructType(
+    [
+        T.StructField("page_url", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("href", T.StringType()),
+        T.StructField("link_url", T.StringType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
 LANDED_SCHEMA = T.StructType(
@@ -51,6 +62,12 @@ MARKER_SCHEMA = T.StructType(
 )
 
 
+def _latest_per(df: DataFrame, key: str) -> DataFrame:
+    """Rows of each ``key`` from its highest batch."""
+    top = df.groupBy(key).agg(F.max("batch").alias("batch"))
+    return df.join(top, [key, "batch"], "left_semi")
+
+
 @dataclass
 class PageLanding:
     """``foreachBatch`` handler and reader of the continuously landed report rows."""
@@ -61,62 +78,73 @@ class PageLanding:
     def _dir(self, part: str, batch_id: int) -> str:
         return f"{self.root}/{part}/{BATCH_PREFIX}{batch_id:010d}"
 
-    def _read(self, part: str, schema: T.StructType) -> DataFrame:
+    def _read(self, part: str, schema: T.StructType, batches: list[int] | None = None) -> DataFrame:
         path = f"{self.root}/{part}"
         if not _exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return (
-            self.spark.read.schema(schema)
-            .option("pathGlobFilter", "*.parquet")
-            .option("recursiveFileLookup", "true")
-            .parquet(path)
-        )
+        reader = self.spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
+        if batches is None:
+            return reader.option("recursiveFileLookup", "true").parquet(path)
+        dirs = [self._dir(part, b) for b in batches if _exists(self.spark, self._dir(part, b))]
+        return reader.parquet(*dirs) if dirs else self.spark.createDataFrame([], schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        ok = batch.where(F.col("status") == P.OK_STATUS).select(*PAGE_LOG_SCHEMA.fieldNames())
-        ok.write.mode("overwrite").parquet(self._dir("pages", batch_id))
-        latest = P.page_latest_fetch(self._read("pages", PAGE_LOG_SCHEMA))
-        links = P.html_links(latest)
-        fresh_urls = ok.select("url").distinct()
-        fresh_index = fresh_urls.where(P.is_index(F.col("url")))
-        touched_targets = (
-            links.join(fresh_index.withColumnRenamed("url", "page_url"), "page_url", "left_semi")
-            .where(F.col("link_url").isNotNull())
-            .select(F.col("link_url").alias("url"))
+        this = F.lit(batch_id).cast("long")
+        ok = batch.where(F.col("status") == P.OK_STATUS).select("page_id", "url", "fetched_at", "html")
+        ok.withColumn("batch", this).write.mode("overwrite").parquet(self._dir("pages", batch_id))
+
+        fetches = self._read("pages", PAGE_LOG_SCHEMA).select("page_id", "url", "fetched_at", "batch")
+        winners = (
+            fetches.groupBy("url")
+            .agg(F.max(F.struct("fetched_at", "page_id", "batch")).alias("_w"))
+            .select("url", F.col("_w.page_id").alias("page_id"), F.col("_w.batch").alias("batch"))
         )
+        winners = materialize(winners)
+        fresh = winners.where(F.col("batch") == this)
+
+        # Links of index pages whose latest fetch is in this batch.
+        fresh_index = ok.join(fresh.where(P.is_index(F.col("url"))).select("page_id"), "page_id", "left_semi")
+        P.html_links(fresh_index).withColumn("batch", this).write.mode("overwrite").parquet(
+            self._dir("links", batch_id)
+        )
+        links = _latest_per(self._read("links", LINK_SCHEMA), "page_url")
         linked = links.where(F.col("link_url").isNotNull()).select(F.col("link_url").alias("url")).distinct()
+        relinked = (
+            links.where((F.col("batch") == this) & F.col("link_url").isNotNull())
+            .select(F.col("link_url").alias("url"))
+        )
         markers = self._read("markers", MARKER_SCHEMA)
         current = markers.groupBy("page_url").agg(F.max_by("present", "batch").alias("present"))
-        orphaned = (
-            current.where(F.col("present"))
-            .select(F.col("page_url").alias("url"))
-            .join(linked, "url", "left_anti")
+        orphaned = current.where(F.col("present")).select(F.col("page_url").alias("url")).join(linked, "url", "left_anti")
+        affected = (
+            fresh.select("url")
+            .unionByName(relinked)
+            .unionByName(orphaned)
+            .distinct()
         )
-        affected = fresh_urls.unionByName(touched_targets).unionByName(orphaned).distinct()
-        targets = latest.join(affected, "url", "left_semi")
-        rows = P.bronze_rows(targets, links).withColumn("batch", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").parquet(self._dir("landed", batch_id))
-        landed_urls = self.spark.read.schema(LANDED_SCHEMA).parquet(self._dir("landed", batch_id)).select(
-            "page_url"
-        ).distinct().withColumn("_has_rows", F.lit(True))
-        marks = (
-            affected.where(~P.is_index(F.col("url")))
-            .select(F.col("url").alias("page_url"))
-            .join(landed_urls, "page_url", "left")
-            .select(
-                "page_url",
-                F.lit(batch_id).cast("long").alias("batch"),
-                F.coalesce("_has_rows", F.lit(False)).alias("present"),
-            )
+        affected = materialize(affected)
+
+        needed = winners.join(affected, "url", "left_semi")
+        source_batches = sorted(r["batch"] for r in needed.select("batch").distinct().collect())
+        bodies = self._read("pages", PAGE_LOG_SCHEMA, source_batches).join(
+            needed.select("page_id"), "page_id", "left_semi"
+        )
+        rows = P.bronze_rows(bodies.select("page_id", "url", "fetched_at", "html"), links.drop("batch"))
+        rows.withColumn("batch", this).write.mode("overwrite").parquet(self._dir("landed", batch_id))
+        landed_urls = (
+            self._read("landed", LANDED_SCHEMA, [batch_id])
+            .select("page_url")
+            .distinct()
+            .withColumn("_has_rows", F.lit(True))
+        )
+        marks = affected.select(F.col("url").alias("page_url")).join(landed_urls, "page_url", "left").select(
+            "page_url", this.alias("batch"), F.coalesce("_has_rows", F.lit(False)).alias("present")
         )
         marks.write.mode("overwrite").parquet(self._dir("markers", batch_id))
 
     def read(self) -> DataFrame:
         """Landed rows: for each page, the rows of its latest marker."""
-        markers = self._read("markers", MARKER_SCHEMA)
-        latest = markers.groupBy("page_url").agg(F.max_by(F.struct("batch", "present"), "batch").alias("_m")).select(
-            "page_url", F.col("_m.batch").alias("batch"), F.col("_m.present").alias("present")
-        )
+        latest = _latest_per(self._read("markers", MARKER_SCHEMA), "page_url")
         keep = latest.where(F.col("present")).select("page_url", "batch")
         return self._read("landed", LANDED_SCHEMA).join(keep, ["page_url", "batch"], "left_semi").select(
             *REPORT_COLUMNS, "page_url"
