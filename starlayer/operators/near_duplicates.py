@@ -96,7 +96,14 @@ def similar_pairs(items: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Component label (smallest node id) of every node that has an edge: node, label."""
+    """Component label (smallest node id) of every node that has an edge: node, label.
+
+    Each round lowers every label to the smallest label among its neighbours, then jumps it
+    to its label's own label (pointer jumping), so long chains converge in a logarithmic
+    number of rounds. Labels only decrease and stay inside the component; at the fixed point
+    they are constant on each component and equal its smallest id. Every round is
+    checkpointed so the lineage does not grow with the number of rounds.
+    """
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).distinct()
@@ -107,8 +114,17 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
     )
     while True:
         offered = both.join(labels, both["src"] == labels["node"]).groupBy("dst").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, labels["node"] == offered["dst"], "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
+        lowered = labels.join(offered, labels["node"] == offered["dst"], "left").select(
+            "node", "label", F.least("label", F.coalesce("offer", "label")).alias("lowered")
+        )
+        parents = lowered.select(F.col("node").alias("_p"), F.col("lowered").alias("_pl"))
+        jumped = lowered.join(parents, lowered["lowered"] == parents["_p"], "left").select(
+            "node",
+            F.least("lowered", F.coalesce("_pl", "lowered")).alias("new_label"),
+            "label",
+        )
+        updated = jumped.select(
+            "node", F.col("new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_changed")
         )
         updated = materialize(updated) if checkpoint else updated.cache()
         if updated.where(F.col("_changed")).limit(1).count() == 0:

@@ -126,3 +126,11 @@ def test_prefix_length_is_exact(spark):
     got = {r.n: r.p for r in sizes.select("n", near_duplicates.prefix_length(F.col("n"), 0.8).alias("p")).collect()}
     for n, p in got.items():
         assert p == near_duplicates.min_prefix_size(n, 0.8) == n - (4 * n + 4) // 5 + 1
+
+
+def test_components_of_a_long_chain(spark):
+    # A made-up path graph 0-1-2-...-199 plus a separate pair; one component each.
+    edges = spark.createDataFrame([(i, i + 1) for i in range(199)] + [(500, 501)], "a long, b long")
+    labels = {r.node: r.label for r in near_duplicates.connected_components(edges).collect()}
+    assert {labels[i] for i in range(200)} == {0}
+    assert labels[500] == labels[501] == 500
