@@ -2,7 +2,7 @@
 3-shingles at or above a threshold, clustered transitively.
 
 Candidate pairs come from prefix filtering, which is exact: order every shingle set by one
-global order (here a hash of the shingle), keep the first ``|s| - ceil(t * |s|) + 1``
+global order (here string order), keep the first ``|s| - ceil(t * |s|) + 1``
 shingles, and any two sets with Jaccard >= t share at least one of those. Pairs are generated
 only within a (state, city, date, prefix shingle) group and then verified with the exact
 Jaccard, so no group emits all pairs of its place and day. Items with identical shingle sets
@@ -59,9 +59,11 @@ def similar_pairs(items: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``items`` has ``item_id``, the block columns and ``shingles``.
     """
     # Items with equal shingle sets link to one representative (the smallest id).
-    sets = items.withColumn("_set_key", F.xxhash64(*BLOCK, F.array_sort("shingles")))
+    sets = items.withColumn("_sorted", F.sort_array("shingles")).withColumn(
+        "_set_key", F.xxhash64(*BLOCK, F.col("_sorted"))
+    )
     reps = sets.groupBy(*BLOCK, "_set_key").agg(
-        F.min("item_id").alias("rep"), F.first("shingles").alias("shingles")
+        F.min("item_id").alias("rep"), F.first("_sorted").alias("shingles")
     )
     exact = (
         sets.join(reps.select(*BLOCK, "_set_key", "rep"), [*BLOCK, "_set_key"])
@@ -69,18 +71,12 @@ def similar_pairs(items: DataFrame, threshold: float = 0.8) -> DataFrame:
         .select(F.col("rep").alias("a"), F.col("item_id").alias("b"))
     )
 
-    ordered = reps.where(F.size("shingles") > 0).withColumn(
-        "_ordered",
-        F.transform(
-            F.array_sort(F.transform("shingles", lambda s: F.struct(F.xxhash64(s).alias("h"), s.alias("s")))),
-            lambda x: x["s"],
-        ),
-    )
-    prefixed = ordered.select(
+    # Shingle sets are kept sorted, so the global order is plain string order.
+    prefixed = reps.where(F.size("shingles") > 0).select(
         *BLOCK,
         "rep",
         "shingles",
-        F.explode(F.slice("_ordered", 1, prefix_length(F.size("shingles"), threshold))).alias("_token"),
+        F.explode(F.slice("shingles", 1, prefix_length(F.size("shingles"), threshold))).alias("_token"),
     )
     left = prefixed.select(*BLOCK, "_token", F.col("rep").alias("a"), F.col("shingles").alias("sa"))
     right = prefixed.select(*BLOCK, "_token", F.col("rep").alias("b"), F.col("shingles").alias("sb"))
