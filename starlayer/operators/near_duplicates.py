@@ -155,3 +155,17 @@ def near_duplicate_reports(silver: DataFrame, threshold: float = 0.8, checkpoint
 def min_prefix_size(set_size: int, threshold: float) -> int:
     """Prefix length for a set of ``set_size`` shingles, computed exactly as ``prefix_length``."""
     return set_size - math.ceil(Decimal(str(threshold)) * set_size) + 1
+
+
+def cluster_summary(clustered: DataFrame) -> DataFrame:
+    """Per state and year: clusters of near-copies, items in them, and the largest cluster."""
+    per_cluster = clustered.groupBy("cluster_id").agg(
+        F.first("state").alias("state"),
+        F.year(F.first("date")).alias("year"),
+        F.max("cluster_size").alias("size"),
+    )
+    return per_cluster.groupBy("state", "year").agg(
+        F.count(F.lit(1)).alias("clusters"),
+        F.sum("size").cast("bigint").alias("items"),
+        F.max("size").alias("largest"),
+    )

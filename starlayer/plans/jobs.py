@@ -563,3 +563,14 @@ def report_duration_by_shape(spark: SparkSession, source_dir: str, as_of: dt.dat
     from starlayer.operators import durations
 
     return durations.duration_by_shape_decade(durations.with_duration_seconds(silver(spark, source_dir, as_of)))
+
+
+def near_duplicate_summary(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, threshold: float = 0.8
+) -> DataFrame:
+    """How often one event is reported by several witnesses: near-copy clusters per state and
+    year, the reports in them and the largest cluster."""
+    from starlayer.operators import near_duplicates
+
+    clustered = near_duplicates.near_duplicate_reports(silver(spark, source_dir, as_of), threshold)
+    return near_duplicates.cluster_summary(clustered)

@@ -134,3 +134,21 @@ def test_components_of_a_long_chain(spark):
     labels = {r.node: r.label for r in near_duplicates.connected_components(edges).collect()}
     assert {labels[i] for i in range(200)} == {0}
     assert labels[500] == labels[501] == 500
+
+
+def test_cluster_summary_counts_clusters(spark):
+    # Made-up clustered items: two clusters in one state and year, one in another.
+    rows = [
+        ("AZ", "Mesa", dt.date(2001, 1, 1), "a", 1, 2),
+        ("AZ", "Mesa", dt.date(2001, 1, 1), "b", 1, 2),
+        ("AZ", "Tempe", dt.date(2001, 5, 1), "c", 2, 3),
+        ("AZ", "Tempe", dt.date(2001, 5, 1), "d", 2, 3),
+        ("AZ", "Tempe", dt.date(2001, 5, 1), "e", 2, 3),
+        ("CA", "Napa", dt.date(1999, 2, 2), "f", 3, 2),
+        ("CA", "Napa", dt.date(1999, 2, 2), "g", 3, 2),
+    ]
+    df = spark.createDataFrame(
+        rows, "state string, city string, date date, summary string, cluster_id long, cluster_size long"
+    )
+    got = {(r.state, r.year): (r.clusters, r.items, r.largest) for r in near_duplicates.cluster_summary(df).collect()}
+    assert got == {("AZ", 2001): (2, 5, 3), ("CA", 1999): (1, 2, 2)}
