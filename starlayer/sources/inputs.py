@@ -18,24 +18,38 @@ INPUT_TABLES = (
 )
 
 
+# Input bytes per task below which spreading a small table further is not worth a shuffle.
+SPREAD_BYTES_PER_TASK = 1 << 20
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+# Stored bytes per task for tables whose rows are expensive to process: fetched pages compress
+# several times over and every page is scanned by several regular expressions.
+BYTES_PER_TASK = {"web_pages": 128 << 10}
+
+
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one input table of a source folder, spread over at least the cluster's cores."""
-    return spread(spark.read.parquet(table_path(source_dir, name)))
+    """Read one input table of a source folder, spread over enough tasks for its size."""
+    return spread(spark.read.parquet(table_path(source_dir, name)), BYTES_PER_TASK.get(name, SPREAD_BYTES_PER_TASK))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a frame whose scan yields fewer partitions than the cluster has cores.
+def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
+    """Round-robin a frame whose scan yields far fewer partitions than its size warrants.
 
     A table stored as one small file with one row group scans as one or two tasks, which
-    would leave the CPU-heavy parsing to a single core. Large inputs already scan as many
-    splits and pass through unchanged.
+    would leave CPU-heavy parsing (regular expressions over report text and HTML) to a single
+    core. Such a frame is spread to about one task per ``bytes_per_task`` of input, at most the
+    cluster's default parallelism; tiny tables and large inputs (which already scan as many
+    splits) pass through unchanged.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
+    from starlayer.sources.tables import estimated_bytes
+
+    size = estimated_bytes(df) or 0
+    wanted = min(df.sparkSession.sparkContext.defaultParallelism, -(-size // bytes_per_task))
+    if wanted > 1 and df.rdd.getNumPartitions() < wanted:
         return df.repartition(wanted)
     return df
 
