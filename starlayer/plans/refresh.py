@@ -11,6 +11,7 @@ import datetime as dt
 import logging
 import re
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,29 @@ log = logging.getLogger(__name__)
 TABLE_ORDER = ["bronze", "silver", *DIMENSIONS, "fact"]
 
 
+def write_dimensions(store: TableStore, stored_silver: DataFrame, key_mode: str = "hash") -> dict[str, int]:
+    """Write the four dimensions of ``stored_silver``; returns their row counts.
+
+    The four builds are independent Spark jobs over the same stored table, so they are
+    submitted from separate threads and share the cluster instead of running one after
+    another. Any failure is raised after all of them have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        futures = {
+            name: pool.submit(store.overwrite, name, star.build_dimension(stored_silver, name, key_mode))
+            for name in DIMENSIONS
+        }
+    return {name: future.result().rows for name, future in futures.items()}
+
+
 def build_star(store: TableStore, key_mode: str = "hash") -> dict[str, DataFrame]:
     """Build the four dimensions and the fact from the stored silver table.
 
-    Dimensions are written first, each followed by a uniqueness check of its ids; the fact is
-    written after them. Returns the stored tables read back.
+    Dimensions are written first and their ids checked for uniqueness; the fact is written
+    after them. Returns the stored tables read back.
     """
     stored_silver = store.read("silver")
-    for name in DIMENSIONS:
-        store.overwrite(name, star.build_dimension(stored_silver, name, key_mode))
+    write_dimensions(store, stored_silver, key_mode)
     dims = {name: store.read(name) for name in DIMENSIONS}
     star.assert_unique_dimension_ids(dims)
     if key_mode == "hash":
@@ -59,8 +74,7 @@ def full_refresh(store: TableStore, pages: DataFrame, as_of: dt.date, key_mode:
     report = store.overwrite("silver", cleaning.silver_clean(store.read("bronze"), as_of))
     counts["silver"] = report.rows
     stored_silver = store.read("silver")
-    for name in DIMENSIONS:
-        counts[name] = store.overwrite(name, star.build_dimension(stored_silver, name, key_mode)).rows
+    counts.update(write_dimensions(store, stored_silver, key_mode))
     dims = {name: store.read(name) for name in DIMENSIONS}
     star.assert_unique_dimension_ids(dims)
     fact = star.fact_from_silver(stored_silver) if key_mode == "hash" else star.fact_from_dimensions(stored_silver, dims)
