@@ -136,3 +136,91 @@ REPORTS_BY_GRID_CELL_SQL = _locations_geo_sql() + (
     " FROM silver s JOIN geo g USING (city, state, country) WHERE g.latitude IS NOT NULL AND g.longitude IS NOT NULL"
     " GROUP BY 1, 2"
 )
+
+
+# -- free-text place search -----------------------------------------------------------------
+
+# Spellings of the United States as reports type them, mapped to the gazetteer's "usa".
+US_NAMES = ("usa", "us", "u.s.", "u.s.a.", "united states", "united states of america", "america")
+CITY_NOTE = r"\s*\([^)]*\)\s*"
+
+
+def address_parts(address: Column) -> Column:
+    """(city, state, country) of a free-text ``City, ST, Country`` address, normalised:
+    lower-case, notes in parentheses removed, white space squashed, US spellings folded."""
+    parts = F.transform(F.split(address, ","), lambda p: F.trim(F.regexp_replace(F.lower(p), r"\s+", " ")))
+    n = F.size(parts)
+    city = F.trim(F.regexp_replace(F.regexp_replace(F.get(parts, 0), CITY_NOTE, " "), r"\s+", " "))
+    country = F.get(parts, n - 1)
+    country = F.when(country.isin(*US_NAMES), F.lit("usa")).otherwise(country)
+    state = F.when(n >= 3, F.get(parts, 1))
+    return F.when(
+        (n >= 2) & (city != ""), F.struct(city.alias("city"), state.alias("state"), country.alias("country"))
+    )
+
+
+def city_trigrams(city: Column) -> Column:
+    """Distinct character trigrams of a city name (the whole name when shorter)."""
+    n = F.length(city)
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))), lambda i: F.substring(city, i, 3))
+    return F.array_sort(F.array_distinct(grams))
+
+
+def search_places(requests: DataFrame, gazetteer: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Resolve free-text addresses to gazetteer places: an exact key first, else the most
+    similar city (trigram Jaccard >= ``threshold``) of the same state and country.
+
+    Fuzzy candidates come from prefix filtering of the sorted trigram sets within a (state,
+    country) block, so pairs are formed only for names sharing a prefix trigram, then verified
+    with the exact Jaccard. One row per request: request_id, address, place_id, city, state,
+    country, latitude, longitude, match ('exact', 'fuzzy' or NULL) and similarity.
+    """
+    from starlayer.operators.near_duplicates import _exact, prefix_length
+
+    places = best_places(gazetteer).withColumn("_p", address_parts(F.col("address_key"))).where(F.col("_p").isNotNull())
+    places = places.select(
+        "place_id", "city", "state", "country", "latitude", "longitude",
+        F.col("_p.city").alias("k_city"), F.coalesce("_p.state", F.lit("")).alias("k_state"),
+        F.col("_p.country").alias("k_country"),
+    )
+    rank = gazetteer.select("place_id", "rank")
+    keyed = requests.withColumn("_p", address_parts(F.col("address")))
+    wanted = keyed.where(F.col("_p").isNotNull()).select(
+        F.col("_p.city").alias("k_city"), F.coalesce("_p.state", F.lit("")).alias("k_state"),
+        F.col("_p.country").alias("k_country"),
+    ).distinct()
+    block = ["k_state", "k_country"]
+    exact = wanted.join(places, [*block, "k_city"]).select(
+        *block, "k_city", "place_id", F.lit("exact").alias("match"), F.lit(1.0).alias("similarity")
+    )
+    unresolved = wanted.join(exact.select(*block, "k_city"), [*block, "k_city"], "left_anti")
+
+    def prefixed(df: DataFrame, side: str) -> DataFrame:
+        grams = df.withColumn(f"g_{side}", city_trigrams(F.col(f"c_{side}")))
+        return grams.withColumn(
+            "_token", F.explode(F.slice(f"g_{side}", 1, prefix_length(F.size(f"g_{side}"), threshold)))
+        )
+
+    left = prefixed(unresolved.withColumnRenamed("k_city", "c_r"), "r")
+    right = prefixed(places.select(*block, F.col("k_city").alias("c_p"), "place_id"), "p")
+    pairs = left.join(right, [*block, "_token"]).dropDuplicates([*block, "c_r", "place_id"])
+    inter = F.size(F.array_intersect("g_r", "g_p"))
+    union = F.size(F.array_union("g_r", "g_p"))
+    scored = pairs.where(inter >= _exact(threshold) * union).withColumn("similarity", inter / union)
+    scored = scored.join(rank, "place_id")
+    order = F.struct(F.col("similarity"), -F.col("rank"), -F.col("place_id"))
+    fuzzy = scored.groupBy(*block, F.col("c_r").alias("k_city")).agg(
+        F.max_by("place_id", order).alias("place_id"), F.max("similarity").alias("similarity")
+    ).select(*block, "k_city", "place_id", F.lit("fuzzy").alias("match"), "similarity")
+    resolved = exact.unionByName(fuzzy).join(
+        places.select("place_id", "city", "state", "country", "latitude", "longitude"), "place_id"
+    )
+    return keyed.select(
+        "request_id",
+        "address",
+        F.col("_p.city").alias("k_city"),
+        F.coalesce("_p.state", F.lit("")).alias("k_state"),
+        F.col("_p.country").alias("k_country"),
+    ).join(resolved, [*block, "k_city"], "left").select(
+        "request_id", "address", "place_id", "city", "state", "country", "latitude", "longitude", "match", "similarity"
+    )

@@ -574,3 +574,11 @@ def near_duplicate_summary(
 
     clustered = near_duplicates.near_duplicate_reports(silver(spark, source_dir, as_of), threshold)
     return near_duplicates.cluster_summary(clustered)
+
+
+def geocode_free_text(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Resolve free-text addresses with a place search over the gazetteer (exact key, then the
+    most similar city of the same state and country)."""
+    from starlayer.operators import geocode as G
+
+    return G.search_places(inputs.geocode_requests(spark, source_dir), inputs.gazetteer(spark, source_dir), threshold)
