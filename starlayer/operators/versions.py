@@ -42,3 +42,26 @@ def report_versions(rows: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(by_report).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def _versions_sql() -> str:
+    from starlayer.functions.keys import _duckdb_surrogate_key
+
+    identity = ", ".join(REPORT_IDENTITY)
+    versioned = ", ".join(VERSIONED)
+    window = "PARTITION BY report_key ORDER BY fetched_at, _value"
+    return (
+        f"WITH observed AS (SELECT {identity}, {versioned}, fetched_at,"
+        f" {_duckdb_surrogate_key(REPORT_IDENTITY)} AS report_key, {_duckdb_surrogate_key(VERSIONED)} AS _value"
+        f" FROM report_rows GROUP BY {identity}, {versioned}, fetched_at),"
+        f" changes AS (SELECT * FROM (SELECT *, lag(_value) OVER ({window}) AS _prev FROM observed)"
+        " WHERE _prev IS NULL OR _prev <> _value)"
+        f" SELECT report_key, {identity}, {versioned},"
+        f" CAST(row_number() OVER ({window}) AS INT) AS version, fetched_at AS valid_from,"
+        f" lead(fetched_at) OVER ({window}) AS valid_to,"
+        f" lead(fetched_at) OVER ({window}) IS NULL AS is_current FROM changes"
+    )
+
+
+# Reference SQL (DuckDB, over a view named report_rows): every version of each report.
+REPORT_VERSIONS_SQL = _versions_sql()
