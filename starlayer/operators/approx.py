@@ -48,3 +48,17 @@ def sample_by_hash(silver: DataFrame, fraction: float = 0.01, seed: int = 42) ->
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in SILVER.fieldNames()])
     u = F.pmod(h, F.lit(HASH_BUCKETS)).cast("double") / F.lit(float(HASH_BUCKETS))
     return silver.where(u < F.lit(fraction))
+
+
+def _frequent_shapes_sql() -> str:
+    from starlayer.operators.cleaning import SILVER_SQL
+
+    return (
+        f"WITH silver AS ({SILVER_SQL}) SELECT shape, count(*) AS reports FROM silver GROUP BY shape"
+        " HAVING count(*) >= CAST(0.015 AS DOUBLE) * (SELECT count(*) FROM silver)"
+    )
+
+
+# Reference SQL (DuckDB, over a view named report_rows, as_of 2025-01-01): shapes holding at
+# least 1.5% of silver rows, with their exact counts.
+FREQUENT_SHAPES_SQL = _frequent_shapes_sql()
