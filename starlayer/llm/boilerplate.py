@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm import text as tx
-from starlayer.llm.storage import stored
+from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
 MIN_SITES = 10
@@ -43,7 +43,7 @@ def _line_table(docs: DataFrame) -> DataFrame:
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Lines seen on at least ``min_sites`` sites: line, first (its earliest doc_id and place)."""
-    spread = stored(
+    spread = materialize(
         lines.groupBy("line").agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
             F.min(F.struct("doc_id", "place")).alias("first"),
@@ -68,7 +68,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, max_share:
     ``removed_lines`` (positions from 0, ascending) is empty where nothing was cut, and replaces a
     column of that name.
     """
-    lines = stored(_line_table(docs), "document-lines")
+    lines = materialize(_line_table(docs), "document-lines")
     document, cut, split = tx.unused(docs, "_document", "_cut", "_split")
     later = F.coalesce(F.struct("doc_id", "place") != F.col("first"), F.lit(True))
     found = lines.join(widespread_lines(lines, min_sites), "line").where(later)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm import text as tx
-from starlayer.llm.storage import stored
+from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -110,7 +110,7 @@ def copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MA
     """
     spark = docs.sparkSession
     # One row for each distinct document; its words count as often as it occurs.
-    units = stored(
+    units = materialize(
         docs.groupBy("source", "key").agg(F.sum("size").alias("words"), F.max("size").alias("size")), "documents-to-mix"
     )
     sizes = {r["source"]: (r["words"], r["n"]) for r in units.groupBy("source").agg(F.sum("words").alias("words"), F.count("*").alias("n")).collect()}
@@ -130,7 +130,7 @@ def copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MA
     )
     blocks, number, done = max((n // ROWS_PER_BLOCK + 1 for _, n in sizes.values()), default=1), 0, []
     while True:
-        rounded = stored(_round(level, number, blocks == 1), "mixing-level")
+        rounded = materialize(_round(level, number, blocks == 1), "mixing-level")
         done.append(rounded.where("whole"))
         if blocks == 1:
             break
@@ -156,7 +156,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the mix takes of every document: doc_id, size, source_size, target, taken."""
-    docs = stored(_keyed(spark.read.parquet(table_path(source_dir, "documents"))), "document-sizes")
+    docs = materialize(_keyed(spark.read.parquet(table_path(source_dir, "documents"))), "document-sizes")
     taken = copies(docs).select(F.col("key").alias("taken_key"), F.col("source").alias("taken_source"), "source_size", "target", "copies")
     same = (F.col("key") == F.col("taken_key")) & F.col("source").eqNullSafe(F.col("taken_source"))
     return docs.join(taken, same).select(

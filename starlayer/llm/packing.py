@@ -14,8 +14,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlayer.llm.storage import stored
 from starlayer.llm.tokens import encode_all, tokenizer_path
+from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
 CAPACITY = 2048
@@ -129,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document goes: doc_id, piece, start, length, ids_crc32,
     sequence_id, offset. Documents that occur several times are packed as often."""
     pieces = token_pieces(docs, tokenizer).withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return packed(stored(pieces, "token-pieces"))
+    return packed(materialize(pieces, "token-pieces"))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

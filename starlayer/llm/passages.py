@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlayer.llm import text as tx
-from starlayer.llm.storage import stored
+from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
 MIN_WORDS = 50
@@ -60,7 +60,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Returns doc_id, start, end (code points, end exclusive), n_words, and kept_doc_id with
     kept_start: where the earliest occurrence of the passage's first line stays.
     """
-    lines = stored(units(docs), "document-lines")
+    lines = materialize(units(docs), "document-lines")
     place = F.struct("doc_id", "text_key", "unit", "start")
     first = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     later = (

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm import text as tx
-from starlayer.llm.storage import stored
 from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
@@ -230,7 +229,7 @@ def judged(counted: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts and verdict for every document: doc_id, the counts, base_failed, kept."""
     docs = spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "text", "lang", "source")
-    counted = stored(with_counts(docs).drop("text"), "document-counts")
+    counted = materialize(with_counts(docs).drop("text"), "document-counts")
     return judged(counted).select("doc_id", *COUNTS, "base_failed", "kept")
 
 
@@ -238,5 +237,5 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their own columns."""
     clashing = [c for c in docs.columns if c.lower() in (*COUNTS, "base_failed", "kept")]
     renamed = docs.withColumnsRenamed(dict(zip(clashing, tx.unused(docs, *clashing))))
-    verdicts = judged(stored(with_counts(renamed), "counted-documents")).where("kept")
+    verdicts = judged(materialize(with_counts(renamed), "counted-documents")).where("kept")
     return verdicts.select(*renamed.columns).toDF(*docs.columns)

@@ -14,17 +14,6 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark, name)}-{uuid.uuid4().hex[:8]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet and return the table read back.
-
-    Later steps then neither repeat its work nor depend on the executors that did it, and
-    read only the columns they need. The table stays until the shared folder is cleaned.
-    """
-    path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def create_file(folder: str, name: str):
     """Open a new file of a shared folder for writing, on whatever machine this runs.
 

@@ -20,8 +20,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlayer.llm.storage import create_file, one_task_each, open_file, shared_folder, stored
+from starlayer.llm.storage import create_file, one_task_each, open_file, shared_folder
 from starlayer.llm.tokens import encode_all, tokenizer_path
+from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
 MAGIC = b"TOKENHUF1\n"
@@ -222,7 +223,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    return stored(ordered.mapInArrow(write, "file string, first_doc long, n_docs long, n_ids long"), "token-file-list")
+    return materialize(ordered.mapInArrow(write, "file string, first_doc long, n_docs long, n_ids long"), "token-file-list")
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm import text as tx
-from starlayer.llm.storage import create_file, one_task_each, open_file, shared_folder, stored
+from starlayer.llm.storage import create_file, one_task_each, open_file, shared_folder
+from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -161,7 +162,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             yield pa.RecordBatch.from_pydict({"file": [name], "n_records": [n]})
 
     columns = [F.col("page_id").cast("long").alias("page_id"), "url", "html", F.col("refers_to").cast("long").alias("refers_to")]
-    return stored(with_first_copies(pages).select(*columns).mapInArrow(write, "file string, n_records long"), "archive-list")
+    return materialize(with_first_copies(pages).select(*columns).mapInArrow(write, "file string, n_records long"), "archive-list")
 
 
 def read_archives(files: DataFrame, folder: str) -> DataFrame:
