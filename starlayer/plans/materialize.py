@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from starlayer.sources.tables import scratch_root
+
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the cluster's shared checkpoint folder.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as Parquet into the cluster's shared folder and return the table read back.
 
-    Without it each branch that reads ``df`` would repeat its parse and shuffles. A reliable
-    checkpoint (not a local one) survives the loss of executors. When the session has no
-    checkpoint folder, ``df`` is returned unchanged and branches recompute it.
+    Without it each branch that reads ``df`` would repeat its parse and shuffles. The table
+    survives the loss of executors, and branches read only the columns they need. It lies below
+    the session's ``spark.checkpoint.dir``, without which this is an error, and stays there until
+    that folder is cleaned.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            return df
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    path = f"{scratch_root(df.sparkSession, name)}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
