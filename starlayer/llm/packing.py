@@ -8,7 +8,6 @@ their rank among those of the same length.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -62,27 +61,27 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int
     plan, opened = [], 0
     for length in sorted(counts, reverse=True):
         rank, left = 0, counts[length]
-        fitting = [r for r in room if r >= length]
-        heapq.heapify(fitting)
+        fitting = sorted((r for r in room if r >= length), reverse=True)
         while left:
-            while fitting and not room.get(fitting[0]):
-                heapq.heappop(fitting)
+            while fitting and not room[fitting[-1]]:
+                fitting.pop()
+            space = fitting[-1] if fitting else capacity
+            # A sequence with the least room keeps having it until no further piece fits.
+            each = min(space // length, left)
+            wanted = left // each
             if fitting:
-                space = fitting[0]
                 first, n = room[space].pop()
+                used = min(n, wanted)
+                if used < n:
+                    room[space].append((first + used, n - used))
             else:
-                space, first, n = capacity, opened, -(-left // (capacity // length))
-                opened += n
-            used = min(n, left)
-            if used < n:
-                room.setdefault(space, []).append((first + used, n - used))
-            rest = space - length
-            if rest:
-                if rest >= length and not room.get(rest):
-                    heapq.heappush(fitting, rest)
-                room.setdefault(rest, []).append((first, used))
-            plan.append((length, rank, used, first, capacity - space))
-            rank, left = rank + used, left - used
+                first, used = opened, wanted
+                opened += used
+            if space > each * length:
+                room.setdefault(space - each * length, []).append((first, used))
+            for k in range(each):
+                plan.append((length, rank + k * used, used, first, capacity - space + k * length))
+            rank, left = rank + each * used, left - each * used
         room = {r: groups for r, groups in room.items() if groups}
     return plan
 
