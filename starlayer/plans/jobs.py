@@ -69,20 +69,37 @@ def reports_by_state_year(
     return reports.reports_by_state_year(t["fact"], t["dim_location"], t["dim_date"])
 
 
-def dim_location(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return star.build_dimension(silver(spark, source_dir, as_of), "dim_location")
+def _stored_dimension(
+    spark: SparkSession, source_dir: str, as_of: dt.date, root: str | None, name: str
+) -> DataFrame:
+    """Build one dimension from silver, write it and return the stored rows."""
+    store = TableStore(spark, root or scratch_root(spark, name))
+    store.overwrite(name, star.build_dimension(silver(spark, source_dir, as_of), name))
+    return store.read(name)
 
 
-def dim_description(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return star.build_dimension(silver(spark, source_dir, as_of), "dim_description")
+def dim_location(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    return _stored_dimension(spark, source_dir, as_of, root, "dim_location")
 
 
-def dim_date(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return star.build_dimension(silver(spark, source_dir, as_of), "dim_date")
+def dim_description(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    return _stored_dimension(spark, source_dir, as_of, root, "dim_description")
 
 
-def dim_astro(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return star.build_dimension(silver(spark, source_dir, as_of), "dim_astro")
+def dim_date(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    return _stored_dimension(spark, source_dir, as_of, root, "dim_date")
+
+
+def dim_astro(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    return _stored_dimension(spark, source_dir, as_of, root, "dim_astro")
 
 
 def fact_counts_raw(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -487,7 +504,7 @@ def _report_stream(spark: SparkSession, source_dir: str):
     from starlayer.streaming import reports as S
 
     schema = inputs.report_rows(spark, source_dir).schema
-    return S.landing_stream(spark, source_dir, schema, "report_rows.parquet")
+    return S.table_stream(spark, inputs.table_path(source_dir, "report_rows"), schema)
 
 
 def stream_dedup_reports(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -552,7 +569,7 @@ def bronze_stream_ingest(spark: SparkSession, source_dir: str, root: str | None
 
     root = root or scratch_root(spark, "bronze_stream_ingest")
     schema = inputs.web_pages(spark, source_dir).schema
-    stream = S.landing_stream(spark, source_dir, schema, "web_pages.parquet")
+    stream = S.table_stream(spark, inputs.table_path(source_dir, "web_pages"), schema)
     landing = SP.PageLanding(spark, f"{root}/landing")
     S.run_to_end(SP.start_page_landing(stream, landing, f"{root}/checkpoint"))
     return landing.read()

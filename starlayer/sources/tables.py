@@ -164,6 +164,8 @@ class TableStore:
     def overwrite(self, name: str, df: DataFrame, compact: bool = True, vacuum: bool = True) -> WriteReport:
         """Replace all rows of a table, then compact it and remove this run's stale versions.
 
+        Adaptive execution evens out the partitions after all other work is done, so the files
+        have a sensible size and the computation keeps its parallelism.
         The new rows become visible only when the write has fully succeeded; on any failure
         the previous version stays current and the error is raised.
         """
@@ -171,7 +173,7 @@ class TableStore:
         conformed = self.conform(name, df)
         observation = Observation(f"{name}_rows")
         observed = conformed.observe(observation, F.count(F.lit(1)).alias("rows"))
-        version = self._write_version(name, self.sized_for_files(observed))
+        version = self._write_version(name, observed.hint("rebalance"))
         rows = int(observation.get["rows"])
         if compact:
             version = self.compact(name) or version
@@ -179,22 +181,6 @@ class TableStore:
             self.vacuum(name, retention_hours=0, dry_run=False)
         return WriteReport(name, version, rows, time.perf_counter() - started)
 
-    def sized_for_files(self, df: DataFrame) -> DataFrame:
-        """Merge output partitions so files come out near the target size.
-
-        The optimizer's size estimate does not shrink for filters, so it is an upper bound in
-        practice; merging to ``estimate / target`` partitions (a narrow ``coalesce``, no
-        shuffle) therefore never yields files above the target, and large outputs keep all
-        their partitions.
-        """
-        estimate = estimated_bytes(df)
-        if estimate is None:
-            return df
-        wanted = max(1, math.ceil(estimate / self.target_file_bytes))
-        if wanted >= df.sparkSession.sparkContext.defaultParallelism:
-            return df
-        return df.coalesce(wanted)
-
     # -- maintenance ---------------------------------------------------------------------
     def data_files(self, name: str, version: int | None = None) -> DataFrame:
         """Data files of a version: path, size and modification time, listed by Spark."""
@@ -259,14 +245,6 @@ class TableStore:
         return paths
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a frame, or None when it is not available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
 _INTEGRAL_ORDER = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
 
 

@@ -43,6 +43,14 @@ def landing_stream(
     return reader.parquet(directory)
 
 
+def table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Stream all files of a Parquet table, which may be a folder or a single file.
+
+    A stream refuses a plain path to a single file but accepts a pattern that matches it.
+    """
+    return landing_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
+
+
 @dataclass
 class BatchDirSink:
     """A ``foreachBatch`` sink writing each micro-batch to ``<root>/batch-<id>``."""

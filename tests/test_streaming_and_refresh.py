@@ -127,3 +127,21 @@ def test_full_refresh_is_repeatable(spark, tmp_path):
     assert first == second
     assert first["fact"] == first["silver"] > 0
     assert first["bronze"] == P.bronze_rows(P.page_latest_fetch(inputs.web_pages(spark, data_dir("sf0.01")))).count()
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_every_file_of_a_table(spark, scratch, files):
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/report_rows.parquet")
+    pages = spark.read.parquet(f"{data_dir('sf0.001')}/web_pages.parquet")
+    rows.repartition(files).write.parquet(f"{scratch}/report_rows.parquet")
+    pages.repartition(files).write.parquet(f"{scratch}/web_pages.parquet")
+    assert jobs.silver_stream(spark, scratch).count() == jobs.silver(spark, scratch).count() > 0
+    assert jobs.stream_dedup_reports(spark, scratch).count() > 0
+    assert jobs.bronze_stream_ingest(spark, scratch).count() == jobs.bronze_ingest(spark, scratch).count() > 0
+
+
+def test_dimension_job_returns_stored_rows(spark, scratch):
+    from starlayer.sources.tables import TableStore
+
+    returned = jobs.dim_location(spark, data_dir("sf0.001"), root=scratch)
+    assert TableStore(spark, scratch).read("dim_location").count() == returned.count() > 0
