@@ -5,12 +5,11 @@ of many independent orders, one shingle of a document, such that two documents d
 with a probability equal to their weighted similarity. Documents that agree on a whole band of
 draws meet in a bucket, and the exact similarity decides whether they are linked.
 
-No bucket is expanded into all its pairs. Texts that differ only in case and white space are one text
-from the start. Each text is then compared with one partner, the head of the bucket that the two
-share most often, and pairs that agree in nine draws of ten are put into one class for the time
-being. Only texts of a bucket that are in different classes are then paired with each other. All
-pairs that the draws make likely, of both kinds, are verified exactly. At the least similarity of 0.8
-fewer than one pair in a thousand shares no bucket.
+Texts that differ only in case and white space are one text from the start. Each text is compared
+with the heads of its buckets, which are drawn anew for each band, and linked texts form classes. Only
+texts of a bucket that are still in different classes are then paired with each other. All pairs that
+the draws make likely are verified exactly. At the least similarity of 0.8 fewer than one pair in a
+thousand shares no bucket.
 
 Texts without five words are one shingle; texts without words are equal to each other. A NULL text
 counts as empty.
@@ -19,6 +18,7 @@ counts as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +35,9 @@ BANDS, ROWS = 20, 5
 # one document in a hundred therefore weigh the same, at every size of the corpus.
 FREQUENCY_BUCKETS = 1 << 16
 VARIATES = 1 << 14
-# Share of equal draws from which two texts are classed together before the exact comparison, and
-# from which they are compared at all: four standard errors below the least similarity.
-SURE, LIKELY = 0.9, SIMILARITY - 0.16
+# Share of equal draws from which two texts are compared exactly: three standard errors below the
+# least similarity.
+LIKELY = SIMILARITY - 0.12
 SEED = 20_240_501
 
 
@@ -93,6 +93,12 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return common / max(float(a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64)) - common, 1e-9)
 
 
+@lru_cache(1)
+def sampler() -> Sampler:
+    """One sampler for each worker process."""
+    return Sampler()
+
+
 class Sampler:
     """Improved consistent weighted sampling with ``BANDS * ROWS`` draws.
 
@@ -136,11 +142,10 @@ def signatures(rows: DataFrame, idf: np.ndarray) -> DataFrame:
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        sampler = Sampler()
         for batch in batches:
             # A filter in the query would be evaluated on the text, once more for each word.
             batch = batch.filter(pc.greater(pc.list_value_length(batch["shingles"]), 0))
-            found = [sampler.signature(*weighted(s, idf)) for s in _arrays(batch["shingles"])]
+            found = [sampler().signature(*weighted(s, idf)) for s in _arrays(batch["shingles"])]
             bands = pa.array([f[0] for f in found], pa.list_(pa.int64()))
             draws = pa.array([f[1] for f in found], pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -192,22 +197,16 @@ def verified(pairs: DataFrame, rows: DataFrame, signed: DataFrame, idf: np.ndarr
     return joined.mapInArrow(compare, "a binary, b binary")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts to compare exactly; see the module's description."""
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """node, band, bucket and head for all buckets with several texts; a hash picks the head."""
     placed = materialize(signed.select("node", F.posexplode("bands").alias("band", "bucket")), "buckets")
     chance = F.xxhash64("node", "band")
     heads = placed.groupBy("band", "bucket").agg(F.min_by("node", chance).alias("head"), F.count(F.lit(1)).alias("n"))
-    shared = materialize(placed.join(heads.where(F.col("n") > 1).drop("n"), ["band", "bucket"]), "shared-buckets")
-    partners = (
-        shared.where(F.col("node") != F.col("head"))
-        .groupBy("node", "head")
-        .count()
-        .groupBy("node")
-        .agg(F.max_by("head", "count").alias("b"))
-        .withColumnRenamed("node", "a")
-    )
-    first = materialize(alike(partners, signed, LIKELY), "first-pairs")
-    classes = connected_components(first.where(F.col("agree") >= SURE))
+    return placed.join(heads.where(F.col("n") > 1).drop("n"), ["band", "bucket"])
+
+
+def pairs_across(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts that share a bucket but are in different classes."""
     labelled = shared.join(classes, "node", "left").select(
         "band", "bucket", "node", F.coalesce("label", "node").alias("label")
     )
@@ -218,10 +217,7 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     )
     left = open_.select("band", "bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
     right = open_.select("band", "bucket", F.col("node").alias("b"), F.col("label").alias("label_b"))
-    across = left.join(right, ["band", "bucket"]).where(F.col("label_a") < F.col("label_b")).select("a", "b").distinct()
-    ordered = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = alike(across, signed, LIKELY).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.union(rest).distinct()
+    return left.join(right, ["band", "bucket"]).where(F.col("label_a") < F.col("label_b")).select("a", "b").distinct()
 
 
 def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -230,8 +226,16 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     idf = shingle_weights(rows)
     members = materialize(rows.select("doc_id", "node"), "texts")
     signed = materialize(signatures(rows, idf), "signatures")
-    pairs = materialize(candidate_pairs(signed), "candidate-pairs")
-    classes = connected_components(materialize(verified(pairs, rows, signed, idf, least), "links"))
+    shared = materialize(shared_buckets(signed), "shared-buckets")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        likely = materialize(alike(pairs, signed, LIKELY).select("a", "b"), "likely-pairs")
+        return materialize(verified(likely, rows, signed, idf, least), "links")
+
+    heads = shared.where(F.col("node") != F.col("head"))
+    to_heads = links(heads.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct())
+    others = links(pairs_across(shared, connected_components(to_heads)))
+    classes = connected_components(to_heads.union(others))
     labelled = members.join(classes, "node", "left").select("doc_id", "node", F.coalesce("label", "node").alias("label"))
     sizes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return labelled.join(sizes, "label").select("doc_id", "node", "class_id", "class_size")
