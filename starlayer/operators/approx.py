@@ -15,13 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.plans.materialize import materialize
 from starlayer.schemas import SILVER
 
 HASH_BUCKETS = 1 << 52
 
 
-def approx_distinct_cities_by_state(silver: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    return silver.groupBy("state").agg(F.approx_count_distinct("city", rsd=relative_sd).alias("cities"))
+def approx_distinct_cities_by_state(rows: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+    """Repeated rows don't change the estimate, so ``rows`` need not be distinct."""
+    return rows.groupBy("state").agg(F.approx_count_distinct("city", rsd=relative_sd).alias("cities"))
 
 
 def approx_lag_percentiles(lags: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -38,8 +40,8 @@ def approx_lag_percentiles(lags: DataFrame, accuracy: int = 10000) -> DataFrame:
 def frequent_shapes(silver: DataFrame, must_share: float = 0.02, never_share: float = 0.01) -> DataFrame:
     """Shapes holding at least ``must_share`` of silver rows, none under ``never_share``."""
     threshold = (must_share + never_share) / 2.0
-    counts = silver.groupBy("shape").agg(F.count(F.lit(1)).alias("reports"))
-    total = silver.count()
+    counts = materialize(silver.groupBy("shape").agg(F.count(F.lit(1)).alias("reports")), "shape-counts")
+    total = counts.agg(F.sum("reports")).first()[0] or 0
     return counts.where(F.col("reports") >= F.lit(threshold * total)).select("shape", "reports")
 
 

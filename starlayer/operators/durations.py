@@ -68,24 +68,22 @@ def duration_seconds(text: Column) -> Column:
 
 
 def with_duration_seconds(silver: DataFrame) -> DataFrame:
-    """Silver rows with ``duration_seconds`` (parsed once per distinct duration text and joined
-    back, since many reports share a few hundred duration spellings)."""
-    texts = silver.select("duration").distinct().withColumn("duration_seconds", duration_seconds(F.col("duration")))
-    return silver.join(texts, "duration", "left").select(*silver.columns, "duration_seconds")
+    """Silver rows with ``duration_seconds``, parsed in place."""
+    return silver.withColumn("duration_seconds", duration_seconds(F.col("duration")))
 
 
 def duration_by_shape_decade(with_seconds: DataFrame) -> DataFrame:
     """Per shape and decade: reports with a parsed duration and their median and 90th
     percentile length in seconds (the smallest value with at least that share at or below)."""
     return (
-        with_seconds.where(F.col("duration_seconds").isNotNull())
-        .withColumn("decade", (F.col("year") - F.pmod(F.col("year"), F.lit(10))).cast("int"))
+        with_seconds.withColumn("decade", (F.col("year") - F.pmod(F.col("year"), F.lit(10))).cast("int"))
         .groupBy("shape", "decade")
         .agg(
-            F.count(F.lit(1)).alias("reports"),
+            F.count("duration_seconds").alias("reports"),
             F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_seconds)").alias("median_seconds"),
             F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY duration_seconds)").alias("p90_seconds"),
         )
+        .where(F.col("reports") > 0)
     )
 
 

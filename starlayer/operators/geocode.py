@@ -71,8 +71,7 @@ def resolve_keys(keys: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def geocode_addresses(requests: DataFrame, gazetteer: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """One row per request with its resolved place, or NULLs when nothing matches.
 
-    ``resolved`` is a previously stored table of resolved keys; when given, only keys it lacks
-    are looked up in the gazetteer.
+    ``resolved`` is a previously stored table of resolved keys, used where the gazetteer has none.
     """
     keyed = requests.withColumn("address_key", normalise_address(F.col("address")))
     cache = resolved_cache(keyed, gazetteer, resolved)
@@ -82,12 +81,13 @@ def geocode_addresses(requests: DataFrame, gazetteer: DataFrame, resolved: DataF
 
 
 def resolved_cache(keyed: DataFrame, gazetteer: DataFrame, resolved: DataFrame | None) -> DataFrame:
-    """Stored resolutions plus newly resolved keys of ``keyed``."""
+    """Resolved keys of ``keyed`` and of earlier runs, all by the gazetteer as it is now; stored
+    resolutions that the gazetteer has no place for any more are kept."""
     if resolved is None:
         return resolve_keys(keyed, gazetteer)
-    new_keys = keyed.select("address_key").join(resolved.select("address_key"), "address_key", "left_anti")
-    fresh = resolve_keys(new_keys, gazetteer)
-    return resolved.unionByName(fresh.select(*resolved.columns))
+    fresh = resolve_keys(keyed.select("address_key").union(resolved.select("address_key")), gazetteer)
+    gone = resolved.join(fresh.select("address_key"), "address_key", "left_anti")
+    return fresh.unionByName(gone.select(*fresh.columns))
 
 
 def locations_geo(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -190,7 +190,11 @@ def search_places(requests: DataFrame, gazetteer: DataFrame, threshold: float =
         F.col("_p.country").alias("k_country"),
     ).distinct()
     block = ["k_state", "k_country"]
-    exact = wanted.join(places, [*block, "k_city"]).select(
+    # Several keys of the gazetteer may reduce to one city.
+    named = wanted.join(places, [*block, "k_city"]).join(rank, "place_id").groupBy(*block, "k_city").agg(
+        F.min(F.struct("rank", "place_id"))["place_id"].alias("place_id")
+    )
+    exact = named.select(
         *block, "k_city", "place_id", F.lit("exact").alias("match"), F.lit(1.0).alias("similarity")
     )
     unresolved = wanted.join(exact.select(*block, "k_city"), [*block, "k_city"], "left_anti")

@@ -14,11 +14,13 @@ prior) is collected.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.operators.near_duplicates import words
+from starlayer.plans.materialize import materialize
 
 NOT_SHAPES = ("unknown", "other")
 MIN_CHI2 = 10.83
@@ -76,7 +78,8 @@ def predict(docs: DataFrame, evidence: DataFrame, priors: list[tuple[str, float]
         F.transform(
             label_array,
             lambda lab: F.struct(
-                (lab["prior"] + F.coalesce(F.element_at(F.col("bonus"), lab["label"]), F.lit(0.0))).alias("score"),
+                # Rounded, so that the order in which weights are added never decides.
+                F.round(lab["prior"] + F.coalesce(F.element_at(F.col("bonus"), lab["label"]), F.lit(0.0)), 6).alias("score"),
                 lab["label"].alias("label"),
             ),
         ),
@@ -121,3 +124,45 @@ def impute_shapes(rows: DataFrame) -> DataFrame:
         F.col("text").alias("Summary"), "predicted_shape", "confidence"
     )
     return missing.join(guesses, "Summary", "left")
+
+
+FOLDS = 5
+MIN_EXAMPLES = 100
+
+
+def guess_described_shapes(reports: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """A guess for every report of ``report_id, shape, summary``: report_id, known_shape, guessed_shape.
+
+    Reports are dealt into folds by their id, and each fold is guessed by a model of the others. A
+    report's own shape therefore never touches its guess, which can be judged against it. With fewer
+    than ``MIN_EXAMPLES`` shapes to learn from a guess is NULL.
+    """
+    shape = F.lower(F.trim("shape"))
+    docs = materialize(
+        reports.select(
+            F.col("report_id").alias("doc_id"),
+            F.col("summary").alias("text"),
+            F.when((shape != "") & (shape != "unknown"), shape).alias("label"),
+            F.pmod(F.xxhash64("report_id"), F.lit(folds)).alias("fold"),
+        ),
+        "described-reports",
+    )
+    named = {r["fold"]: r["count"] for r in docs.where(F.col("label").isNotNull()).groupBy("fold").count().collect()}
+    if sum(named.values()) < MIN_EXAMPLES:
+        return docs.select(
+            F.col("doc_id").alias("report_id"), F.col("label").alias("known_shape"), F.lit(None).cast("string").alias("guessed_shape")
+        )
+    guesses = []
+    for fold in range(folds):
+        others = docs.where((F.col("fold") != fold) & F.col("label").isNotNull())
+        evidence, priors = train(others.drop("fold"))
+        guesses.append(predict(docs.where(F.col("fold") == fold).select("doc_id", "text"), evidence, priors))
+    guessed = reduce(DataFrame.unionByName, guesses)
+    return docs.join(guessed, "doc_id").select(
+        F.col("doc_id").alias("report_id"), F.col("label").alias("known_shape"), F.col("predicted_shape").alias("guessed_shape")
+    )
+
+
+def share_correct(guesses: DataFrame) -> float | None:
+    """Share of right guesses among reports that name a shape; None if there are none."""
+    return guesses.agg(F.avg((F.col("guessed_shape") == F.col("known_shape")).cast("double"))).first()[0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.functions.temporal import parse_report_date, parse_report_time
@@ -257,6 +257,98 @@ def reports_by_grid_cell(silver: DataFrame, locations_geo: DataFrame) -> DataFra
     )
 
 
+
+def unusual_months_by_state(silver: DataFrame, months: int = 24) -> DataFrame:
+    """How far each state's reports of a month lie from those of the ``months`` months before.
+
+    Months between a state's first and last report count as 0. The score is the difference from the
+    mean in standard deviations, which count as 1 at least.
+    """
+    counted = silver.groupBy("state", F.trunc("date", "month").alias("month_start")).agg(F.count(F.lit(1)).alias("n"))
+    span = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("interval 1 month"))
+    calendar = counted.groupBy("state").agg(span.alias("_all")).select("state", F.explode("_all").alias("month_start"))
+    by_state = Window.partitionBy("state").orderBy("month_start")
+    before = by_state.rowsBetween(-months, -1)
+    reports = F.coalesce("n", F.lit(0))
+    scored = calendar.join(counted, ["state", "month_start"], "left").select(
+        "state",
+        "month_start",
+        reports.alias("reports"),
+        F.avg(reports).over(before).alias("expected"),
+        F.stddev_pop(reports).over(before).alias("spread"),
+        F.row_number().over(by_state).alias("_nth"),
+    )
+    score = (F.col("reports") - F.col("expected")) / F.greatest("spread", F.lit(1.0))
+    return scored.where(F.col("_nth") > months).drop("_nth").withColumn("score", score)
+
+
+# Month and day on which each yearly meteor shower peaks.
+METEOR_SHOWERS = {
+    "Quadrantids": (1, 3),
+    "Lyrids": (4, 22),
+    "Eta Aquariids": (5, 6),
+    "Perseids": (8, 12),
+    "Orionids": (10, 21),
+    "Leonids": (11, 17),
+    "Geminids": (12, 14),
+    "Ursids": (12, 22),
+}
+
+
+def reports_by_meteor_shower(silver: DataFrame, days_around: int = 2) -> DataFrame:
+    """Reports per date near the peak of each meteor shower, and on all other dates (``none``).
+
+    Every date from the first to the last report counts, also those without reports.
+    """
+    counted = silver.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    dates = counted.agg(F.sequence(F.min("date"), F.max("date")).alias("_all")).select(F.explode("_all").alias("date"))
+
+    def near(month: int, day: int) -> Column:
+        peaks = [F.make_date(F.year("date") + k, F.lit(month), F.lit(day)) for k in (-1, 0, 1)]
+        return F.least(*[F.abs(F.datediff("date", peak)) for peak in peaks]) <= days_around
+
+    showers = F.array_compact(F.array(*[F.when(near(*peak), name) for name, peak in METEOR_SHOWERS.items()]))
+    named = F.when(F.size(showers) > 0, showers).otherwise(F.array(F.lit("none")))
+    return (
+        dates.join(counted, "date", "left")
+        .select(F.explode(named).alias("shower"), F.coalesce("n", F.lit(0)).alias("n"))
+        .groupBy("shower")
+        .agg(F.count(F.lit(1)).alias("dates"), F.sum("n").alias("reports"))
+        .withColumn("reports_per_date", F.col("reports") / F.col("dates"))
+    )
+
+
+def report_column_profile(rows: DataFrame) -> DataFrame:
+    """Missing and blank values, distinct values, lengths and the most frequent value of each
+    report column. Equal values are counted together before anything else is."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in REPORT_COLUMNS])
+    values = rows.select(F.explode(pairs).alias("_pair")).select("_pair.*").groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    given, size = F.col("value").isNotNull(), F.char_length("value")
+    # The first by code point wins among equally frequent values.
+    top = F.min(F.when(given, F.struct((-F.col("n")).alias("less"), F.col("value").alias("value"))))
+    profile = values.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(~given, F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.col("value").rlike(r"(?U)^\s*$"), F.col("n"))).alias("blanks"),
+        F.count("value").alias("distinct_values"),
+        F.min(size).alias("min_length"),
+        F.max(size).alias("max_length"),
+        top.alias("_top"),
+    )
+    names = rows.sparkSession.createDataFrame([(c,) for c in REPORT_COLUMNS], "column_name string")
+    zero = lambda c: F.coalesce(c, F.lit(0).cast("long"))
+    return names.join(profile, "column_name", "left").select(
+        "column_name",
+        *[zero(F.col(c)).alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")],
+        "min_length",
+        "max_length",
+        F.col("_top.value").alias("top_value"),
+        zero(-F.col("_top.less")).alias("top_count"),
+    )
+
+
 # Reference SQL (DuckDB, over a view named report_rows, as_of = 2025-01-01) for the reports.
 def _with_silver(body: str) -> str:
     from starlayer.operators.cleaning import SILVER_SQL

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starlayer.operators import cleaning
 from starlayer.schemas import REPORT_COLUMNS
 from starlayer.sources import pages as P
 from starlayer.sources.tables import TableStore
@@ -37,6 +39,34 @@ def union_sources(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+# Texts that stand for a missing value in tables on web pages.
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def silver_of_sources(
+    store: TableStore, sources: dict[str, DataFrame], as_of: dt.date, missing_tokens: tuple[str, ...] = MISSING_TOKENS
+) -> DataFrame:
+    """Replace stored silver by the clean rows of several named sources of report rows.
+
+    Texts equal to one of ``missing_tokens`` count as missing. The rows read from each source are
+    logged. Returns the stored rows.
+    """
+    read = {name: Observation(f"rows_of_{name}") for name in sources}
+    counted = [
+        rows.select(*REPORT_COLUMNS).observe(read[name], F.count(F.lit(1)).alias("rows")) for name, rows in sources.items()
+    ]
+    rows = union_sources(counted).select(
+        *[F.when(~F.col(c).isin(*missing_tokens), F.col(c)).alias(c) if missing_tokens else c for c in REPORT_COLUMNS]
+    )
+    timed = rows.where(cleaning.length_rule(F.col("DateTime"), longer_than=6, shorter_than=13))
+    store.overwrite("silver", cleaning.silver_clean(timed, as_of))
+    log.info("rows read: %s", {name: observed.get["rows"] for name, observed in read.items()})
+    return store.read("silver")
+
+
 def bronze_ingest(pages: DataFrame) -> IngestResult:
     """Plan the landing of every linked page's report rows, and the list of unusable pages.
 

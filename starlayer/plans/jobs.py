@@ -334,13 +334,6 @@ def table_size_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.table_size_report(inputs.commit_log(spark, source_dir), inputs.file_listing(spark, source_dir))
 
 
-def table_compact(spark: SparkSession, source_dir: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-    """Compaction plan per table from the log: live and small files, and files after compaction."""
-    from starlayer.sources import commit_log as C
-
-    return C.compaction_plan(inputs.commit_log(spark, source_dir), target_file_bytes)
-
-
 RESOLVED_ADDRESSES_SCHEMA = (
     "address_key string, place_id bigint, city string, state string, country string,"
     " latitude double, longitude double, label string"
@@ -392,7 +385,9 @@ def approx_distinct_cities_by_state(
 ) -> DataFrame:
     from starlayer.operators import approx
 
-    return approx.approx_distinct_cities_by_state(silver(spark, source_dir, as_of))
+    return approx.approx_distinct_cities_by_state(
+        cleaning.landed_silver_rows(inputs.report_rows(spark, source_dir), as_of)
+    )
 
 
 def approx_lag_percentiles(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -556,10 +551,15 @@ def scd2_report_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shape_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed reports without a shape, with the shape guessed from their summary."""
+    """A guessed shape for every described report, learned from other reports; the share of right
+    guesses is logged."""
+    import logging
+
     from starlayer.operators import imputation
 
-    return imputation.impute_shapes(inputs.report_rows(spark, source_dir))
+    guesses = materialize(imputation.guess_described_shapes(inputs.read_input(spark, source_dir, "described_reports")))
+    logging.getLogger(__name__).info("share of shapes guessed right: %s", imputation.share_correct(guesses))
+    return guesses
 
 
 def bronze_stream_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -599,3 +599,35 @@ def geocode_free_text(spark: SparkSession, source_dir: str, threshold: float = 0
     from starlayer.operators import geocode as G
 
     return G.search_places(inputs.geocode_requests(spark, source_dir), inputs.gazetteer(spark, source_dir), threshold)
+
+
+def silver_all_sources(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """One stored silver table of the landed report rows and the reports on fetched pages."""
+    from starlayer.plans.ingest import silver_of_sources
+    from starlayer.sources import pages as P
+
+    on_pages = P.bronze_rows(P.page_latest_fetch(inputs.web_pages(spark, source_dir)))
+    sources = {"report_rows": inputs.report_rows(spark, source_dir), "web_pages": on_pages}
+    return silver_of_sources(_store(spark, root, "silver_all_sources"), sources, as_of)
+
+
+def crawl_frontier(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starlayer.sources import pages as P
+
+    return P.crawl_frontier(inputs.web_pages(spark, source_dir))
+
+
+def unusual_months_by_state(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return reports.unusual_months_by_state(silver(spark, source_dir, as_of))
+
+
+def reports_by_meteor_shower(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, days_around: int = 2
+) -> DataFrame:
+    return reports.reports_by_meteor_shower(silver(spark, source_dir, as_of), days_around)
+
+
+def report_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.report_column_profile(inputs.report_rows(spark, source_dir))

@@ -60,6 +60,20 @@ def build_star(store: TableStore, key_mode: str = "hash") -> dict[str, DataFrame
     return {**dims, "fact": store.read("fact")}
 
 
+def compact_tables(store: TableStore, target_bytes: int = 1 << 30) -> DataFrame:
+    """Merge the small files of every stored table; returns table_name, row_count, files_before and
+    files_after. A failed merge raises and leaves the table's old files current."""
+    rows = []
+    for name in store.schemas:
+        before = len(store.file_sizes(name, store.current_version(name)))
+        store.compact(name, target_bytes=target_bytes)
+        after = len(store.file_sizes(name, store.current_version(name)))
+        rows.append((name, store.content(name)[0], before, after))
+    return store.spark.createDataFrame(
+        rows, "table_name string, row_count bigint, files_before bigint, files_after bigint"
+    )
+
+
 def full_refresh(store: TableStore, pages: DataFrame, as_of: dt.date, key_mode: str = "hash") -> DataFrame:
     """Create missing tables, land bronze from pages, clean to silver, build the star.
 

@@ -176,27 +176,6 @@ def table_size_report(log: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def compaction_plan(log: DataFrame, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-    """Per table: live files and bytes, how many are small, and the file count after compaction.
-
-    A table is a candidate when it has more small files (under half the target size) than one.
-    """
-    live = table_live_files(log)
-    small = F.col("size_bytes") < F.lit(target_file_bytes // 2)
-    return (
-        live.groupBy("table_path", "version")
-        .agg(
-            F.count(F.lit(1)).alias("live_files"),
-            F.sum("size_bytes").cast("bigint").alias("live_bytes"),
-            F.count(F.when(small, 1)).alias("small_files"),
-        )
-        .withColumn(
-            "files_after", F.greatest(F.lit(1), F.ceil(F.col("live_bytes") / F.lit(target_file_bytes))).cast("bigint")
-        )
-        .withColumn("compact", (F.col("small_files") > 1) & (F.col("files_after") < F.col("live_files")))
-    )
-
-
 # Reference SQL (DuckDB, over views named commit_log and file_listing) for the log views,
 # with the default parameters: as_of 2024-06-01, now 2025-01-01, retention 0 hours.
 _ACTIONS = (

@@ -161,11 +161,14 @@ class TableStore:
         self._written.setdefault(name, []).append(version)
         return version
 
-    def overwrite(self, name: str, df: DataFrame, compact: bool = True, vacuum: bool = True) -> WriteReport:
+    def overwrite(
+        self, name: str, df: DataFrame, compact: bool = True, vacuum: bool = True, rebalance: bool = True
+    ) -> WriteReport:
         """Replace all rows of a table, then compact it and remove this run's stale versions.
 
         Adaptive execution evens out the partitions after all other work is done, so the files
-        have a sensible size and the computation keeps its parallelism.
+        have a sensible size and the computation keeps its parallelism; without ``rebalance`` each
+        partition of ``df`` becomes a file.
         The new rows become visible only when the write has fully succeeded; on any failure
         the previous version stays current and the error is raised.
         """
@@ -173,7 +176,7 @@ class TableStore:
         conformed = self.conform(name, df)
         observation = Observation(f"{name}_rows")
         observed = conformed.observe(observation, F.count(F.lit(1)).alias("rows"))
-        version = self._write_version(name, observed.hint("rebalance"))
+        version = self._write_version(name, observed.hint("rebalance") if rebalance else observed)
         rows = int(observation.get["rows"])
         if compact:
             version = self.compact(name) or version
@@ -192,27 +195,43 @@ class TableStore:
         )
         return listing.select("path", "length", "modificationTime")
 
+    def file_sizes(self, name: str, version: int) -> list[int]:
+        """Bytes of each data file of a version (one directory listing)."""
+        statuses = self._fs().listStatus(self._path(name, _version_name(version)))
+        return [st.getLen() for st in statuses if st.getPath().getName().endswith(".parquet")]
+
     def file_stats(self, name: str, version: int) -> tuple[int, int]:
-        """Number and total bytes of a version's data files (one directory listing)."""
-        fs = self._fs()
-        statuses = fs.listStatus(self._path(name, _version_name(version)))
-        sizes = [st.getLen() for st in statuses if st.getPath().getName().endswith(".parquet")]
+        """Number and total bytes of a version's data files."""
+        sizes = self.file_sizes(name, version)
         return len(sizes), sum(sizes)
 
-    def compact(self, name: str, min_files: int = 2) -> int | None:
-        """Rewrite a table's current version as fewer, larger files when it has small ones.
+    def compact(self, name: str, min_files: int = 2, target_bytes: int | None = None) -> int | None:
+        """Rewrite a table's current version as fewer, larger files when all of its files are small.
 
-        The rows are unchanged. Returns the new version, or None when nothing was rewritten.
+        Every write replaces the whole table, so its files are alike in size; a table that has one
+        of the target size is left as it is. The merged files are read back and compared with the
+        old ones before they stay: on a difference they are removed again and an error is raised.
+        Returns the new version, or None when nothing was rewritten.
         """
+        target = target_bytes or self.target_file_bytes
         version = self.current_version(name)
         if version is None:
             return None
-        files, size = self.file_stats(name, version)
-        wanted = max(1, math.ceil(size / self.target_file_bytes))
-        if files < min_files or files <= wanted:
+        sizes = self.file_sizes(name, version)
+        wanted = max(1, math.ceil(sum(sizes) / target))
+        if len(sizes) < min_files or len(sizes) <= wanted or max(sizes) >= target:
             return None
         # coalesce merges whole input splits per task: no shuffle, rows unchanged.
-        return self._write_version(name, self.read(name, version).coalesce(wanted))
+        merged = self._write_version(name, self.read(name, version).coalesce(wanted))
+        if self.content(name, merged) != self.content(name, version):
+            self._fs().delete(self._path(name, _version_name(merged)), True)
+            raise RuntimeError(f"compaction of {name} changed its rows; the old files stay current")
+        return merged
+
+    def content(self, name: str, version: int | None = None) -> tuple:
+        """Number of rows and a sum of row hashes, which don't depend on the rows' order."""
+        digest = F.sum(F.xxhash64(*self.schemas[name].fieldNames()).cast("decimal(38,0)"))
+        return tuple(self.read(name, version).agg(F.count(F.lit(1)), digest).first())
 
     def stale_versions(self, name: str, retention_hours: float = 0.0) -> list[int]:
         """Versions other than the current one whose directory is older than the retention."""
