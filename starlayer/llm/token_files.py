@@ -20,9 +20,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlayer.llm import text as tx
 from starlayer.llm.storage import create_file, one_task_each, open_file, shared_folder
-from starlayer.llm.tokens import encode_all, text_encoder, tokenizer_path
+from starlayer.llm.tokens import encode_all, text_encoder, text_slices, tokenizer_path
 from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
@@ -168,35 +167,27 @@ def read_file(file) -> Iterator[tuple[int | None, np.ndarray]]:
 def id_counts(docs: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
     """How often each id occurs in all documents; as many numbers as the vocabulary has ids.
 
-    Where the tokenizer works word by word, Spark counts the words first and each distinct one is
-    encoded once for the whole corpus.
+    Every task adds up its own texts, so one row for each id and task is all that is shuffled.
     """
 
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        total = np.zeros(0)
+        total = np.zeros(end_id + 1)
         for batch in batches:
-            times = batch["times"].to_numpy()
-            for first in range(0, len(times), 10_000):
-                ids, ends = text_encoder(tokenizer).encode(batch["text"][first : first + 10_000])
-                weights = np.repeat(times[first : first + 10_000], np.diff(ends, prepend=0))
-                found = np.bincount(ids, weights, len(total))
-                found[: len(total)] += total
-                total = found
+            total[end_id] += batch.num_rows
+            for part in text_slices(batch["text"]):
+                found = text_encoder(tokenizer).counts(part)
+                if len(found) > len(total):
+                    total = np.pad(total, (0, len(found) - len(total)))
+                total[: len(found)] += found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used].astype(np.int64))], names=["id", "n"])
 
-    text = tx.whole("text")
-    if text_encoder(tokenizer).by_word:
-        units = docs.select(F.explode(tx.words(text)).alias("text")).groupBy("text").agg(F.count("*").alias("times"))
-    else:
-        units = docs.select(text.alias("text"), F.lit(1).cast("long").alias("times"))
-    rows = units.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max([end_id, *(r["id"] for r in rows)]) + 1, np.int64)
     for r in rows:
         counts[r["id"]] = r["n"]
-    counts[end_id] += docs.count()
     return counts
 
 

@@ -90,6 +90,12 @@ class TextEncoder:
         ids = table[np.repeat(shift[where] - ends[:-1], sizes[where]) + np.arange(ends[-1])]
         return ids, ends[last_word]
 
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """How often each id occurs in all texts together, up to the largest that does."""
+        units = (pc.ascii_split_whitespace(texts).flatten() if self.by_word else texts).value_counts()
+        ids, ends = self.encode(units.field("values"))
+        return np.bincount(ids, np.repeat(units.field("counts").to_numpy(), np.diff(ends, prepend=0)))
+
 
 @lru_cache(1)
 def text_encoder(path: str) -> TextEncoder:
@@ -97,13 +103,19 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def encode_all(texts: pa.Array, path: str, end_id: int) -> Iterator[np.ndarray]:
-    """Ids of each text, with the end id after them; the end id alone for a missing text."""
-    encoder, texts = text_encoder(path), texts.fill_null("")
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts, a missing one as empty, in parts of about ``SLICE_BYTES``."""
+    texts = texts.fill_null("")
     slices = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE_BYTES
     cuts = [*(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
     for first, last in zip([0, *cuts], cuts):
-        ids, ends = encoder.encode(texts[first:last])
+        yield texts[first:last]
+
+
+def encode_all(texts: pa.Array, path: str, end_id: int) -> Iterator[np.ndarray]:
+    """Ids of each text, with the end id after them; the end id alone for a missing text."""
+    for part in text_slices(texts):
+        ids, ends = text_encoder(path).encode(part)
         ids = np.insert(ids, ends, np.uint32(end_id))
         ends = ends + np.arange(1, len(ends) + 1)
         for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
