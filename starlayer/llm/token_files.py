@@ -20,9 +20,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlayer.llm import text as tx
 from starlayer.llm.storage import create_file, one_task_each, open_file, shared_folder
-from starlayer.llm.tokens import encode_all, text_encoder, tokenizer_path
+from starlayer.llm.tokens import encode_all, tokenizer_path
 from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
@@ -30,6 +29,8 @@ MAGIC = b"TOKENHUF1\n"
 END_ID = 2
 MAX_BITS = 18
 BLOCK_IDS = 1 << 19
+# Ids that a task holds before it passes them on.
+BATCH_BYTES = 32 << 20
 STRIDE = 256
 CONTINUES, NO_ID = 1, 2
 
@@ -165,38 +166,50 @@ def read_file(file) -> Iterator[tuple[int | None, np.ndarray]]:
                 begun = []
 
 
-def id_counts(docs: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
-    """How often each id occurs in all documents; as many numbers as the vocabulary has ids.
+def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """doc_id and ids (little-endian 32-bit, with the end id) of every document."""
 
-    Where the tokenizer works word by word, Spark counts the words first and each distinct one is
-    encoded once for the whole corpus.
-    """
+    def encode(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            found, size, first = [], 0, 0
+            for ids in encode_all(batch["text"], tokenizer, end_id):
+                found.append(ids.astype("<u4").tobytes())
+                size += len(found[-1])
+                if size >= BATCH_BYTES or first + len(found) == len(batch):
+                    columns = [batch["doc_id"][first : first + len(found)], pa.array(found, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids"])
+                    found, size, first = [], 0, first + len(found)
+
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return source.mapInArrow(encode, "doc_id long, ids binary")
+
+
+def _arrays(column) -> Iterator[np.ndarray]:
+    """The ids of each document of an Arrow column."""
+    return (np.frombuffer(ids.as_buffer(), "<u4") for ids in column)
+
+
+def id_counts(documents: DataFrame) -> np.ndarray:
+    """How often each id occurs in the ``ids`` of all documents; one number for each id up to the
+    largest that occurs."""
 
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        total = np.zeros(0)
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            times = batch["times"].to_numpy()
-            for first in range(0, len(times), 10_000):
-                ids, ends = text_encoder(tokenizer).encode(batch["text"][first : first + 10_000])
-                weights = np.repeat(times[first : first + 10_000], np.diff(ends, prepend=0))
-                found = np.bincount(ids, weights, len(total))
-                found[: len(total)] += total
-                total = found
+            found = np.bincount(np.concatenate([*_arrays(batch["ids"]), np.zeros(0, "<u4")]), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used].astype(np.int64))], names=["id", "n"])
-
-    text = tx.whole("text")
-    if text_encoder(tokenizer).by_word:
-        units = docs.select(F.explode(tx.words(text)).alias("text")).groupBy("text").agg(F.count("*").alias("times"))
-    else:
-        units = docs.select(text.alias("text"), F.lit(1).cast("long").alias("times"))
-    rows = units.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(max([end_id, *(r["id"] for r in rows)]) + 1, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], names=["id", "n"])
+
+    rows = documents.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(max((r["id"] for r in rows), default=0) + 1, np.int64)
     for r in rows:
         counts[r["id"]] = r["n"]
-    counts[end_id] += docs.count()
     return counts
 
 
@@ -208,8 +221,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     are written next to each other. A task that runs again writes a file of its own, and only
     files of tasks that succeeded are listed.
     """
-    path = tokenizer_path(tokenizer)
-    lengths = code_lengths(id_counts(docs, path, end_id))
+    # The code needs the counts of all ids before the first is written, so the ids are stored.
+    documents = materialize(encoded(docs, tokenizer_path(tokenizer), end_id), "token-ids")
+    lengths = code_lengths(id_counts(documents))
 
     def write(batches: Iterator) -> Iterator:
         import itertools
@@ -219,7 +233,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         rows = (
             pair
             for batch in batches
-            for pair in zip(batch["doc_id"].to_pylist(), encode_all(batch["text"], path, end_id))
+            for pair in zip(batch["doc_id"].to_pylist(), _arrays(batch["ids"]))
         )
         first = next(rows, None)
         if first is not None:
@@ -231,11 +245,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     import pyarrow as pa
 
     schema = pa.schema([("file", pa.string()), ("first_doc", pa.int64()), ("n_docs", pa.int64()), ("n_ids", pa.int64())])
-    ordered = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
+    ordered = documents.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     return materialize(ordered.mapInArrow(write, "file string, first_doc long, n_docs long, n_ids long"), "token-file-list")
 
 
