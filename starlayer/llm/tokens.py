@@ -18,10 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 DEFAULT_FILE = "word_bpe_49k.json"
-# Runs of letters or signs whose ids each Python worker keeps, in about 250 MB.
-CACHED_PIECES = 1_000_000
+# Runs of letters or signs whose ids each Python worker keeps, in about 50 MB.
+CACHED_PIECES = 200_000
 # Text that is encoded in one go; its ids take about 15 times as much memory for a moment.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # ASCII and composed Latin letters have one way only to be split into letters, digits and signs,
 # apart from words with an apostrophe and the marks of special tokens.
 PLAIN_WORD = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
