@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlayer.llm.storage import create_file, one_task_each, open_file, shared_folder
-from starlayer.llm.tokens import encode_all, tokenizer_path
+from starlayer.llm.tokens import encode_all, text_encoder, tokenizer_path
 from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
@@ -166,8 +166,14 @@ def read_file(file) -> Iterator[tuple[int | None, np.ndarray]]:
                 begun = []
 
 
-def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """doc_id and ids (little-endian 32-bit, with the end id) of every document."""
+def id_type(tokenizer: str, end_id: int) -> str:
+    """The smaller of two number types that holds all ids: 16 or 32 bits, little-endian."""
+    largest = max(end_id, *text_encoder(tokenizer).tokenizer.get_vocab(with_added_tokens=True).values())
+    return "<u2" if largest < 1 << 16 else "<u4"
+
+
+def encoded(docs: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
+    """doc_id and ids (numbers of type ``kind``, with the end id) of every document."""
 
     def encode(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -175,7 +181,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         for batch in batches:
             found, size, first = [], 0, 0
             for ids in encode_all(batch["text"], tokenizer, end_id):
-                found.append(ids.astype("<u4").tobytes())
+                found.append(ids.astype(kind).tobytes())
                 size += len(found[-1])
                 if size >= BATCH_BYTES or first + len(found) == len(batch):
                     columns = [batch["doc_id"][first : first + len(found)], pa.array(found, pa.binary())]
@@ -186,12 +192,12 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return source.mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _arrays(column) -> Iterator[np.ndarray]:
+def _arrays(column, kind: str) -> Iterator[np.ndarray]:
     """The ids of each document of an Arrow column."""
-    return (np.frombuffer(ids.as_buffer(), "<u4") for ids in column)
+    return (np.frombuffer(ids.as_buffer(), kind) for ids in column)
 
 
-def id_counts(documents: DataFrame) -> np.ndarray:
+def id_counts(documents: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs in the ``ids`` of all documents; one number for each id up to the
     largest that occurs."""
 
@@ -200,7 +206,7 @@ def id_counts(documents: DataFrame) -> np.ndarray:
 
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(np.concatenate([*_arrays(batch["ids"]), np.zeros(0, "<u4")]), minlength=len(total))
+            found = np.bincount(np.concatenate([*_arrays(batch["ids"], kind), np.zeros(0, kind)]), minlength=len(total))
             found[: len(total)] += total
             total = found
         used = np.flatnonzero(total)
@@ -222,8 +228,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     files of tasks that succeeded are listed.
     """
     # The code needs the counts of all ids before the first is written, so the ids are stored.
-    documents = materialize(encoded(docs, tokenizer_path(tokenizer), end_id), "token-ids")
-    lengths = code_lengths(id_counts(documents))
+    path = tokenizer_path(tokenizer)
+    kind = id_type(path, end_id)
+    documents = materialize(encoded(docs, path, end_id, kind), "token-ids")
+    lengths = code_lengths(id_counts(documents, kind))
 
     def write(batches: Iterator) -> Iterator:
         import itertools
@@ -233,7 +241,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         rows = (
             pair
             for batch in batches
-            for pair in zip(batch["doc_id"].to_pylist(), _arrays(batch["ids"]))
+            for pair in zip(batch["doc_id"].to_pylist(), _arrays(batch["ids"], kind))
         )
         first = next(rows, None)
         if first is not None:
