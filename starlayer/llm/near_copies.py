@@ -190,8 +190,9 @@ def verified(pairs: DataFrame, rows: DataFrame, signed: DataFrame, idf: np.ndarr
 
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     # One row stands for all copies of a text.
-    wanted = signed.join(ends, "node").select("node", "doc_id")
-    texts = materialize(rows.join(wanted, ["node", "doc_id"]).dropDuplicates(["node"]), "compared-texts")
+    wanted = signed.join(ends, "node").select(F.col("node").alias("wanted"), F.col("doc_id").alias("first_id"))
+    same = (F.col("node") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    texts = materialize(rows.join(wanted, same).select("node", "shingles").dropDuplicates(["node"]), "compared-texts")
     side = lambda name: texts.select(F.col("node").alias(name), F.col("shingles").alias(f"shingles_{name}"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "shingles_a", "shingles_b")
     return joined.mapInArrow(compare, "a binary, b binary")
@@ -221,7 +222,11 @@ def pairs_across(shared: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """doc_id, node, class_id (the smallest doc_id of the class) and class_size of every row."""
+    """doc_id, node, label, class_id and class_size of every row.
+
+    ``label`` tells classes apart. ``class_id``, the smallest doc_id of the class, does so only
+    where every row has an id of its own.
+    """
     rows = shingled(docs)
     idf = shingle_weights(rows)
     members = materialize(rows.select("doc_id", "node"), "texts")
@@ -238,21 +243,25 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     classes = connected_components(to_heads.union(others))
     labelled = members.join(classes, "node", "left").select("doc_id", "node", F.coalesce("label", "node").alias("label"))
     sizes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return labelled.join(sizes, "label").select("doc_id", "node", "class_id", "class_size")
+    return labelled.join(sizes, "label").select("doc_id", "node", "label", "class_id", "class_size")
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of every document: doc_id, class_id, class_size."""
-    return near_copy_classes(spark.read.parquet(table_path(source_dir, "documents"))).drop("node")
+    return near_copy_classes(spark.read.parquet(table_path(source_dir, "documents"))).drop("node", "label")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each class with its own columns: the one with the smallest doc_id."""
+    """One document of each class with its own columns: the one with the smallest doc_id, or any
+    where none has an id."""
     doc_id, node = tx.unused(docs, "_doc_id", "_node")
     classes = near_copy_classes(docs)
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("node").alias(node))
+    first = (
+        classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+        .groupBy("label")
+        .agg(F.min("node").alias(node), F.first("class_id").alias(doc_id))
+        .drop("label")
+    )
     digest = F.unhex(F.md5(F.array_join(tx.words(F.lower(tx.whole("text"))), " ")))
-    kept = docs.withColumn(node, digest).join(
-        first.withColumnRenamed("class_id", doc_id), [node]
-    ).where(F.col("doc_id").eqNullSafe(F.col(doc_id)))
+    kept = docs.withColumn(node, digest).join(first, [node]).where(F.col("doc_id").eqNullSafe(F.col(doc_id)))
     return kept.dropDuplicates(["doc_id", node]).select(*docs.columns)

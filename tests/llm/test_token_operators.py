@@ -132,3 +132,14 @@ def test_near_copies_form_classes(spark):
     assert classes == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4, 5: 4, 6: 6, 7: 6, 8: 8, 9: 9, 10: 9}
     kept = near_copies.drop_near_copies(docs)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {0, 2, 4, 6, 8, 9}
+
+
+def test_near_copies_without_ids_of_their_own_keep_every_text(spark):
+    rng = random.Random(3)
+    texts = [[f"w{rng.randint(0, 10**6)}" for _ in range(300)] for _ in range(5)]
+    changed = [*texts[0][:150], "new", *texts[0][151:]]
+    ids = [None, None, None, 7, 7, None]
+    rows = [(i, " ".join(t), "s", "own") for i, t in zip(ids, [*texts, changed])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
+    kept = [r["text"] for r in near_copies.drop_near_copies(docs).collect()]
+    assert len(kept) == 5 and {" ".join(t) for t in texts[1:]} < set(kept)
