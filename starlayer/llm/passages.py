@@ -1,19 +1,26 @@
 """Find passages that repeat word for word across documents.
 
-The lines of all documents are normalised and hashed, and the digests are grouped over the whole
-corpus. The earliest occurrence, by doc_id and position, stays. Later ones are put together where
-they follow each other, and runs that are long enough are reported with their places in the
-original text, from which they can be cut.
-
-Lines are compared in lower case with single blanks between words; lines without words don't count
-and don't interrupt a run. Rows with the same doc_id and text are the same document. A NULL or empty
-text repeats nothing.
+A passage repeats where a window of ``min_words`` words occurs earlier in the corpus, wherever the
+lines of either text begin. Each window is represented by an anchor: the short run of words in it
+with the smallest hash. Equal windows have equal anchors. Neighbouring windows with the same anchor
+form a stretch, and equal stretches repeat as a whole. Only where an anchor stands in different
+stretches are their windows compared one by one, each distinct stretch once. This finds every
+repeat without pairing texts.
+
+The earliest occurrence, by doc_id and position, stays. Later ones are put together where they
+overlap or follow each other, and reported with their places in the original text, from which they
+can be cut. A window that overlaps its own earliest occurrence is no repeat.
+
+Words are compared in lower case, whatever white space is between them. Rows with the same doc_id
+and text are the same document. A NULL or empty text repeats nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,67 +29,165 @@ from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
 MIN_WORDS = 50
-UNITS = "doc_id long, text_key long, unit int, start int, end int, n_words int, digest binary"
+# Odd factors of the rolling hashes, which have inverses modulo 2 ** 64.
+ANCHOR_FACTOR, RUN_FACTOR = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+SPACES = np.array([chr(c).isspace() for c in range(0x3002)])
+STRETCHES = "doc_id long, document long, anchor long, stretch long, word int, n int, start int, end int"
+WINDOWS = "doc_id long, document long, anchor long, stretch long, word int, offset int, start int, end int, window long"
 
 
-def units(docs: DataFrame) -> DataFrame:
-    """The lines with words of each document, with code point positions and a 128-bit digest."""
+@lru_cache(64)
+def _powers(factor: int, bits: int) -> np.ndarray:
+    steps = np.full(1 << bits, factor, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
-    def split(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        import xxhash
 
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, key, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "text"))):
-                start = unit = 0
-                for line in text.split("\n"):
-                    if found := line.lower().split():
-                        digest = xxhash.xxh3_128_digest(" ".join(found).encode())
-                        rows.append((doc_id, key, unit, start, start + len(line), len(found), digest))
-                        unit += 1
-                    start += len(line) + 1
-            columns = zip(*rows) if rows else [()] * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+def _run_hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int, factor: int) -> np.ndarray:
+    """A hash of each run of words, from differences of one running sum."""
+    bits = len(words).bit_length()
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _powers(factor, bits)[: len(words)], out=sums[1:])
+    mixed = (sums[starts + sizes] - sums[starts]) * _powers(pow(factor, -1, 2**64), bits)[starts]
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(RUN_FACTOR)
+    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)
+
+
+def _word_hashes(text: str) -> np.ndarray:
+    import xxhash
+
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
+
 
+def _word_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Code point positions at which the words of a text start and end."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = np.zeros(len(codes) + 2, np.int8)
+    inside[1:-1] = ~SPACES[np.minimum(codes, len(SPACES) - 1)]
+    steps = np.diff(inside)
+    return np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
+
+
+def _batch(found: list[tuple], schema: str):
+    """An Arrow batch of the rows of several documents: doc_id, which may be NULL, and document are
+    single values, the other columns arrays."""
     import pyarrow as pa
 
-    names = [f.split()[0] for f in UNITS.split(", ")]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
-    text = tx.whole("text")
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    return source.mapInArrow(split, UNITS)
+    names, kinds = zip(*(column.split() for column in schema.split(", ")))
+    types = [{"long": pa.int64(), "int": pa.int32()}[kind] for kind in kinds]
+    rows = pa.array(np.repeat(np.arange(len(found)), [len(f[-1]) for f in found]))
+    columns = [pa.array([f[i] for f in found], types[i]).take(rows) for i in (0, 1)]
+    for i in range(2, len(names)):
+        values = np.concatenate([f[i] for f in found]) if found else []
+        columns.append(pa.array(values, types[i]))
+    return pa.RecordBatch.from_arrays(columns, names=list(names))
+
+
+def stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """All stretches: the anchor, a hash of the words, the first word's index, the number of windows,
+    and the code point positions of the whole."""
+    size = max(1, min_words * 2 // 5)
+
+    def split(batches: Iterator) -> Iterator:
+        for batch in batches:
+            found = []
+            for doc_id, document, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "document", "text"))):
+                words = _word_hashes(text)
+                if len(words) < min_words:
+                    continue
+                runs = _run_hashes(words, np.arange(len(words) - size + 1), size, ANCHOR_FACTOR)
+                windows = np.lib.stride_tricks.sliding_window_view(runs, min_words - size + 1)
+                chosen = windows.argmin(1) + np.arange(len(windows))
+                first = np.flatnonzero(np.diff(chosen, prepend=-1))
+                n = np.diff(first, append=len(chosen))
+                starts, ends = _word_bounds(text)
+                hashes = _run_hashes(words, first, n + min_words - 1, RUN_FACTOR)
+                found.append(
+                    (doc_id, document, runs[chosen[first]], hashes, first, n, starts[first], ends[first + n + min_words - 2])
+                )
+            yield _batch(found, STRETCHES)
+
+    return texts.mapInArrow(split, STRETCHES)
+
+
+def windows_of(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
+    """Each window of the ``wanted`` stretches as a stretch of its own: ``window`` is its hash."""
+
+    def split(batches: Iterator) -> Iterator:
+        for batch in batches:
+            found = []
+            for doc_id, document, text, parts in zip(*(batch[c].to_pylist() for c in ("doc_id", "document", "text", "parts"))):
+                words, (starts, ends) = _word_hashes(text), _word_bounds(text)
+                anchor, stretch, word, n = (np.array([p[c] for p in parts]) for c in ("anchor", "stretch", "word", "n"))
+                offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                at = np.repeat(word, n) + offset
+                hashes = _run_hashes(words, at, min_words, RUN_FACTOR)
+                found.append(
+                    (doc_id, document, np.repeat(anchor, n), np.repeat(stretch, n), at, offset, starts[at], ends[at + min_words - 1], hashes)
+                )
+            yield _batch(found, WINDOWS)
+
+    parts = wanted.groupBy("document").agg(F.collect_set(F.struct("anchor", "stretch", "word", "n")).alias("parts"))
+    return texts.join(parts, "document").select("doc_id", "document", "text", "parts").mapInArrow(split, WINDOWS)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of at least ``min_words`` words that an earlier document or line has too.
+    """Passages of at least ``min_words`` words that stand earlier in the corpus too.
 
     Returns doc_id, start, end (code points, end exclusive), n_words, and kept_doc_id with
-    kept_start: where the earliest occurrence of the passage's first line stays.
+    kept_start: where the passage's first ``min_words`` words occur earliest.
     """
-    lines = materialize(units(docs), "document-lines")
-    place = F.struct("doc_id", "text_key", "unit", "start")
-    first = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = (
-        lines.join(first.where(F.col("n") > 1).drop("n"), "digest")
-        .where(place != F.col("first"))
-        .dropDuplicates(["doc_id", "text_key", "unit"])
+    text = tx.whole("text")
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", text).alias("document"), text.alias("text")
     )
-    document = Window.partitionBy("doc_id", "text_key").orderBy("unit")
-    runs = later.withColumn("run", F.col("unit") - F.row_number().over(document))
-    return (
-        runs.groupBy("doc_id", "text_key", "run")
+    place = F.struct("doc_id", "document", "word", "start")
+    # The earliest occurrence lies in another document or ends before this one starts.
+    apart = (F.col("document") != F.col("first.document")) | (F.col("word") - F.col("first.word") >= min_words)
+    found = materialize(stretches(texts, min_words), "stretches")
+    distinct = materialize(
+        found.groupBy("anchor", "stretch").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "distinct-stretches"
+    )
+    varied = distinct.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("varied")).where("varied")
+    repeated = distinct.join(varied, "anchor", "left").where((F.col("times") > 1) | F.col("varied")).drop("times")
+    placed = materialize(found.join(repeated, ["anchor", "stretch"]), "repeated-stretches")
+    whole = placed.where((place != F.col("first")) & apart)
+    open_ = placed.where(F.col("varied") & ((place == F.col("first")) | ~apart))
+
+    windows = materialize(windows_of(texts, open_, min_words), "windows")
+    earliest = windows.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+    single = materialize(
+        windows.join(earliest.where("times > 1"), ["anchor", "window"]).where(place != F.col("first")), "repeated-windows"
+    )
+    covered = whole.select(
+        "doc_id", "document", "word", (F.col("word") + F.col("n") + min_words - 1).alias("to"), "start", "end", "first", "anchor", "stretch"
+    ).unionByName(
+        single.where(apart).select(
+            "doc_id", "document", "word", (F.col("word") + min_words).alias("to"), "start", "end", "first",
+            F.lit(None).cast("long").alias("anchor"), F.lit(None).cast("long").alias("stretch"),
+        )
+    )
+    document = Window.partitionBy("document").orderBy("word", "to")
+    before = F.max("to").over(document.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("word") <= F.col("before"), 0).otherwise(1)
+    passages = (
+        covered.withColumn("before", before)
+        .withColumn("passage", F.sum(begins).over(document.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("document", "passage")
         .agg(
+            F.first("doc_id").alias("doc_id"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.sum("n_words").alias("n_words"),
-            F.min_by("first", "unit").alias("first"),
-        )
-        .where(F.col("n_words") >= min_words)
-        .select(
-            "doc_id", "start", "end", "n_words",
-            F.col("first.doc_id").alias("kept_doc_id"), F.col("first.start").alias("kept_start"),
+            (F.max("to") - F.min("word")).alias("n_words"),
+            F.min_by(F.struct("first", "anchor", "stretch"), "word").alias("head"),
         )
+        .select("doc_id", "start", "end", "n_words", "head.*")
+    )
+    # The first window of a repeated stretch may occur earlier still, in a different stretch.
+    earlier = single.where("offset = 0").groupBy("anchor", "stretch").agg(F.min("first").alias("earlier"))
+    kept = F.coalesce("earlier", "first")
+    return passages.join(earlier, ["anchor", "stretch"], "left").select(
+        "doc_id", "start", "end", "n_words", kept["doc_id"].alias("kept_doc_id"), kept["start"].alias("kept_start")
     )
 
 
