@@ -1,9 +1,10 @@
 """Document fingerprints: threshold-scaled sketches of word shingles.
 
 Of all five-word shingle hashes of a text, the sketch retains those below a fixed share of the
-hash range. Whether a hash is retained depends on nothing but the hash, so the sketch of a union
-is the union of the sketches, and sketches of very unequal documents still tell how much of one
-lies in the other. The sketch grows with the text and has no other limit.
+hash range, or the smallest one where none lies below. Whether a hash is retained depends on
+nothing else, so sketches can be merged into that of all texts together, and sketches of very
+unequal documents still tell how much of one lies in the other. The sketch grows with the text and
+has no other limit.
 """
 
 from __future__ import annotations
@@ -16,21 +17,25 @@ from starlayer.llm import text as tx
 RETAINED_SHARE = 1 / 8
 
 
+def _limit(share: float) -> Column:
+    return F.lit(int(share * 2**64) - 2**63)
+
+
 def with_fingerprint(
     docs: DataFrame, text_col: str = "text", name: str = "fingerprint", share: float = RETAINED_SHARE
 ) -> DataFrame:
     """``docs`` with the sorted retained hashes of a text as an array of longs.
 
-    Words are compared in lower case. A NULL or empty text, and by chance a very short one, has
-    an empty sketch. A column of the same name is replaced.
+    Words are compared in lower case. Only a text without words has an empty sketch. A column of
+    the same name is replaced.
     """
-    (words,) = tx.unused(docs, "_words")
-    below = F.lit(int(share * 2**64) - 2**63)
+    words, found = tx.unused(docs, "_words", "_found")
     kept = [F.col(c) for c in docs.columns if c.lower() != name.lower()]
-    hashes = F.filter(tx.shingle_hashes(words), lambda h: h < below)
-    return docs.select("*", tx.words(F.lower(tx.whole(text_col))).alias(words)).select(
-        *kept, F.array_sort(F.array_distinct(hashes)).alias(name)
-    )
+    below = F.filter(tx.shingle_hashes(words), lambda h: h < _limit(share))
+    split = docs.select("*", tx.words(F.lower(tx.whole(text_col))).alias(words))
+    sketched = split.select(*kept, words, F.array_sort(F.array_distinct(below)).alias(found))
+    smallest = F.array_compact(F.array(F.array_min(tx.shingle_hashes(words))))
+    return sketched.select(*kept, F.when(F.size(found) > 0, F.col(found)).otherwise(smallest).alias(name))
 
 
 def resemblance(a: Column, b: Column) -> Column:
@@ -49,9 +54,10 @@ def containment(part: Column, whole: Column) -> Column:
     )
 
 
-def merged(sketches: Column | str) -> Column:
-    """Aggregate: the sketch of all texts of a group together."""
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(sketches))))
+def merged(sketches: Column | str, share: float = RETAINED_SHARE) -> Column:
+    """Aggregate: the sketch of all texts of a group together, made with the same ``share``."""
+    together = F.array_sort(F.array_distinct(F.flatten(F.collect_set(sketches))))
+    return F.filter(together, lambda h, i: (h < _limit(share)) | (i == 0))
 
 
 def as_text(sketch: Column | str) -> Column:
