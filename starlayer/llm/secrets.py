@@ -5,7 +5,9 @@ addition a window slides over every long unbroken string, once for each characte
 Shannon entropy of the characters in it tells random keys from words. Moving the window by one
 character changes two counts, so each step updates the counts and the entropy instead of
 computing them anew. Strings that an allow list names, such as UUIDs and paths of plain words,
-are left out. Everything is a built-in column function of the text alone.
+are left out, and so are parts that contain a stand-in word such as "example". Runs of letters alone
+are measured by themselves, with a limit that long words and names stay below. Everything is a
+built-in column function of the text alone.
 
 Spans are code point positions, the end exclusive.
 """
@@ -40,19 +42,28 @@ class CharacterClass:
     alphabet: str
     window: int
     min_entropy: float
+    # Whether strings need both a digit and a letter, and the allow list applies to them.
+    mixed: bool = True
 
 
 DIGITS = "0123456789"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# A part between signs, unless it contains a word that marks it as no secret.
+STAND_INS = "example|sample|placeholder|changeme|dummy"
+PART = rf"(?<![A-Za-z0-9])(?![A-Za-z0-9]*(?i:{STAND_INS}))[A-Za-z0-9]++"
 CLASSES = (
     CharacterClass("random_hex", r"(?<![A-Za-z0-9+/_=-])[0-9A-Fa-f]{20,}(?![A-Za-z0-9+/_=-])", DIGITS + "ABCDEF", 20, 2.9),
-    CharacterClass("random_text", r"[A-Za-z0-9+/_=-]{20,}", DIGITS + UPPER + UPPER.lower() + "+/_=-", 20, 3.7),
+    CharacterClass(
+        "random_text", rf"(?=[A-Za-z0-9+/_=-]{{20}})(?:[+/_=-]++|{PART})++", DIGITS + UPPER + UPPER.lower() + "+/_=-", 20, 3.7
+    ),
+    CharacterClass(
+        "random_letters", rf"(?=[A-Za-z]{{20,}}(?![A-Za-z0-9])){PART}", UPPER + UPPER.lower(), 20, 3.8, mixed=False
+    ),
 )
-# Unbroken strings that are no secrets: UUIDs, words or numbers joined by signs, stand-ins.
+# Unbroken strings that are no secrets: UUIDs, words or numbers joined by signs.
 ALLOWED = (
-    r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
+    r"^[+/_=-]*[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}[+/_=-]*$",
     r"^[+/_=-]*([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*$",
-    r"(?i)example|sample|placeholder|changeme|dummy",
 )
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string,found:string>"
@@ -135,8 +146,9 @@ def _random_spans(text: Column, rank: int, cls: CharacterClass, allowed: tuple[s
     """Parts of long unbroken strings that look random, allow-listed strings left out."""
     mixed = lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Za-z]")
     suspect = lambda s: mixed(s) & ~s["found"].rlike("|".join(f"(?:{p})" for p in allowed))
+    matches = _matches(text, cls.pattern, rank, cls.kind)
     measured = F.transform(
-        F.filter(_matches(text, cls.pattern, rank, cls.kind), suspect if allowed else mixed),
+        F.filter(matches, suspect if allowed else mixed) if cls.mixed else matches,
         lambda s: F.struct(s.alias("span"), _random_part(s["found"], cls).alias("part")),
     )
     return F.transform(
