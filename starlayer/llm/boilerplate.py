@@ -3,8 +3,8 @@
 For each distinct line a HyperLogLog sketch collects the sites it was seen on; sketches of the same
 line from all parts of the corpus are merged by aggregation. Lines near the limit are counted
 exactly, so the error of the sketches never decides. The earliest occurrence of a line stays, so no
-text is lost altogether, and a document that consists mostly of such lines is left whole: it is a
-copy of another document rather than a page with boilerplate on it.
+text is lost altogether. A document is left whole only where it has no other lines and all of them
+stay in one earlier document: it is a copy of that one rather than a page with boilerplate on it.
 
 Lines are compared in lower case without outer blanks. A NULL text counts as empty and a NULL source
 as one site. Rows that agree in doc_id and text are the same document.
@@ -20,7 +20,6 @@ from starlayer.plans.materialize import materialize
 from starlayer.sources.inputs import table_path
 
 MIN_SITES = 10
-MAX_SHARE = 0.5
 SKETCH_BITS = 12
 # Six standard errors of a sketch with 2 ** SKETCH_BITS registers.
 SKETCH_ERROR = 0.1
@@ -42,11 +41,12 @@ def _line_table(docs: DataFrame) -> DataFrame:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Lines seen on at least ``min_sites`` sites: line, first (its earliest doc_id and place)."""
+    """Lines seen on at least ``min_sites`` sites: line, first (its earliest doc_id, place and
+    document)."""
     spread = materialize(
         lines.groupBy("line").agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-            F.min(F.struct("doc_id", "place")).alias("first"),
+            F.min(F.struct("doc_id", "place", "document")).alias("first"),
         ).where(F.col("sites") >= min_sites * (1 - SKETCH_ERROR) - 1),
         "widespread-lines",
     )
@@ -62,7 +62,7 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread.where(~near).unionByName(spread.join(exact, "line", "left_semi")).select("line", "first")
 
 
-def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, max_share: float = MAX_SHARE) -> DataFrame:
+def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines cut out of ``text`` and their places in ``removed_lines``.
 
     ``removed_lines`` (positions from 0, ascending) is empty where nothing was cut, and replaces a
@@ -70,16 +70,19 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, max_share:
     """
     lines = materialize(_line_table(docs), "document-lines")
     document, cut, split = tx.unused(docs, "_document", "_cut", "_split")
-    later = F.coalesce(F.struct("doc_id", "place") != F.col("first"), F.lit(True))
+    later = F.coalesce(F.struct("doc_id", "place", "document") != F.col("first"), F.lit(True))
     found = lines.join(widespread_lines(lines, min_sites), "line").where(later)
     removable = found.groupBy("document").agg(
-        F.array_sort(F.collect_set("place")).alias(cut), F.sum("length").alias("cut_length")
+        F.array_sort(F.collect_set("place")).alias(cut),
+        F.sum("length").alias("cut_length"),
+        (F.min("first.document") == F.max("first.document")).alias("one_original"),
     )
     # Only documents that hold such lines at all are measured.
     whole = lines.join(removable.select("document"), "document", "left_semi").groupBy("document").agg(
         F.sum("length").alias("all_length")
     )
-    cuts = removable.join(whole, "document").where(F.col("cut_length") <= max_share * F.col("all_length"))
+    copy = F.col("one_original") & (F.col("cut_length") == F.col("all_length"))
+    cuts = removable.join(whole, "document").where(~copy)
     text = tx.whole("text")
     joined = docs.withColumn(document, F.xxhash64("doc_id", text)).join(
         cuts.select(F.col("document").alias(document), cut), document, "left"
