@@ -7,7 +7,7 @@ the group's transformed counts, and documents at a large Mahalanobis distance fr
 rejected. All of it consists of built-in column functions and aggregates.
 
 A group with fewer than ``MIN_GROUP`` documents is pooled with the small groups of its language,
-and if these are still too few, with those of all languages. Where even that pool is too small to
+and if these are still too few, compared with all documents. Where even these are too few to
 estimate from, only the simple limits apply. A NULL language or source is a value of its own.
 """
 
@@ -177,6 +177,13 @@ def _pools(counted: DataFrame, group: Column) -> DataFrame:
     )
 
 
+def _compared(pools: DataFrame) -> DataFrame:
+    """Which pools are estimated from each group: its own, and the pool of all where one needs it."""
+    if pools.where("pool = 'all'").isEmpty():
+        return pools
+    return pools.unionByName(pools.select("group", F.lit("all").alias("pool"))).distinct()
+
+
 def minimum_covariance(rows: DataFrame) -> DataFrame:
     """A robust centre ``m<i>`` and Cholesky factor ``l<i>_<j>`` for each ``pool`` of ``x<i>``.
 
@@ -211,7 +218,7 @@ def judged(counted: DataFrame) -> DataFrame:
     rows = (
         counted.where(~base_failed())
         .select(group.alias("group"), *[x.cast("double").alias(f"x{i}") for i, x in enumerate(_statistics())])
-        .join(pools, "group")
+        .join(_compared(pools), "group")
         .drop("group")
     )
     estimates = pools.join(minimum_covariance(rows), "pool").where(F.col("n") >= CORE_SHARE * MIN_GROUP)
