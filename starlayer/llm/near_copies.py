@@ -35,9 +35,9 @@ BANDS, ROWS = 20, 5
 # one document in a hundred therefore weigh the same, at every size of the corpus.
 FREQUENCY_BUCKETS = 1 << 16
 VARIATES = 1 << 14
-# Share of equal draws from which two texts are compared exactly: three standard errors below the
+# Share of equal draws from which two texts are compared exactly: five standard errors below the
 # least similarity.
-LIKELY = SIMILARITY - 0.12
+LIKELY = 0.6
 SEED = 20_240_501
 
 

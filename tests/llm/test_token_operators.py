@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import math
 import random
 import zlib
 
@@ -143,3 +144,9 @@ def test_near_copies_without_ids_of_their_own_keep_every_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
     kept = [r["text"] for r in near_copies.drop_near_copies(docs).collect()]
     assert len(kept) == 5 and {" ".join(t) for t in texts[1:]} < set(kept)
+
+
+def test_draws_hardly_ever_rule_out_a_near_copy():
+    n, p = near_copies.BANDS * near_copies.ROWS, near_copies.SIMILARITY
+    lost = sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n) if k / n < near_copies.LIKELY)
+    assert lost < 1e-5
