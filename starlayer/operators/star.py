@@ -3,18 +3,23 @@
 Dimension ids are content keys (``functions.keys.surrogate_key``) of the dimension's
 attributes. Because the key of a silver row's attributes *is* the id of the matching dimension
 row, the fact is built from silver alone: no join of the fact against ``dim_description``,
-which grows with the fact, is needed. Each dimension write is followed by a uniqueness check
-of its ids. For dimensions too large for 63-bit keys, ``key_mode="sequence"`` assigns
-``monotonically_increasing_id`` values that are materialised with the dimension, and the fact
-then looks them up with equi-joins against the stored dimensions.
+which grows with the fact, is needed.
+
+Keys have 63 bits, so among billions of rows some will clash. Of rows with the same key one keeps
+it, and the others get new ids. These few rows form a small table per dimension (``Rekeyed``), the
+only one that the fact has to look ids up in. ``key_mode="sequence"`` numbers the rows of a dimension
+instead, and the fact then looks up all ids with equi-joins against the stored dimensions.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.keys import surrogate_key
+from starlayer.plans.materialize import materialize
 from starlayer.schemas import DIMENSIONS, FACT_MEASURES, SILVER
 
 KEY_MODES = ("hash", "sequence")
@@ -24,14 +29,18 @@ KEY_MODES = ("hash", "sequence")
 BOUNDED_DIMENSIONS = {"dim_astro"}
 
 
+# Tables of new ids up to this many rows are sent to all executors.
+SMALL_TABLE_ROWS = 100_000
+
+
 class KeyCollisionError(RuntimeError):
     """Two different dimension rows received the same id."""
 
 
-def dimension_key(name: str) -> Column:
-    """The id expression of a dimension, over its attribute columns."""
+def dimension_key(name: str, attempt: int = 0) -> Column:
+    """The id expression of a dimension, over its attribute columns. Each attempt gives other ids."""
     _, attrs = DIMENSIONS[name]
-    return surrogate_key(*attrs)
+    return surrogate_key(*attrs) if attempt == 0 else surrogate_key(F.lit(attempt), *attrs)
 
 
 def build_dimension(silver: DataFrame, name: str, key_mode: str = "hash") -> DataFrame:
@@ -60,7 +69,7 @@ def assert_unique_ids(dimension: DataFrame, id_col: str) -> None:
     failures = duplicate_id_rows(dimension, id_col).first()["failures"]
     if failures:
         raise KeyCollisionError(
-            f"{failures} rows share an id in column {id_col}; rebuild with key_mode='sequence'"
+            f"{failures} rows share an id in column {id_col}"
         )
 
 
@@ -81,14 +90,63 @@ def assert_unique_dimension_ids(dimensions: dict[str, DataFrame]) -> None:
     )
     if bad:
         detail = ", ".join(f"{r['_dim']}: {r['_rows']} rows" for r in bad)
-        raise KeyCollisionError(f"repeated ids ({detail}); rebuild with key_mode='sequence'")
+        raise KeyCollisionError(f"repeated ids ({detail})")
+
+
+@dataclass
+class Rekeyed:
+    """The rows of a dimension whose id is not the key of their attributes: attributes and id."""
 
+    rows: DataFrame
+    n_rows: int
 
-def with_hash_ids(rows: DataFrame) -> DataFrame:
+    def look_up(self, name: str, rows: DataFrame) -> DataFrame:
+        """Put the ids of this table in place of those that ``rows`` has for the dimension."""
+        id_col, attrs = DIMENSIONS[name]
+        renamed = self.rows.withColumnRenamed(id_col, "_new_id")
+        small = F.broadcast(renamed) if self.n_rows <= SMALL_TABLE_ROWS else renamed
+        replaced = rows.join(small, attrs, "left").withColumn(id_col, F.coalesce("_new_id", id_col))
+        return replaced.select(*rows.columns)
+
+
+def rekey(name: str, members: DataFrame, stored: DataFrame | None = None) -> Rekeyed | None:
+    """New ids for the rows of ``members`` that share theirs; None when all ids are unique.
+
+    ``members`` has distinct attributes and their keys. Rows of ``stored``, the dimension that they are
+    to be added to, keep their ids in any case. Only the ids are compared for all rows; the rows
+    that clash are few, and they alone are read in full.
+    """
+    id_col, attrs = DIMENSIONS[name]
+    taken = members.select(id_col) if stored is None else members.select(id_col).union(stored.select(id_col))
+    repeated = taken.groupBy(id_col).count().where(F.col("count") > 1).select(id_col)
+    if repeated.count() == 0:
+        return None
+    clashing = materialize(members.join(repeated, id_col, "left_semi"), "clashing-ids")
+    # One row stays with each id, unless a stored row has it.
+    first = clashing.groupBy(id_col).agg(F.min(F.struct(*attrs)).alias("_first"))
+    if stored is not None:
+        first = first.join(stored.select(id_col), id_col, "left_anti")
+    open_ = clashing.join(first.select("_first.*"), attrs, "left_anti").select(*attrs)
+    done, attempt = None, 0
+    while True:
+        attempt += 1
+        tried = materialize(open_.select(dimension_key(name, attempt).alias(id_col), *attrs), "new-ids")
+        others = taken if done is None else taken.union(done.select(id_col))
+        used = tried.select(id_col).distinct().join(others, id_col, "left_semi")
+        unique = tried.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 1).select(id_col)
+        free = tried.join(unique, id_col, "left_semi").join(used, id_col, "left_anti")
+        done = materialize(free if done is None else done.unionByName(free), "new-ids")
+        open_ = tried.join(done, attrs, "left_anti").select(*attrs)
+        if open_.isEmpty():
+            return Rekeyed(done, done.count())
+
+
+def with_hash_ids(rows: DataFrame, rekeyed: dict[str, Rekeyed] | None = None) -> DataFrame:
     """Add the four dimension ids to silver-shaped rows by computing their content keys.
 
     Valid when every attribute combination of ``rows`` is in its dimension, which holds for
-    silver and the dimensions built from it. A NULL attribute gives a NULL id.
+    silver and the dimensions built from it. A NULL attribute gives a NULL id. ``rekeyed`` has the
+    exceptions of each dimension that has any.
     """
     ids = {}
     for name, (id_col, attrs) in DIMENSIONS.items():
@@ -96,7 +154,10 @@ def with_hash_ids(rows: DataFrame) -> DataFrame:
         for a in attrs:
             any_null = any_null | F.col(a).isNull()
         ids[id_col] = F.when(~any_null, dimension_key(name))
-    return rows.withColumns(ids)
+    out = rows.withColumns(ids)
+    for name, exceptions in (rekeyed or {}).items():
+        out = exceptions.look_up(name, out)
+    return out
 
 
 def with_joined_ids(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
@@ -121,9 +182,9 @@ def fact_counts(rows_with_ids: DataFrame) -> DataFrame:
     return rows_with_ids.groupBy(*id_cols).agg(*measures)
 
 
-def fact_from_silver(silver: DataFrame) -> DataFrame:
+def fact_from_silver(silver: DataFrame, rekeyed: dict[str, Rekeyed] | None = None) -> DataFrame:
     """The fact of a distinct, complete silver table, with content-key ids."""
-    return fact_counts(with_hash_ids(silver))
+    return fact_counts(with_hash_ids(silver, rekeyed))
 
 
 def fact_from_dimensions(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
@@ -131,12 +192,13 @@ def fact_from_dimensions(rows: DataFrame, dimensions: dict[str, DataFrame]) -> D
     return fact_counts(with_joined_ids(rows, dimensions))
 
 
-def rebuild_silver(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """Join the fact back to its dimensions, giving silver's columns."""
+def rebuild_silver(fact: DataFrame, dimensions: dict[str, DataFrame], with_ids: bool = False) -> DataFrame:
+    """Join the fact back to its dimensions, giving silver's columns, after the four ids if wanted."""
     out = fact
     for name, (id_col, _) in DIMENSIONS.items():
         out = out.join(dimensions[name], on=id_col, how="inner")
-    return out.select(*SILVER.fieldNames())
+    ids = [id_col for id_col, _ in DIMENSIONS.values()] if with_ids else []
+    return out.select(*ids, *SILVER.fieldNames())
 
 
 def multiset_difference_size(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:

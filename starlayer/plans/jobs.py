@@ -478,6 +478,28 @@ def dim_location_upsert(
     return store.read("dim_location")
 
 
+def star_incremental_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    cutoff: dt.datetime = DEFAULT_UPSERT_CUTOFF,
+    root: str | None = None,
+) -> DataFrame:
+    """Build the star from rows fetched before ``cutoff``, then bring it up to date with the others;
+    returns the stored fact with its ids and the attributes they stand for."""
+    from starlayer.plans import refresh
+
+    store = _store(spark, root, "star_incremental_refresh")
+    rows = inputs.report_rows(spark, source_dir)
+    early = F.col("fetched_at") < F.lit(cutoff)
+    with store.together():
+        store.overwrite("silver", cleaning.silver_clean(rows.where(early), as_of))
+        refresh.write_star(store)
+    refresh.refresh_star(store, cleaning.silver_clean(rows.where(~early), as_of))
+    tables = refresh.read_star(store)
+    return star.rebuild_silver(tables.pop("fact"), tables, with_ids=True)
+
+
 DEFAULT_INCREMENT_CUTOFFS = (dt.datetime(2024, 4, 1), dt.datetime(2024, 8, 1))
 
 

@@ -1,8 +1,10 @@
 """Composite refresh jobs over the stored tables.
 
-``full_refresh`` rebuilds all seven tables from fetched pages. ``incremental_refresh`` adds
-only newly landed report rows to silver and persists its high-water mark atomically with
-the rows it appends.
+``full_refresh`` rebuilds all seven tables from fetched pages. ``refresh_star`` adds new silver rows
+to a stored star and keeps every id it has. ``incremental_refresh`` adds only newly landed report rows
+to silver and persists its high-water mark atomically with the rows it appends.
+
+The tables of a star are published together: readers see the old star until the new one is complete.
 """
 
 from __future__ import annotations
@@ -11,53 +13,101 @@ import datetime as dt
 import logging
 import re
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.operators import cleaning, star
 from starlayer.plans.ingest import land_bronze
+from starlayer.plans.materialize import materialize
 from starlayer.schemas import DIMENSIONS, SILVER
-from starlayer.sources.tables import SUCCESS_MARKER, TableStore
+from starlayer.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
-TABLE_ORDER = ["bronze", "silver", *DIMENSIONS, "fact"]
+SUCCESS_MARKER = "_SUCCESS"
 
+TABLE_ORDER = ["bronze", "silver", *DIMENSIONS, "fact"]
 
-def write_dimensions(store: TableStore, stored_silver: DataFrame, key_mode: str = "hash") -> dict[str, int]:
-    """Write the four dimensions of ``stored_silver``; returns their row counts.
 
-    The four builds are independent Spark jobs over the same stored table, so they are
-    submitted from separate threads and share the cluster instead of running one after
-    another. Any failure is raised after all of them have finished.
-    """
+def _for_each_dimension(work: Callable[[str], Any]) -> dict[str, Any]:
+    """Run independent jobs, one for each dimension, from separate threads, so that they share the
+    cluster instead of running one after another. A failure is raised after all have finished."""
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-        futures = {
-            name: pool.submit(store.overwrite, name, star.build_dimension(stored_silver, name, key_mode))
-            for name in DIMENSIONS
-        }
-    return {name: future.result().rows for name, future in futures.items()}
+        futures = {name: pool.submit(work, name) for name in DIMENSIONS}
+    return {name: future.result() for name, future in futures.items()}
+
+
+def write_star(store: TableStore, key_mode: str = "hash") -> dict[str, int]:
+    """Replace the four dimensions and the fact by those of the stored silver table; returns the rows of
+    each. The fact is written after the dimensions, whose ids are unique by then."""
+    stored_silver = store.read("silver")
+
+    def write(name: str) -> tuple[int, star.Rekeyed | None]:
+        rows = store.overwrite(name, star.build_dimension(stored_silver, name, key_mode)).rows
+        exceptions = star.rekey(name, store.read(name)) if key_mode == "hash" else None
+        if exceptions:
+            log.info("%s: %s rows got a new id because their keys clashed", name, exceptions.n_rows)
+            store.overwrite(name, exceptions.look_up(name, store.read(name)))
+        return rows, exceptions
+
+    with store.together():
+        written = _for_each_dimension(write)
+        if key_mode == "hash":
+            fact = star.fact_from_silver(stored_silver, {name: e for name, (_, e) in written.items() if e})
+        else:
+            dims = {name: store.read(name) for name in DIMENSIONS}
+            star.assert_unique_dimension_ids(dims)
+            fact = star.fact_from_dimensions(stored_silver, dims)
+        rows = {name: rows for name, (rows, _) in written.items()}
+        return rows | {"fact": store.overwrite("fact", fact).rows}
+
+
+def read_star(store: TableStore) -> dict[str, DataFrame]:
+    return {name: store.read(name) for name in [*DIMENSIONS, "fact"]}
 
 
 def build_star(store: TableStore, key_mode: str = "hash") -> dict[str, DataFrame]:
-    """Build the four dimensions and the fact from the stored silver table.
+    """Build the star of the stored silver table and return its tables read back."""
+    write_star(store, key_mode)
+    return read_star(store)
+
 
-    Dimensions are written first and their ids checked for uniqueness; the fact is written
-    after them. Returns the stored tables read back.
+def refresh_star(store: TableStore, silver_rows: DataFrame) -> int:
+    """Add silver rows to the stored silver and star; returns how many of them were new.
+
+    Attributes that a dimension has keep their id, and others get one that was never used. Stored
+    dimensions are read once, to look up the attributes of the given rows, and the fact's ids tell which
+    rows it has; nothing stored is written again. New rows of all tables are published together. A
+    repeated run finds nothing to add.
     """
-    stored_silver = store.read("silver")
-    write_dimensions(store, stored_silver, key_mode)
-    dims = {name: store.read(name) for name in DIMENSIONS}
-    star.assert_unique_dimension_ids(dims)
-    if key_mode == "hash":
-        fact = star.fact_from_silver(stored_silver)
-    else:
-        fact = star.fact_from_dimensions(stored_silver, dims)
-    store.overwrite("fact", fact)
-    return {**dims, "fact": store.read("fact")}
+    rows = materialize(silver_rows.distinct(), "silver-rows")
+
+    def look_up(name: str) -> tuple[DataFrame, DataFrame]:
+        """The ids of all attributes among the rows, and the dimension's new rows."""
+        id_col, attrs = DIMENSIONS[name]
+        stored = store.read(name)
+        found = materialize(rows.select(*attrs).distinct().join(stored, attrs, "left").select(id_col, *attrs), "found-ids")
+        new = found.where(F.col(id_col).isNull()).select(star.dimension_key(name).alias(id_col), *attrs)
+        exceptions = star.rekey(name, new, stored)
+        new = exceptions.look_up(name, new) if exceptions else new
+        return found.where(F.col(id_col).isNotNull()).unionByName(new), new
+
+    ids = _for_each_dimension(look_up)
+    id_cols = [id_col for id_col, _ in DIMENSIONS.values()]
+    known = star.with_joined_ids(rows, {name: all_ids for name, (all_ids, _) in ids.items()})
+    added = materialize(known.join(store.read("fact").select(*id_cols), id_cols, "left_anti"), "new-silver")
+    n_added = added.count()
+    if n_added:
+        with store.together():
+            _for_each_dimension(lambda name: ids[name][1].isEmpty() or store.append(name, ids[name][1]))
+            store.append("silver", added.select(*SILVER.fieldNames()))
+            store.append("fact", star.fact_counts(added))
+    return n_added
 
 
 def compact_tables(store: TableStore, target_bytes: int = 1 << 30) -> DataFrame:
@@ -65,10 +115,9 @@ def compact_tables(store: TableStore, target_bytes: int = 1 << 30) -> DataFrame:
     files_after. A failed merge raises and leaves the table's old files current."""
     rows = []
     for name in store.schemas:
-        before = len(store.file_sizes(name, store.current_version(name)))
-        store.compact(name, target_bytes=target_bytes)
-        after = len(store.file_sizes(name, store.current_version(name)))
-        rows.append((name, store.content(name)[0], before, after))
+        before = len(store.files(name))
+        store.compact(name, target_bytes)
+        rows.append((name, store.read(name).count(), before, len(store.files(name))))
     return store.spark.createDataFrame(
         rows, "table_name string, row_count bigint, files_before bigint, files_after bigint"
     )
@@ -77,22 +126,16 @@ def compact_tables(store: TableStore, target_bytes: int = 1 << 30) -> DataFrame:
 def full_refresh(store: TableStore, pages: DataFrame, as_of: dt.date, key_mode: str = "hash") -> DataFrame:
     """Create missing tables, land bronze from pages, clean to silver, build the star.
 
-    Every table is overwritten safely (a failed step raises and leaves the previous rows
-    readable), compacted and vacuumed. Returns ``table_name, row_count`` from the row counts
-    observed while writing; the elapsed time is logged.
+    All seven tables are replaced together at the end: a failed step raises and leaves the rows of every
+    table as they were. Each is compacted and vacuumed. Returns ``table_name, row_count`` from the row
+    counts observed while writing; the elapsed time is logged.
     """
     started = time.perf_counter()
     store.create_all()
-    ingest = land_bronze(store, pages)
-    counts = {"bronze": ingest.row_count}
-    report = store.overwrite("silver", cleaning.silver_clean(store.read("bronze"), as_of))
-    counts["silver"] = report.rows
-    stored_silver = store.read("silver")
-    counts.update(write_dimensions(store, stored_silver, key_mode))
-    dims = {name: store.read(name) for name in DIMENSIONS}
-    star.assert_unique_dimension_ids(dims)
-    fact = star.fact_from_silver(stored_silver) if key_mode == "hash" else star.fact_from_dimensions(stored_silver, dims)
-    counts["fact"] = store.overwrite("fact", fact).rows
+    with store.together():
+        counts = {"bronze": land_bronze(store, pages).row_count}
+        counts["silver"] = store.overwrite("silver", cleaning.silver_clean(store.read("bronze"), as_of)).rows
+        counts |= write_star(store, key_mode)
     log.info("full refresh finished in %.1f s", time.perf_counter() - started)
     rows = [(name, int(counts[name])) for name in TABLE_ORDER]
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint")

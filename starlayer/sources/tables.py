@@ -1,27 +1,31 @@
-"""Stored tables: create, read, overwrite safely, compact and vacuum.
+"""Stored tables: create, read, overwrite or extend safely, compact and vacuum.
 
-A table lives under ``<root>/<name>/`` as numbered version directories
-(``version-00000001``, ...). Each write goes to a fresh version directory; Spark's committer
-writes ``_SUCCESS`` only when the whole job succeeds, and readers always take the highest
-version that holds ``_SUCCESS``. A failed or interrupted write therefore never changes what
-readers see, and a load either becomes visible entirely or not at all. One writer per table
-is assumed.
+Each write of a table goes to a folder of its own, ``<root>/<table>/version-<number>``. What a table
+consists of stands in the latest file below ``<root>/_published``: for each table the folders, or
+single files of them, that hold its rows. Readers go by that list alone. A write becomes visible when
+a new list is put in place, after all of its files are complete, so a failed or interrupted write
+changes nothing for readers. Within ``together()`` the writes of several tables share one such list:
+they become visible at once or not at all. One writer for each root is assumed.
 
 File system access goes through Hadoop's ``FileSystem`` API, so the same code works on a local
-disk, HDFS or an object store. Only metadata is listed on the driver: the version directories
-of a table and the files of one version (for compaction); ``data_files`` lists a version's
-files with Spark instead, which parallelises very large listings.
+disk, HDFS or an object store. The driver only lists metadata: folders, and the files of a table that
+is to be compacted.
 
-Vacuum removes only version directories that this store wrote during the current run (for
-example the pre-compaction version of a load). Older versions are reported as stale and left
-in place, so a run never deletes files it did not create.
+Vacuum removes only folders that this store wrote during the current run (for example the version
+of a load before its compaction). Older folders are reported as stale and left in place, so a run
+never deletes files it did not create.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
+import threading
 import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,7 +35,7 @@ from pyspark.sql import types as T
 from starlayer.schemas import TABLES
 
 VERSION_PREFIX = "version-"
-SUCCESS_MARKER = "_SUCCESS"
+PUBLISHED = "_published"
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -42,22 +46,10 @@ class SchemaMismatchError(ValueError):
 @dataclass
 class WriteReport:
     table: str
-    version: int
-    rows: int | None
+    rows: int
     seconds: float
 
 
-def _version_name(n: int) -> str:
-    return f"{VERSION_PREFIX}{n:08d}"
-
-
-def _version_number(name: str) -> int | None:
-    if not name.startswith(VERSION_PREFIX):
-        return None
-    tail = name[len(VERSION_PREFIX):]
-    return int(tail) if tail.isdigit() else None
-
-
 def scratch_root(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared ``spark.checkpoint.dir`` for a job's tables."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -75,7 +67,9 @@ class TableStore:
     root: str
     schemas: dict[str, T.StructType] = field(default_factory=lambda: dict(TABLES))
     target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES
-    _written: dict[str, list[int]] = field(default_factory=dict)
+    _written: set[str] = field(default_factory=set)
+    _staged: dict[str, list[str]] | None = None
+    _lock: threading.RLock = field(default_factory=threading.RLock)
 
     # -- file system helpers -------------------------------------------------------------
     def _path(self, *parts: str):
@@ -85,49 +79,88 @@ class TableStore:
     def _fs(self):
         return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def location(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def _version_dirs(self, name: str) -> dict[int, bool]:
-        """Version number -> committed, for every version directory of a table."""
-        fs, path = self._fs(), self._path(name)
-        if not fs.exists(path):
-            return {}
-        out = {}
-        for status in fs.listStatus(path):
-            n = _version_number(status.getPath().getName())
-            if status.isDirectory() and n is not None:
-                out[n] = fs.exists(self._path(name, _version_name(n), SUCCESS_MARKER))
-        return out
-
-    def current_version(self, name: str) -> int | None:
-        committed = [n for n, ok in self._version_dirs(name).items() if ok]
-        return max(committed) if committed else None
-
-    def version_location(self, name: str, version: int) -> str:
-        return f"{self.location(name)}/{_version_name(version)}"
+    def _names(self, *parts: str) -> list[str]:
+        """Names below a folder, in order; none where it doesn't exist."""
+        fs, path = self._fs(), self._path(*parts)
+        return sorted(status.getPath().getName() for status in fs.listStatus(path)) if fs.exists(path) else []
+
+    def location(self, part: str) -> str:
+        return f"{self.root.rstrip('/')}/{part}"
+
+    # -- what tables consist of ----------------------------------------------------------
+    def _published(self) -> tuple[int, dict[str, list[str]]]:
+        """Number and content of the latest published list."""
+        lists = [name for name in self._names(PUBLISHED) if name.endswith(".json")]
+        if not lists:
+            return 0, {}
+        stream = self._fs().open(self._path(PUBLISHED, lists[-1]))
+        try:
+            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return int(lists[-1].removesuffix(".json")), json.loads(text)
+
+    def _publish(self, changed: dict[str, list[str]]) -> None:
+        """Make the changed tables visible, or keep them back until ``together()`` ends."""
+        with self._lock:
+            if self._staged is not None:
+                self._staged.update(changed)
+                return
+            number, tables = self._published()
+            fs, name = self._fs(), f"{number + 1:010d}.json"
+            draft = self._path(PUBLISHED, f".{name}-{uuid.uuid4().hex}")
+            out = fs.create(draft, False)
+            out.write(bytearray(json.dumps(tables | changed, indent=1).encode()))
+            out.close()
+            if fs.exists(self._path(PUBLISHED, name)) or not fs.rename(draft, self._path(PUBLISHED, name)):
+                raise RuntimeError(f"another writer has published tables under {self.root}")
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish all tables written within the block at its end, or none if it fails.
+
+        Meanwhile this store reads the new rows, and all others read the old ones. Blocks may be nested;
+        the outermost one publishes.
+        """
+        if self._staged is not None:
+            yield
+            return
+        self._staged = {}
+        try:
+            yield
+            changed = self._staged
+        finally:
+            self._staged = None
+        if changed:
+            self._publish(changed)
+            for name in changed:
+                self.vacuum(name, dry_run=False)
+
+    def parts(self, name: str) -> list[str] | None:
+        """The folders and files that hold a table's rows, below the root; None for no table."""
+        staged = (self._staged or {}).get(name)
+        return self._published()[1].get(name) if staged is None else staged
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+        return self.parts(name) is not None
 
     # -- create and read -----------------------------------------------------------------
     def create(self, name: str) -> bool:
         """Create an empty table with its declared schema; leave an existing one alone."""
         if self.exists(name):
             return False
-        empty = self.spark.createDataFrame([], self.schemas[name])
-        self._write_version(name, empty)
+        self._publish({name: [self._write(name, self.spark.createDataFrame([], self.schemas[name]))]})
         return True
 
     def create_all(self) -> dict[str, bool]:
         return {name: self.create(name) for name in self.schemas}
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The rows of a table's current (or given) committed version."""
-        version = self.current_version(name) if version is None else version
-        if version is None:
-            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.schema(self.schemas[name]).parquet(self.version_location(name, version))
+    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its folders and files."""
+        parts = self.parts(name) if parts is None else parts
+        if parts is None:
+            raise FileNotFoundError(f"there is no table {name} under {self.root}")
+        return self.spark.read.schema(self.schemas[name]).parquet(*map(self.location, parts))
 
     # -- writes --------------------------------------------------------------------------
     def conform(self, name: str, df: DataFrame) -> DataFrame:
@@ -154,12 +187,26 @@ class TableStore:
         except Exception as exc:  # AnalysisException for narrowing or text-to-number casts
             raise SchemaMismatchError(f"{name}: {exc}") from exc
 
-    def _write_version(self, name: str, df: DataFrame) -> int:
-        existing = self._version_dirs(name)
-        version = max(existing, default=0) + 1
-        df.write.mode("errorifexists").parquet(self.version_location(name, version))
-        self._written.setdefault(name, []).append(version)
-        return version
+    def _write(self, name: str, df: DataFrame) -> str:
+        """Write rows into a new folder of a table and return it; readers don't see it yet."""
+        numbers = [int(n.removeprefix(VERSION_PREFIX)) for n in self._names(name) if n.startswith(VERSION_PREFIX)]
+        part = f"{name}/{VERSION_PREFIX}{max(numbers, default=0) + 1:08d}"
+        df.write.mode("errorifexists").parquet(self.location(part))
+        self._written.add(part)
+        return part
+
+    def _store(self, name: str, df: DataFrame, kept: list[str], compact: bool, vacuum: bool, rebalance: bool) -> WriteReport:
+        started = time.perf_counter()
+        observation = Observation(f"{name}_rows")
+        observed = self.conform(name, df).observe(observation, F.count(F.lit(1)).alias("rows"))
+        part = self._write(name, observed.hint("rebalance") if rebalance else observed)
+        self._publish({name: [*kept, part]})
+        rows = int(observation.get["rows"])
+        if compact:
+            self.compact(name)
+        if vacuum:
+            self.vacuum(name, dry_run=False)
+        return WriteReport(name, rows, time.perf_counter() - started)
 
     def overwrite(
         self, name: str, df: DataFrame, compact: bool = True, vacuum: bool = True, rebalance: bool = True
@@ -170,98 +217,68 @@ class TableStore:
         have a sensible size and the computation keeps its parallelism; without ``rebalance`` each
         partition of ``df`` becomes a file.
         The new rows become visible only when the write has fully succeeded; on any failure
-        the previous version stays current and the error is raised.
+        the previous rows stay current and the error is raised.
         """
-        started = time.perf_counter()
-        conformed = self.conform(name, df)
-        observation = Observation(f"{name}_rows")
-        observed = conformed.observe(observation, F.count(F.lit(1)).alias("rows"))
-        version = self._write_version(name, observed.hint("rebalance") if rebalance else observed)
-        rows = int(observation.get["rows"])
-        if compact:
-            version = self.compact(name) or version
-        if vacuum:
-            self.vacuum(name, retention_hours=0, dry_run=False)
-        return WriteReport(name, version, rows, time.perf_counter() - started)
+        return self._store(name, df, [], compact, vacuum, rebalance)
+
+    def append(self, name: str, df: DataFrame) -> WriteReport:
+        """Add rows to a table; the files that it has are neither read nor written."""
+        return self._store(name, df, self.parts(name) or [], compact=False, vacuum=False, rebalance=True)
 
     # -- maintenance ---------------------------------------------------------------------
-    def data_files(self, name: str, version: int | None = None) -> DataFrame:
-        """Data files of a version: path, size and modification time, listed by Spark."""
-        version = self.current_version(name) if version is None else version
-        listing = (
-            self.spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.parquet")
-            .load(self.version_location(name, version))
-        )
-        return listing.select("path", "length", "modificationTime")
-
-    def file_sizes(self, name: str, version: int) -> list[int]:
-        """Bytes of each data file of a version (one directory listing)."""
-        statuses = self._fs().listStatus(self._path(name, _version_name(version)))
-        return [st.getLen() for st in statuses if st.getPath().getName().endswith(".parquet")]
-
-    def file_stats(self, name: str, version: int) -> tuple[int, int]:
-        """Number and total bytes of a version's data files."""
-        sizes = self.file_sizes(name, version)
-        return len(sizes), sum(sizes)
-
-    def compact(self, name: str, min_files: int = 2, target_bytes: int | None = None) -> int | None:
-        """Rewrite a table's current version as fewer, larger files when all of its files are small.
-
-        Every write replaces the whole table, so its files are alike in size; a table that has one
-        of the target size is left as it is. The merged files are read back and compared with the
-        old ones before they stay: on a difference they are removed again and an error is raised.
-        Returns the new version, or None when nothing was rewritten.
+    def files(self, name: str) -> dict[str, int]:
+        """Bytes of each data file that a table consists of."""
+        sizes, fs = {}, self._fs()
+        for part in self.parts(name) or []:
+            single = part.endswith(".parquet")
+            for status in fs.listStatus(self._path(part)):
+                file = status.getPath().getName()
+                if file.endswith(".parquet"):
+                    sizes[part if single else f"{part}/{file}"] = status.getLen()
+        return sizes
+
+    def compact(self, name: str, target_bytes: int | None = None) -> bool:
+        """Merge a table's files below the target size into fewer ones; others stay as they are.
+
+        The merged files are read back and compared with the small ones before they take their place: on
+        a difference the table stays as it was and an error is raised. Returns whether files were merged.
         """
         target = target_bytes or self.target_file_bytes
-        version = self.current_version(name)
-        if version is None:
-            return None
-        sizes = self.file_sizes(name, version)
-        wanted = max(1, math.ceil(sum(sizes) / target))
-        if len(sizes) < min_files or len(sizes) <= wanted or max(sizes) >= target:
-            return None
+        files = self.files(name)
+        small = [file for file, size in files.items() if size < target]
+        wanted = max(1, math.ceil(sum(files[file] for file in small) / target))
+        if len(small) <= wanted:
+            return False
         # coalesce merges whole input splits per task: no shuffle, rows unchanged.
-        merged = self._write_version(name, self.read(name, version).coalesce(wanted))
-        if self.content(name, merged) != self.content(name, version):
-            self._fs().delete(self._path(name, _version_name(merged)), True)
+        merged = self._write(name, self.read(name, small).coalesce(wanted))
+        if self.content(name, [merged]) != self.content(name, small):
             raise RuntimeError(f"compaction of {name} changed its rows; the old files stay current")
-        return merged
+        self._publish({name: [*(file for file in files if files[file] >= target), merged]})
+        return True
 
-    def content(self, name: str, version: int | None = None) -> tuple:
+    def content(self, name: str, parts: list[str] | None = None) -> tuple:
         """Number of rows and a sum of row hashes, which don't depend on the rows' order."""
         digest = F.sum(F.xxhash64(*self.schemas[name].fieldNames()).cast("decimal(38,0)"))
-        return tuple(self.read(name, version).agg(F.count(F.lit(1)), digest).first())
-
-    def stale_versions(self, name: str, retention_hours: float = 0.0) -> list[int]:
-        """Versions other than the current one whose directory is older than the retention."""
-        current = self.current_version(name)
-        fs = self._fs()
-        cutoff_ms = (time.time() - retention_hours * 3600.0) * 1000.0
-        out = []
-        for n in self._version_dirs(name):
-            if n == current:
-                continue
-            status = fs.getFileStatus(self._path(name, _version_name(n)))
-            if status.getModificationTime() <= cutoff_ms:
-                out.append(n)
-        return sorted(out)
+        return tuple(self.read(name, parts).agg(F.count(F.lit(1)), digest).first())
 
-    def vacuum(self, name: str, retention_hours: float = 0.0, dry_run: bool = True) -> list[str]:
-        """Stale version directories of a table; unless ``dry_run``, delete those this store wrote.
+    def stale_versions(self, name: str, retention_hours: float = 0.0) -> list[str]:
+        """Folders of a table that hold none of its rows any more, older than the retention.
 
-        Returns the directories found stale. Only versions written by this store in the
-        current run are ever deleted.
+        While several tables are written together, both their old and their new rows count.
         """
+        used = [*self._published()[1].get(name, []), *(self._staged or {}).get(name, [])]
+        folders = {"/".join(part.split("/")[:2]) for part in used}
+        fs, newest = self._fs(), (time.time() - retention_hours * 3600.0) * 1000.0
+        unused = [f"{name}/{n}" for n in self._names(name) if n.startswith(VERSION_PREFIX) and f"{name}/{n}" not in folders]
+        return [part for part in unused if fs.getFileStatus(self._path(part)).getModificationTime() <= newest]
+
+    def vacuum(self, name: str, retention_hours: float = 0.0, dry_run: bool = True) -> list[str]:
+        """Stale folders of a table; unless ``dry_run``, those that this store wrote are deleted."""
         stale = self.stale_versions(name, retention_hours)
-        paths = [self.version_location(name, n) for n in stale]
         if not dry_run:
-            fs = self._fs()
-            mine = set(self._written.get(name, []))
-            for n in stale:
-                if n in mine:
-                    fs.delete(self._path(name, _version_name(n)), True)
-        return paths
+            for part in self._written.intersection(stale):
+                self._fs().delete(self._path(part), True)
+        return [self.location(part) for part in stale]
 
 
 _INTEGRAL_ORDER = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]

@@ -88,8 +88,8 @@ def test_compaction_leaves_full_size_and_single_files(spark, scratch):
     store = TableStore(spark, scratch, {"t": spark.range(0).schema, "single": spark.range(0).schema})
     store.overwrite("t", spark.range(5000).repartition(4), compact=False, vacuum=False, rebalance=False)
     store.overwrite("single", spark.range(3).coalesce(1))
-    version = store.current_version("single")
-    assert store.compact("t", target_bytes=100) is None
+    single = store.parts("single")
+    assert not store.compact("t", target_bytes=100)
     got = {r.table_name: tuple(r)[1:] for r in compact_tables(store).collect()}
     assert got == {"t": (5000, 4, 1), "single": (3, 1, 1)}
-    assert store.current_version("single") == version
+    assert store.parts("single") == single

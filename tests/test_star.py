@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from starlayer.operators import cleaning, star
 from starlayer.plans import jobs
-from starlayer.plans.refresh import build_star
+from starlayer.plans.refresh import build_star, read_star, refresh_star
 from starlayer.schemas import DIMENSIONS, FACT_MEASURES, SILVER
 from starlayer.sources.tables import TableStore
 
@@ -99,6 +99,52 @@ def test_collision_is_reported(spark):
         star.assert_unique_ids(dim, "location_id")
 
 
+def _with_short_keys(monkeypatch, bits):
+    """Keys of so few bits clash, as keys of 63 bits do among billions of rows."""
+    whole = star.dimension_key
+    monkeypatch.setattr(star, "dimension_key", lambda name, attempt=0: whole(name, attempt) % (1 << bits))
+
+
+def _checked(store):
+    t = read_star(store)
+    fact = t.pop("fact")
+    return {r.check_name: r.failures for r in star.consistency_checks(store.read("silver"), t, fact).collect()}
+
+
+def test_star_with_clashing_keys_is_consistent(spark, scratch, monkeypatch):
+    _with_short_keys(monkeypatch, 12)
+    store = TableStore(spark, scratch)
+    store.overwrite("silver", jobs.silver(spark, data_dir("sf0.001")))
+    build_star(store)
+    stored = store.read("dim_description")
+    moved = stored.where(F.col("description_id") != star.dimension_key("dim_description"))
+    assert moved.count() > 10
+    assert set(_checked(store).values()) == {0}
+
+
+@pytest.mark.parametrize("bits", [62, 13])
+def test_refreshed_star_keeps_ids_and_equals_a_rebuild(spark, scratch, monkeypatch, bits):
+    _with_short_keys(monkeypatch, bits)
+    rows = jobs.inputs.report_rows(spark, data_dir("sf0.001"))
+    as_of, cutoff = dt.date(2025, 1, 1), F.lit(dt.datetime(2024, 6, 1))
+    store = TableStore(spark, scratch)
+    store.overwrite("silver", cleaning.silver_clean(rows.where(F.col("fetched_at") < cutoff), as_of))
+    build_star(store)
+
+    def ids():
+        t = read_star(store)
+        return {tuple(r)[4:]: tuple(r)[:4] for r in star.rebuild_silver(t.pop("fact"), t, with_ids=True).collect()}
+
+    before, later = ids(), cleaning.silver_clean(rows.where(F.col("fetched_at") >= cutoff), as_of)
+    assert refresh_star(store, later) > 0
+    after, files = ids(), {name: store.files(name) for name in store.schemas}
+    assert before.items() <= after.items() and len(after) == store.read("fact").count()
+    assert set(after) == {tuple(r) for r in cleaning.silver_clean(rows, as_of).collect()}
+    assert set(_checked(store).values()) == {0}
+    assert refresh_star(store, later) == 0
+    assert {name: store.files(name) for name in store.schemas} == files
+
+
 @pytest.mark.parametrize("key_mode", ["hash", "sequence"])
 def test_upsert_keeps_existing_ids(spark, key_mode):
     rows = jobs.inputs.report_rows(spark, data_dir("sf0.01"))

@@ -13,6 +13,7 @@ from starlayer.operators import cleaning
 from starlayer.plans import jobs, refresh
 from starlayer.sources import inputs
 from starlayer.sources import pages as P
+from starlayer.sources.tables import TableStore
 from starlayer.streaming import pages as SP
 from starlayer.streaming import reports as S
 
@@ -129,6 +130,25 @@ def test_full_refresh_is_repeatable(spark, tmp_path):
     assert first["bronze"] == P.bronze_rows(P.page_latest_fetch(inputs.web_pages(spark, data_dir("sf0.01")))).count()
 
 
+def test_failed_refresh_changes_no_table(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "lake"))
+    pages = inputs.web_pages(spark, data_dir("sf0.01"))
+    refresh.full_refresh(store, pages.where("page_id % 2 = 0"), AS_OF)
+    before = {name: store.content(name) for name in store.schemas}
+
+    def fail(*_):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(refresh.star, "fact_counts", fail)
+    with pytest.raises(RuntimeError, match="made up"):
+        refresh.full_refresh(store, pages, AS_OF)
+    assert {name: store.content(name) for name in store.schemas} == before
+    monkeypatch.undo()
+    refresh.full_refresh(store, pages, AS_OF)
+    after = {name: store.content(name) for name in store.schemas}
+    assert all(after[name] != before[name] for name in ("bronze", "silver", "fact"))
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_streams_read_every_file_of_a_table(spark, scratch, files):
     rows = spark.read.parquet(f"{data_dir('sf0.001')}/report_rows.parquet")
@@ -141,7 +161,5 @@ def test_streams_read_every_file_of_a_table(spark, scratch, files):
 
 
 def test_dimension_job_returns_stored_rows(spark, scratch):
-    from starlayer.sources.tables import TableStore
-
     returned = jobs.dim_location(spark, data_dir("sf0.001"), root=scratch)
     assert TableStore(spark, scratch).read("dim_location").count() == returned.count() > 0

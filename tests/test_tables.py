@@ -63,35 +63,85 @@ def test_failed_write_keeps_old_rows(spark, store):
     assert _rows(store) == [(1, "a")]
 
 
+def _numbers(spark, n, files):
+    return spark.range(n).select(F.col("id").cast("int").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v")).repartition(files)
+
+
+def _write_as_files(store, df):
+    return store.overwrite("t", df, compact=False, vacuum=False, rebalance=False)
+
+
 def test_compaction_merges_small_files_and_keeps_rows(spark, store):
-    many = spark.range(1000).select(F.col("id").cast("int").alias("k"), F.lit("x").alias("v")).repartition(8)
-    before = store._write_version("t", many)
-    assert store.file_stats("t", before)[0] == 8
-    after = store.compact("t")
-    assert after is not None and store.file_stats("t", after)[0] == 1
+    _write_as_files(store, _numbers(spark, 1000, 8))
+    assert len(store.files("t")) == 8
+    assert store.compact("t") and len(store.files("t")) == 1
     assert store.read("t").count() == 1000
+    assert not store.compact("t")
+
+
+def test_compaction_leaves_a_large_file_untouched(spark, store):
+    _write_as_files(store, _numbers(spark, 20_000, 1))
+    (large, size), = store.files("t").items()
+    for i in range(5):
+        store.append("t", _numbers(spark, 10 + i, 1))
+    rows = _rows(store)
+    assert len(store.files("t")) == 6
+    assert store.compact("t", target_bytes=size)
+    files = store.files("t")
+    assert len(files) == 2 and files[large] == size
+    assert _rows(store) == rows
+    store.vacuum("t", dry_run=False)
+    assert _rows(store) == rows
+
+
+def test_failed_merge_leaves_the_table_as_it_was(spark, store, monkeypatch):
+    _write_as_files(store, _numbers(spark, 100, 4))
+    files = store.files("t")
+    monkeypatch.setattr(store, "content", lambda name, parts: tuple(parts))
+    with pytest.raises(RuntimeError):
+        store.compact("t")
+    assert store.files("t") == files and store.read("t").count() == 100
+
+
+def test_tables_written_together_appear_together(spark, scratch):
+    schemas = {"t": SCHEMA, "u": SCHEMA}
+    store, reader = TableStore(spark, scratch, schemas), TableStore(spark, scratch, schemas)
+    store.create_all()
+    row = lambda k: spark.createDataFrame([(k, "x")], SCHEMA)
+    with store.together():
+        store.overwrite("t", row(1))
+        store.overwrite("t", row(2))
+        store.append("u", row(3))
+        assert [r.k for r in store.read("t").collect()] == [2]
+        assert reader.read("t").count() == reader.read("u").count() == 0
+    assert [r.k for r in reader.read("t").union(reader.read("u")).collect()] == [2, 3]
+    with pytest.raises(ZeroDivisionError), store.together():
+        store.overwrite("t", row(4))
+        store.append("u", row(5))
+        1 / 0
+    assert [r.k for r in reader.read("t").union(store.read("u")).collect()] == [2, 3]
+    store.overwrite("u", row(6))
+    assert [r.k for r in reader.read("t").union(reader.read("u")).collect()] == [2, 6]
 
 
 def test_vacuum_removes_only_this_runs_stale_versions(spark, scratch):
     first = TableStore(spark, scratch, {"t": SCHEMA})
     first.overwrite("t", spark.createDataFrame([(1, "a")], SCHEMA))
-    kept = first.current_version("t")
+    (kept,) = map(first.location, first.parts("t"))
     second = TableStore(spark, scratch, {"t": SCHEMA})
+    second.overwrite("t", spark.createDataFrame([(2, "a")], SCHEMA), vacuum=False)
+    (own,) = map(second.location, second.parts("t"))
     second.overwrite("t", spark.createDataFrame([(2, "b")], SCHEMA), vacuum=False)
-    long_retention = second.vacuum("t", retention_hours=1000, dry_run=False)
-    assert long_retention == []
-    own = [v for v in second._written["t"] if v != second.current_version("t")]
-    stale = second.vacuum("t", retention_hours=0, dry_run=False)
-    assert second.version_location("t", kept) in stale
-    assert os.path.isdir(second.version_location("t", kept))
-    assert all(not os.path.exists(second.version_location("t", v)) for v in own)
+    assert second.vacuum("t", retention_hours=1000, dry_run=False) == []
+    assert second.vacuum("t") == [kept, own] and os.path.isdir(own)
+    assert second.vacuum("t", dry_run=False) == [kept, own]
+    assert os.path.isdir(kept) and not os.path.exists(own)
     assert _rows(second) == [(2, "b")]
 
 
 def test_writes_are_sized_to_few_files(spark, store):
-    many = spark.range(1000).select(F.col("id").cast("int").alias("k"), F.lit("x").alias("v")).repartition(8)
-    store.overwrite("t", many, compact=False, vacuum=False)
-    assert store.file_stats("t", store.current_version("t"))[0] == 1
+    store.overwrite("t", _numbers(spark, 1000, 8), compact=False, vacuum=False)
+    assert len(store.files("t")) == 1
 
 
 def test_declared_schema_rows(spark):
