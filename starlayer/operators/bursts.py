@@ -38,16 +38,16 @@ def sighting_events(bronze: DataFrame, as_of: dt.date, first_year: int = 1900) -
     )
 
 
-def sighting_bursts(events: DataFrame, gap_minutes: int = 60, min_events: int = 3) -> DataFrame:
-    """Maximal runs of at least ``min_events`` events per place with gaps of at most
-    ``gap_minutes``: state, city, start_ts, end_ts, events."""
+def with_run_start(events: DataFrame, gap_minutes: int, place: list[str]) -> DataFrame:
+    """Add ``start_ts``, the first event of the run that each event belongs to: all events of one place
+    that follow each other with gaps of at most ``gap_minutes``."""
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    day_key = [*PLACE, "day"]
+    day_key = [*place, "day"]
     ev = events.withColumn("day", F.to_date("event_ts"))
     in_day = Window.partitionBy(*day_key).orderBy("event_ts")
 
     days = ev.groupBy(*day_key).agg(F.max("event_ts").alias("day_last"))
-    by_place = Window.partitionBy(*PLACE).orderBy("day")
+    by_place = Window.partitionBy(*place).orderBy("day")
     days = days.withColumn("prev_day_last", F.lag("day_last").over(by_place))
 
     flagged = (
@@ -67,11 +67,16 @@ def sighting_bursts(events: DataFrame, gap_minutes: int = 60, min_events: int =
         "carried_start",
         F.last("last_start", ignorenulls=True).over(by_place.rowsBetween(Window.unboundedPreceding, -1)),
     )
-    assigned = flagged.join(carried.select(*day_key, "carried_start"), day_key).withColumn(
-        "start_ts", F.coalesce("day_start", "carried_start")
-    )
+    assigned = flagged.join(carried.select(*day_key, "carried_start"), day_key)
+    return assigned.select(*events.columns, F.coalesce("day_start", "carried_start").alias("start_ts"))
+
+
+def sighting_bursts(events: DataFrame, gap_minutes: int = 60, min_events: int = 3) -> DataFrame:
+    """Maximal runs of at least ``min_events`` events per place with gaps of at most
+    ``gap_minutes``: state, city, start_ts, end_ts, events."""
     return (
-        assigned.groupBy(*PLACE, "start_ts")
+        with_run_start(events, gap_minutes, PLACE)
+        .groupBy(*PLACE, "start_ts")
         .agg(F.max("event_ts").alias("end_ts"), F.count(F.lit(1)).alias("events"))
         .where(F.col("events") >= min_events)
         .select(*PLACE, "start_ts", "end_ts", "events")

@@ -380,6 +380,16 @@ def sighting_bursts(
     return bursts.sighting_bursts(events, gap_minutes)
 
 
+def sighting_waves(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, km: float = 100, minutes: int = 60
+) -> DataFrame:
+    """Sightings that form one event seen from several towns."""
+    from starlayer.operators import bursts, waves
+
+    events = materialize(bursts.sighting_events(inputs.report_rows(spark, source_dir), as_of))
+    return waves.sighting_waves(events, inputs.gazetteer(spark, source_dir), km, minutes)
+
+
 def approx_distinct_cities_by_state(
     spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -584,17 +594,24 @@ def shape_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     return guesses
 
 
-def bronze_stream_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Land month pages continuously from a stream of fetches; returns the landed rows."""
+def _landed_pages(spark: SparkSession, source_dir: str, root: str):
     from starlayer.streaming import pages as SP
     from starlayer.streaming import reports as S
 
-    root = root or scratch_root(spark, "bronze_stream_ingest")
     schema = inputs.web_pages(spark, source_dir).schema
-    stream = S.table_stream(spark, inputs.table_path(source_dir, "web_pages"), schema)
-    landing = SP.PageLanding(spark, f"{root}/landing")
-    S.run_to_end(SP.start_page_landing(stream, landing, f"{root}/checkpoint"))
-    return landing.read()
+    landing = SP.PageLanding(spark, root)
+    landing.run(S.table_stream(spark, inputs.table_path(source_dir, "web_pages"), schema))
+    return landing
+
+
+def bronze_stream_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Land month pages continuously from a stream of fetches; returns the landed rows."""
+    return _landed_pages(spark, source_dir, root or scratch_root(spark, "bronze_stream_ingest")).read()
+
+
+def bronze_stream_ingest_progress(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """What each day of a continuous crawl changed: pages landed, replaced, dropped and waiting."""
+    return _landed_pages(spark, source_dir, root or scratch_root(spark, "bronze_stream_ingest_progress")).progress()
 
 
 def report_duration_by_shape(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -1,159 +1,176 @@
 """Continuous landing of month pages as fetches stream in.
 
-Each micro-batch of fetched pages is handled by ``foreachBatch`` with three pieces of state,
-all stored as directories named by batch id:
-
-* ``pages/batch-<id>``: the batch's status-200 fetches, bodies included, tagged with the batch;
-* ``links/batch-<id>``: the links of index pages whose latest fetch arrived in this batch;
-* ``landed/batch-<id>`` and ``markers/batch-<id>``: rows re-landed by this batch, and one
-  marker per re-landed URL (``present`` is false when the page is no longer linked).
-
-Per batch, the latest fetch per URL is found from the fetch log's narrow columns (bodies are
-not read); links are re-extracted only for index pages fetched in this batch; and bodies are
-read only from the batch directories holding the pages that must be re-landed: pages fetched
-in this batch, targets of re-fetched index pages, and landed pages that lost their last link.
-A page lands once it is both linked and fetched, whichever comes last, and a later fetch
-replaces its rows. Directories are overwritten when a batch is replayed, so output is exactly
-once and the stream resumes from its checkpoint after a stop.
+Two streams read the fetched pages. The first parses each page once and stores its report rows under the
+page's id. The second keeps two kinds of state, both by URL:
+
+* for an index page, the links of its latest fetch. A newer fetch gives the links that came and went;
+* for any page, how many links lead to it and which of its fetches is the latest. Whenever one of
+  these changes, the page's new status is stored.
+
+A page has landed while it is both linked and fetched, whichever comes last. The landed rows are those
+stored for the latest fetch of each such page, once for each link. A micro-batch costs what its own
+pages and links cost, however long the history is. State and progress live in the checkpoints and
+both outputs are written exactly once, so the streams resume after a stop.
+
+The state needs the RocksDB state store, which is switched on for these streams alone.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.streaming import StreamingQuery
 
-from starlayer.plans.materialize import materialize
 from starlayer.schemas import REPORT_COLUMNS
 from starlayer.sources import pages as P
-from starlayer.streaming.reports import BATCH_PREFIX, _exists
-
-PAGE_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("html", T.StringType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-LINK_SCHEMA = T.StructType(
-    [
-        T.StructField("page_url", T.StringType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("href", T.StringType()),
-        T.StructField("link_url", T.StringType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-LANDED_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in REPORT_COLUMNS]
-    + [T.StructField("page_url", T.StringType()), T.StructField("batch", T.LongType())]
-)
-MARKER_SCHEMA = T.StructType(
-    [
-        T.StructField("page_url", T.StringType()),
-        T.StructField("batch", T.LongType()),
-        T.StructField("present", T.BooleanType()),
-    ]
+from starlayer.streaming.reports import _exists, run_to_end
+
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# What happened to a URL: a fetch (``at`` in microseconds, with a page_id if it was successful) or a
+# change of the number of links that lead to it. ``day`` counts from 1970-01-01.
+EVENT = "url string, day int, at long, page_id long, fetches long, links long"
+ROWS = T.StructType([T.StructField("page_id", T.LongType()), *(T.StructField(c, T.StringType()) for c in ["page_url", *REPORT_COLUMNS])])
+STATUS = (
+    "url string, change long, day int, fetches long, page_id long, links long, was_fetched boolean, was_landed boolean, renewed boolean"
 )
 
 
-def _latest_per(df: DataFrame, key: str) -> DataFrame:
-    """Rows of each ``key`` from its highest batch."""
-    top = df.groupBy(key).agg(F.max("batch").alias("batch"))
-    return df.join(top, [key, "batch"], "left_semi")
+class LinkChanges(StatefulProcessor):
+    """Per index page, turns each newer fetch into changes of the links to its targets."""
+
+    def init(self, handle):
+        self.latest = handle.getValueState("latest", "at long, page_id long, targets array<string>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        fetches = sorted((r.at, r.page_id, r.day, list(r.targets)) for part in rows for r in part.itertuples())
+        at, page_id, known = self.latest.get() if self.latest.exists() else (None, None, [])
+        changes = []
+        for fetch in fetches:
+            if at is not None and fetch[:2] <= (at, page_id):
+                continue
+            at, page_id, day, targets = fetch
+            counts = Counter(targets)
+            counts.subtract(known)
+            changes += [(url, day, None, None, 0, n) for url, n in counts.items() if n]
+            known = targets
+        self.latest.update((at, page_id, known))
+        yield pd.DataFrame(changes, columns=["url", "day", "at", "page_id", "fetches", "links"]).astype({"at": "Int64", "page_id": "Int64"})
+
+    def close(self):
+        pass
+
+
+class PageStatus(StatefulProcessor):
+    """Per URL, counts links and keeps the latest fetch; gives the status after each day's events."""
+
+    def init(self, handle):
+        self.status = handle.getValueState("status", "change long, at long, page_id long, links long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        change, at, page_id, links = self.status.get() if self.status.exists() else (0, None, None, 0)
+        out = []
+        for day, events in pd.concat(rows).groupby("day"):
+            was_fetched, was_landed = page_id is not None, page_id is not None and links > 0
+            successful = events.dropna(subset=["page_id"])
+            best = max(((int(a), int(p)) for a, p in zip(successful["at"], successful["page_id"])), default=None)
+            renewed = best is not None and (at is None or best > (at, page_id))
+            if renewed:
+                at, page_id = best
+            links, change = links + int(events["links"].sum()), change + 1
+            out.append((key[0], change, day, int(events["fetches"].sum()), page_id, links, was_fetched, was_landed, renewed))
+        self.status.update((change, at, page_id, links))
+        names = [field.partition(" ")[0] for field in STATUS.split(", ")]
+        yield pd.DataFrame(out, columns=names).astype({"page_id": "Int64"})
+
+    def close(self):
+        pass
+
+
+def page_statuses(pages: DataFrame) -> DataFrame:
+    """The status of every URL after each day that changes it, from a stream of fetches."""
+    micros = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', fetched_at)")
+    seen = pages.select("url", F.unix_date(F.to_date("fetched_at")).alias("day"), micros.alias("at"), "page_id", "status", "html")
+    ok = F.col("status") == P.OK_STATUS
+    hrefs = P.first_table("html")["links"].alias("hrefs")
+    index = seen.where(ok & P.is_index(F.col("url"))).select("url", "day", "at", "page_id", hrefs)
+    targets = F.transform(F.filter("hrefs", lambda h: h.isNotNull()), lambda h: F.concat(P.H.base_of(F.col("url")), h))
+    links = index.select("url", "day", "at", "page_id", F.coalesce(targets, F.array().cast("array<string>")).alias("targets"))
+    changed = links.groupBy("url").transformWithStateInPandas(LinkChanges(), EVENT, "Append", "None")
+    fetched = seen.select("url", "day", "at", F.when(ok, F.col("page_id")).alias("page_id"), F.lit(1).cast("long").alias("fetches"), F.lit(0).cast("long").alias("links"))
+    return changed.unionByName(fetched).groupBy("url").transformWithStateInPandas(PageStatus(), STATUS, "Append", "None")
 
 
 @dataclass
 class PageLanding:
-    """``foreachBatch`` handler and reader of the continuously landed report rows."""
+    """Lands a stream of fetched pages below ``root`` and reads what has landed."""
 
     spark: SparkSession
     root: str
 
-    def _dir(self, part: str, batch_id: int) -> str:
-        return f"{self.root}/{part}/{BATCH_PREFIX}{batch_id:010d}"
-
-    def _read(self, part: str, schema: T.StructType, batches: list[int] | None = None) -> DataFrame:
-        path = f"{self.root}/{part}"
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
-        if batches is None:
-            return reader.option("recursiveFileLookup", "true").parquet(path)
-        dirs = [self._dir(part, b) for b in batches if _exists(self.spark, self._dir(part, b))]
-        return reader.parquet(*dirs) if dirs else self.spark.createDataFrame([], schema)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        this = F.lit(batch_id).cast("long")
-        ok = batch.where(F.col("status") == P.OK_STATUS).select("page_id", "url", "fetched_at", "html")
-        ok.withColumn("batch", this).write.mode("overwrite").parquet(self._dir("pages", batch_id))
-
-        fetches = self._read("pages", PAGE_LOG_SCHEMA).select("page_id", "url", "fetched_at", "batch")
-        winners = (
-            fetches.groupBy("url")
-            .agg(F.max(F.struct("fetched_at", "page_id", "batch")).alias("_w"))
-            .select("url", F.col("_w.page_id").alias("page_id"), F.col("_w.batch").alias("batch"))
-        )
-        winners = materialize(winners)
-        fresh = winners.where(F.col("batch") == this)
+    def _start(self, df: DataFrame, name: str) -> StreamingQuery:
+        """Write everything that is there to the folder ``name``, where an earlier run left off."""
+        writer = df.writeStream.format("parquet").option("checkpointLocation", f"{self.root}/checkpoints/{name}")
+        before = self.spark.conf.get(PROVIDER, None)
+        self.spark.conf.set(PROVIDER, ROCKSDB)
+        try:
+            return writer.trigger(availableNow=True).start(f"{self.root}/{name}")
+        finally:
+            if before is None:
+                self.spark.conf.unset(PROVIDER)
+            else:
+                self.spark.conf.set(PROVIDER, before)
+
+    def run(self, pages: DataFrame) -> None:
+        """Take in all pages that the stream has to offer. Rows are stored before a status names them."""
+        ok = pages.where(F.col("status") == P.OK_STATUS).select("page_id", F.col("url").alias("page_url"), "html")
+        run_to_end(self._start(P.table_rows_of(ok).select(*ROWS.fieldNames()), "rows"))
+        run_to_end(self._start(page_statuses(pages), "statuses"))
+
+    def _read(self, name: str, schema: T.StructType | str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        return self.spark.read.schema(schema).parquet(path) if _exists(self.spark, path) else self.spark.createDataFrame([], schema)
 
-        # Links of index pages whose latest fetch is in this batch.
-        fresh_index = ok.join(fresh.where(P.is_index(F.col("url"))).select("page_id"), "page_id", "left_semi")
-        P.html_links(fresh_index).withColumn("batch", this).write.mode("overwrite").parquet(
-            self._dir("links", batch_id)
-        )
-        links = _latest_per(self._read("links", LINK_SCHEMA), "page_url")
-        linked = links.where(F.col("link_url").isNotNull()).select(F.col("link_url").alias("url")).distinct()
-        relinked = (
-            links.where((F.col("batch") == this) & F.col("link_url").isNotNull())
-            .select(F.col("link_url").alias("url"))
-        )
-        markers = self._read("markers", MARKER_SCHEMA)
-        current = markers.groupBy("page_url").agg(F.max_by("present", "batch").alias("present"))
-        orphaned = current.where(F.col("present")).select(F.col("page_url").alias("url")).join(linked, "url", "left_anti")
-        affected = (
-            fresh.select("url")
-            .unionByName(relinked)
-            .unionByName(orphaned)
-            .distinct()
-        )
-        affected = materialize(affected)
-
-        needed = winners.join(affected, "url", "left_semi")
-        source_batches = sorted(r["batch"] for r in needed.select("batch").distinct().collect())
-        bodies = self._read("pages", PAGE_LOG_SCHEMA, source_batches).join(
-            needed.select("page_id"), "page_id", "left_semi"
+    def read(self) -> DataFrame:
+        """The rows of all pages that are linked and fetched, once for each link."""
+        latest = self._read("statuses", STATUS).groupBy("url").agg(F.max_by(F.struct("page_id", "links"), "change").alias("now"))
+        landed = latest.where((F.col("now.links") > 0) & F.col("now.page_id").isNotNull()).select("now.*")
+        rows = self._read("rows", ROWS).join(landed, "page_id")
+        return rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "links"))).select(*REPORT_COLUMNS, "page_url")
+
+    def progress(self) -> DataFrame:
+        """Per day of fetches, its effect on the month pages: batch_date, fetches, pages_landed,
+        pages_replaced, pages_dropped and pages_waiting (fetched, but not linked, at the day's end).
+
+        A day that several micro-batches brought in counts as one.
+        """
+        is_landed = F.col("page_id").isNotNull() & (F.col("links") > 0)
+        by_url = self._read("statuses", STATUS).groupBy("day", "url").agg(
+            F.sum("fetches").alias("fetches"),
+            F.min_by(F.struct("was_fetched", "was_landed"), "change").alias("before"),
+            F.max_by(F.struct(F.col("page_id").isNotNull().alias("fetched"), is_landed.alias("landed")), "change").alias("after"),
+            F.bool_or("renewed").alias("renewed"),
         )
-        rows = P.bronze_rows(bodies.select("page_id", "url", "fetched_at", "html"), links.drop("batch"))
-        rows.withColumn("batch", this).write.mode("overwrite").parquet(self._dir("landed", batch_id))
-        landed_urls = (
-            self._read("landed", LANDED_SCHEMA, [batch_id])
-            .select("page_url")
-            .distinct()
-            .withColumn("_has_rows", F.lit(True))
+        month, was, now = ~P.is_index(F.col("url")), F.col("before.was_landed"), F.col("after.landed")
+        waited, waits = F.col("before.was_fetched") & ~was, F.col("after.fetched") & ~now
+        by_day = by_url.groupBy("day").agg(
+            F.sum("fetches").alias("fetches"),
+            F.count_if(month & ~was & now).alias("pages_landed"),
+            F.count_if(month & was & now & F.col("renewed")).alias("pages_replaced"),
+            F.count_if(month & was & ~now).alias("pages_dropped"),
+            F.sum(F.when(month, waits.cast("long") - waited.cast("long")).otherwise(0)).alias("more_waiting"),
         )
-        marks = affected.select(F.col("url").alias("page_url")).join(landed_urls, "page_url", "left").select(
-            "page_url", this.alias("batch"), F.coalesce("_has_rows", F.lit(False)).alias("present")
+        # One row per day of the crawl's history.
+        waiting = F.sum("more_waiting").over(Window.orderBy("day"))
+        return by_day.where(F.col("fetches") > 0).select(
+            F.date_from_unix_date("day").alias("batch_date"),
+            "fetches", "pages_landed", "pages_replaced", "pages_dropped", waiting.alias("pages_waiting"),
         )
-        marks.write.mode("overwrite").parquet(self._dir("markers", batch_id))
-
-    def read(self) -> DataFrame:
-        """Landed rows: for each page, the rows of its latest marker."""
-        latest = _latest_per(self._read("markers", MARKER_SCHEMA), "page_url")
-        keep = latest.where(F.col("present")).select("page_url", "batch")
-        return self._read("landed", LANDED_SCHEMA).join(keep, ["page_url", "batch"], "left_semi").select(
-            *REPORT_COLUMNS, "page_url"
-        )
-
-
-def start_page_landing(
-    pages: DataFrame, landing: PageLanding, checkpoint: str, once: bool = True
-) -> StreamingQuery:
-    writer = pages.writeStream.foreachBatch(landing).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()

@@ -82,25 +82,73 @@ def test_streams_resume_and_match_batch_results(spark, landing, tmp_path):
     assert _same(daily, firsts)
 
 
-def test_page_stream_resumes_and_matches_batch_landing(spark, tmp_path):
+def _changing_site():
+    """Pages of two index pages that gain, repeat and lose links between fetches, made up for the test."""
+    table = lambda *cells: "<table><tr><th>City</th></tr>" + "".join(f"<tr><td>{c}</td></tr>" for c in cells) + "</table>"
+    index = lambda *links: "<table>" + "".join(f"<a href={link}>x</a>" for link in links) + "</table>"
+    site = [
+        # day, status, url, body
+        (1, 200, "s/a/by_month.html", index("p1", "p2", "p2")),
+        (1, 200, "s/a/p1", table("one")),
+        (2, 200, "s/a/p2", table("two", "three")),
+        (2, 200, "s/a/p3", table("waits")),
+        (2, 503, "s/a/p4", "busy"),
+        (3, 200, "s/a/./by_month.html", index("p1")),
+        (4, 200, "s/a/by_month.html", index("p2", "p3", "p5")),
+        (4, 200, "s/a/p2", table("four")),
+        (5, 200, "s/a/by_month.html", index("p2", "gone")),
+        (5, 200, "s/a/by_month.html", index("p2", "p3")),
+        (6, 200, "s/a/p2", table("four")),
+        (6, 200, "s/a/p5", ""),
+    ]
+    day = lambda n: dt.datetime(2024, 5, n, 7)
+    return [(i, url, day(n), status, html) for i, (n, status, url, html) in enumerate(site)]
+
+
+def _plain_progress(rows):
+    """The progress of each day, recounted from all fetches up to its end."""
+    from html.parser import HTMLParser
+
+    def state(rows):
+        latest = {}
+        for page_id, url, at, status, html in sorted(rows, key=lambda r: (r[2], r[0])):
+            if status == 200:
+                latest[url] = page_id, html
+        linked = set()
+        for url, (_, html) in latest.items():
+            if url.endswith("/by_month.html"):
+                read = P.H.read_page(html)
+                linked |= {url[: url.rindex("/") + 1] + link for link in read.table_links if link is not None}
+        month = {url: page_id for url, (page_id, _) in latest.items() if not url.endswith("/by_month.html")}
+        return {u: p for u, p in month.items() if u in linked}, {u for u in month if u not in linked}
+
+    out = []
+    for day in sorted({r[2].date() for r in rows}):
+        before, _ = state([r for r in rows if r[2].date() < day])
+        after, waiting = state([r for r in rows if r[2].date() <= day])
+        kept = before.keys() & after.keys()
+        replaced = sum(before[u] != after[u] for u in kept)
+        n = sum(r[2].date() == day for r in rows)
+        out.append((day, n, len(after.keys() - kept), replaced, len(before.keys() - kept), len(waiting)))
+    return out
+
+
+@pytest.mark.parametrize(("site", "size"), [("changing", 1), ("changing", 5), ("given", 25)])
+def test_page_stream_resumes_and_matches_batch_landing(spark, tmp_path, site, size):
     pages = inputs.web_pages(spark, data_dir("sf0.01"))
+    if site == "changing":
+        pages = spark.createDataFrame(_changing_site(), pages.schema)
     ordered = pages.orderBy("fetched_at", "page_id").collect()
     folder = str(tmp_path / "pages")
-    chunks = [ordered[i : i + 9] for i in range(0, len(ordered), 9)]
-
-    def drop(i):
-        spark.createDataFrame(chunks[i], pages.schema).coalesce(1).write.parquet(f"{folder}/part{i:03d}")
-
+    chunks = [ordered[i : i + size] for i in range(0, len(ordered), size)]
     target = SP.PageLanding(spark, str(tmp_path / "out"))
-    for i in range(len(chunks)):
-        drop(i)
-        if i in (1, len(chunks) - 1):
-            stream = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).option(
-                "recursiveFileLookup", "true"
-            ).parquet(folder)
-            S.run_to_end(SP.start_page_landing(stream, target, str(tmp_path / "ck")))
+    for i, chunk in enumerate(chunks):
+        spark.createDataFrame(chunk, pages.schema).coalesce(1).write.parquet(f"{folder}/part{i:03d}")
+        if i in (0, len(chunks) // 2, len(chunks) - 1):
+            target.run(_stream(spark, pages, folder))
     expected = P.bronze_rows(P.page_latest_fetch(pages)).select(*cleaning.REPORT_COLUMNS, "page_url")
     assert _same(target.read(), expected)
+    assert sorted(map(tuple, target.progress().collect())) == _plain_progress(list(map(tuple, ordered)))
 
 
 def test_incremental_refresh_survives_stops_and_repeats(spark, tmp_path):
