@@ -177,7 +177,7 @@ def alike(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     return joined.mapInArrow(compare, "a binary, b binary, agree double")
 
 
-def verified(pairs: DataFrame, rows: DataFrame, signed: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+def verified(pairs: DataFrame, rows: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
     """The pairs (a, b) whose exact similarity is at least ``least``."""
 
     def compare(batches: Iterator) -> Iterator:
@@ -188,11 +188,10 @@ def verified(pairs: DataFrame, rows: DataFrame, signed: DataFrame, idf: np.ndarr
             near = pa.array([similarity(weighted(a, idf), weighted(b, idf)) >= least for a, b in both], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(near)
 
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    # One row stands for all copies of a text.
-    wanted = signed.join(ends, "node").select(F.col("node").alias("wanted"), F.col("doc_id").alias("first_id"))
-    same = (F.col("node") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
-    texts = materialize(rows.join(wanted, same).select("node", "shingles").dropDuplicates(["node"]), "compared-texts")
+    # The texts to compare are picked by a stored list, which is sent to all executors if it is small.
+    ends = materialize(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "compared-nodes")
+    wanted = rows.select("node", "shingles").join(ends, "node", "left_semi")
+    texts = materialize(wanted.dropDuplicates(["node"]), "compared-texts")
     side = lambda name: texts.select(F.col("node").alias(name), F.col("shingles").alias(f"shingles_{name}"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "shingles_a", "shingles_b")
     return joined.mapInArrow(compare, "a binary, b binary")
@@ -227,15 +226,15 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     ``label`` tells classes apart. ``class_id``, the smallest doc_id of the class, does so only
     where every row has an id of its own.
     """
-    rows = shingled(docs)
+    rows = materialize(shingled(docs), "shingles")
     idf = shingle_weights(rows)
-    members = materialize(rows.select("doc_id", "node"), "texts")
+    members = rows.select("doc_id", "node")
     signed = materialize(signatures(rows, idf), "signatures")
     shared = materialize(shared_buckets(signed), "shared-buckets")
 
     def links(pairs: DataFrame) -> DataFrame:
         likely = materialize(alike(pairs, signed, LIKELY).select("a", "b"), "likely-pairs")
-        return materialize(verified(likely, rows, signed, idf, least), "links")
+        return materialize(verified(likely, rows, idf, least), "links")
 
     heads = shared.where(F.col("node") != F.col("head"))
     to_heads = links(heads.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct())
