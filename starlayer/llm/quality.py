@@ -13,6 +13,9 @@ estimate from, only the simple limits apply. A NULL language or source is a valu
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +35,25 @@ SPREAD_FLOORS = {"length": 0.5, "word_length": 0.5, "symbols": 0.7, "dup_lines":
 CORE_SHARE = 0.75
 STEPS = 3
 MIN_GROUP = 200
+# Tables of groups and their estimates up to this many rows are sent to all executors (about 50 MB).
+SMALL_TABLE_ROWS = 100_000
 # For five normal variables: what the covariance of the innermost 75% is multiplied by to estimate
 # that of all, and the squared distance that one in ten thousand exceeds.
 CONSISTENCY = 1.41
 CUTOFF = 25.74
 
 
+def run_hash(*words: Column) -> Column:
+    return F.xxhash64(*words)
+
+
 def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the columns of ``COUNTS`` (long), which replace columns of these names.
 
     ``n_repeat_words`` counts the words that lie in a run of three words found at least twice in
     the text. Each run becomes one long, its hash in the high part and its position in the low
-    part, so that one sort of plain longs brings equal runs together. Two different runs of one
-    text meet in the same hash with a probability below one in a million at 20,000 words.
+    part, so that one sort of plain longs brings equal runs together. Where hashes agree, the words
+    themselves are compared, since in very long texts different runs meet in the same hash.
     """
     word_list, line_list, runs, hits = tx.unused(docs, "_words", "_lines", "_runs", "_hits")
     kept = [F.col(c) for c in docs.columns if c.lower() not in COUNTS]
@@ -52,14 +61,21 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     n = F.col("n_words")
 
     def run_key(word: Column, i: Column) -> Column:
-        run = F.xxhash64(word, *[F.get(F.col(word_list), i + k) for k in range(1, WINDOW)])
+        run = run_hash(word, *[F.get(F.col(word_list), i + k) for k in range(1, WINDOW)])
         high = F.shiftrightunsigned(run, 2)
         return high - high % F.size(word_list) + i
 
+    def same_words(key: Column, other: Column) -> Column:
+        word = lambda k, step: F.get(F.col(word_list), (k % n).cast("int") + step)
+        return reduce(and_, [word(key, step) == word(other, step) for step in range(WINDOW)])
+
     def repeated(key: Column, i: Column) -> Column:
-        run = key - key % n
-        before, after = F.get(F.col(runs), i - 1), F.get(F.col(runs), i + 1)
-        return (run == before - before % n) | (run == after - after % n)
+        run, around = key - key % n, [F.get(F.col(runs), i - 1), F.get(F.col(runs), i + 1)]
+        meets = [F.coalesce(run == other - other % n, F.lit(False)) for other in around]
+        equal = [meet & same_words(key, other) for meet, other in zip(meets, around)]
+        # Between two equal runs may lie another one with their hash.
+        farther = lambda: F.exists(runs, lambda other: (run == other - other % n) & (other != key) & same_words(key, other))
+        return F.when(equal[0] | equal[1], True).when(meets[0] | meets[1], farther()).otherwise(False)
 
     def newly_covered(start: Column, i: Column) -> Column:
         following = F.get(F.col(hits), i + 1)
@@ -73,6 +89,7 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
     keyed = split.select(
         *kept,
+        word_list,
         F.size(word_list).cast("long").alias("n_words"),
         F.char_length(F.array_join(word_list, "")).cast("long").alias("word_chars"),
         "n_symbols",
@@ -184,6 +201,12 @@ def _compared(pools: DataFrame) -> DataFrame:
     return pools.unionByName(pools.select("group", F.lit("all").alias("pool"))).distinct()
 
 
+def _beside(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows with a table of one row, or a few, for each pool or group. As a rule it is small and is
+    sent to all executors, so that a large pool isn't gathered in one task; otherwise both are shuffled."""
+    return rows.join(F.broadcast(table) if table.count() <= SMALL_TABLE_ROWS else table, keys, how)
+
+
 def minimum_covariance(rows: DataFrame) -> DataFrame:
     """A robust centre ``m<i>`` and Cholesky factor ``l<i>_<j>`` for each ``pool`` of ``x<i>``.
 
@@ -197,11 +220,11 @@ def minimum_covariance(rows: DataFrame) -> DataFrame:
     )
     estimates = materialize(_factored(guesses))
     for _ in range(STEPS):
-        measured = rows.join(estimates.drop("n"), "pool").withColumn("d2", _distance([F.col(f"x{i}") for i in DIMENSIONS]))
-        nearest = measured.groupBy("pool", "start").agg(
-            F.percentile_approx("d2", CORE_SHARE, 1000).alias("core")
+        measured = _beside(rows, estimates.drop("n"), ["pool"]).withColumn("d2", _distance([F.col(f"x{i}") for i in DIMENSIONS]))
+        nearest = materialize(
+            measured.groupBy("pool", "start").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("core"))
         )
-        core = measured.join(nearest, ["pool", "start"]).where(F.col("d2") <= F.col("core"))
+        core = _beside(measured, nearest, ["pool", "start"]).where(F.col("d2") <= F.col("core"))
         estimates = materialize(_factored(_moments(core, "pool", "start")))
     best = estimates.groupBy("pool").agg(F.min_by(F.struct(*estimates.drop("pool").columns), "log_det").alias("e"))
     return best.select("pool", "e.*")
@@ -215,16 +238,14 @@ def judged(counted: DataFrame) -> DataFrame:
     own_group, estimate = tx.unused(counted, "_group", "_estimate")
     group = F.to_json(F.struct("lang", "source"))
     pools = materialize(_pools(counted, group))
-    rows = (
-        counted.where(~base_failed())
-        .select(group.alias("group"), *[x.cast("double").alias(f"x{i}") for i, x in enumerate(_statistics())])
-        .join(_compared(pools), "group")
-        .drop("group")
+    passed = counted.where(~base_failed()).select(
+        group.alias("group"), *[x.cast("double").alias(f"x{i}") for i, x in enumerate(_statistics())]
     )
-    estimates = pools.join(minimum_covariance(rows), "pool").where(F.col("n") >= CORE_SHARE * MIN_GROUP)
+    rows = _beside(passed, _compared(pools), ["group"]).drop("group")
+    estimates = materialize(pools.join(minimum_covariance(rows), "pool").where(F.col("n") >= CORE_SHARE * MIN_GROUP))
     fields = [f for f in estimates.columns if f not in ("pool", "group", "start", "n", "log_det")]
     by_group = estimates.select(F.col("group").alias(own_group), F.struct(*fields).alias(estimate))
-    joined = counted.withColumn(own_group, group).join(by_group, own_group, "left")
+    joined = _beside(counted.withColumn(own_group, group), by_group, [own_group], "left")
     near = _distance(_statistics(), f"{estimate}.") <= CUTOFF * CONSISTENCY
     return joined.select(
         *[F.col(c) for c in counted.columns if c.lower() not in ("base_failed", "kept")],

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlayer.functions.temporal import bind
 from starlayer.llm import text as tx
 from starlayer.sources.inputs import table_path
 
@@ -76,22 +77,23 @@ def _matches(text: Column, pattern: str, rank: int, kind: str) -> Column:
     functions do not return.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(F.split(text, pattern).alias("between"), found.alias("found"))
-
-    def place(state: Column, step: Column) -> Column:
-        start = state["at"] + F.char_length(step["between"])
-        end = start + F.char_length(step["found"])
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-            step["found"].alias("found"),
+    nothing = F.array().cast(f"array<{SPAN}>")
+
+    def spans(found: Column) -> Column:
+        # The piece after the last match has no match of its own.
+        between = F.slice(F.split(text, pattern), F.lit(1), F.size(found))
+        lengths = F.zip_with(between, found, lambda gap, match: F.char_length(gap) + F.char_length(match))
+        ends = tx.running(lengths, F.lit(0), lambda a, b: a + b)
+        return F.zip_with(
+            found,
+            ends,
+            lambda match, end: F.struct(
+                (end - F.char_length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
+                match.alias("found"),
+            ),
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    nothing = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-    # The piece after the last match has no match of its own.
-    paired = F.slice(steps, F.lit(1), F.size(found))
-    return F.when(F.size(found) > 0, F.aggregate(paired, start, place, lambda s: s["spans"])).otherwise(nothing)
+    return bind(found, lambda known: F.when(F.size(known) > 0, spans(known)).otherwise(nothing))
 
 
 def _random_part(candidate: Column, cls: CharacterClass) -> Column:
@@ -186,9 +188,20 @@ def with_secrets(
     random = F.concat(*[_random_spans(text, len(BASE_KINDS) + i, c, allowed) for i, c in enumerate(classes)])
     (found,) = tx.unused(docs, "_random")
     kept = [F.col(c) for c in docs.columns if c.lower() not in ("known_secrets", "random_secrets")]
-    covered = lambda r: F.exists("known_secrets", lambda k: (k["start"] <= r["start"]) & (k["end"] >= r["end"]))
+    is_known = lambda s: s["rank"] < len(BASE_KINDS)
+
+    def uncovered(spans: Column) -> Column:
+        """Random strings that end behind all known secrets that start no later."""
+        known_ends = F.transform(spans, lambda s: F.when(is_known(s), s["end"]).otherwise(0))
+        ends = tx.running(known_ends, F.lit(0), F.greatest)
+        return bind(ends, lambda reach: F.filter(spans, lambda s, i: ~is_known(s) & (F.get(reach, i) < s["end"])))
+
     return docs.select(*kept, known.alias("known_secrets"), random.alias(found)).select(
-        *kept, "known_secrets", F.array_sort(F.filter(found, lambda r: ~covered(r))).alias("random_secrets")
+        *kept,
+        "known_secrets",
+        F.when(F.size(found) > 0, bind(F.array_sort(F.concat("known_secrets", found)), uncovered))
+        .otherwise(F.col(found))
+        .alias("random_secrets"),
     )
 
 
