@@ -6,9 +6,9 @@ with a probability equal to their weighted similarity. Documents that agree on a
 draws meet in a bucket, and the exact similarity decides whether they are linked.
 
 Texts that differ only in case and white space are one text from the start. Each text is compared
-with the heads of its buckets, which are drawn anew for each band, and linked texts form classes. Only
-texts of a bucket that are still in different classes are then paired with each other. All pairs that
-the draws make likely are verified exactly. At the least similarity of 0.8 fewer than one pair in a
+with the heads of its buckets, which are drawn anew for each band, and linked texts form classes. In
+buckets that still hold several classes, texts of different ones are then paired if they share one of
+their rarest shingles, as all similar texts do. All pairs that the draws make likely are verified exactly. At the least similarity of 0.8 fewer than one pair in a
 thousand shares no bucket.
 
 Texts without five words are one shingle; texts without words are equal to each other. A NULL text
@@ -93,6 +93,17 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return common / max(float(a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64)) - common, 1e-9)
 
 
+def rarest(shingles: np.ndarray, weights: np.ndarray, idf: np.ndarray, least: float) -> np.ndarray:
+    """The rarest shingles of a text, of which every text at least so similar has one among its own.
+
+    In the order of rarity, the first shingle that two similar texts share has all their common weight at
+    or behind it, and that is at least the share ``least`` of either text.
+    """
+    order = np.lexsort((shingles, -idf[shingles & (FREQUENCY_BUCKETS - 1)]))
+    behind = weights[order][::-1].cumsum(dtype=np.float64)[::-1]
+    return shingles[order][behind >= (least - 1e-6) * behind[0]]
+
+
 @lru_cache(1)
 def sampler() -> Sampler:
     """One sampler for each worker process."""
@@ -134,9 +145,9 @@ class Sampler:
         return bands, (mixed >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
-def signatures(rows: DataFrame, idf: np.ndarray) -> DataFrame:
-    """node, doc_id, bands (one hash each) and draws (one byte each) of each distinct text with
-    words; doc_id is the smallest that has the text."""
+def signatures(rows: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """node, bands (one hash each), draws (one byte each) and rarest shingles of each distinct text with
+    words."""
 
     def sample(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -145,19 +156,17 @@ def signatures(rows: DataFrame, idf: np.ndarray) -> DataFrame:
         for batch in batches:
             # A filter in the query would be evaluated on the text, once more for each word.
             batch = batch.filter(pc.greater(pc.list_value_length(batch["shingles"]), 0))
-            found = [sampler().signature(*weighted(s, idf)) for s in _arrays(batch["shingles"])]
+            texts = [weighted(s, idf) for s in _arrays(batch["shingles"])]
+            found = [sampler().signature(*text) for text in texts]
             bands = pa.array([f[0] for f in found], pa.list_(pa.int64()))
             draws = pa.array([f[1] for f in found], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["doc_id"], bands, draws], names=["node", "doc_id", "bands", "draws"]
-            )
+            rare = pa.array([rarest(*text, idf, least) for text in texts], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["node"], bands, draws, rare], names=["node", "bands", "draws", "rarest"])
 
-    drawn = rows.select("node", "doc_id", "shingles").mapInArrow(
-        sample, "node binary, doc_id long, bands array<long>, draws binary"
-    )
-    return drawn.groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("draws").alias("draws")
+    drawn = rows.select("node", "shingles").mapInArrow(
+        sample, "node binary, bands array<long>, draws binary, rarest array<int>"
     )
+    return drawn.groupBy("node").agg(*[F.first(c).alias(c) for c in ("bands", "draws", "rarest")])
 
 
 def alike(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
@@ -188,12 +197,12 @@ def verified(pairs: DataFrame, rows: DataFrame, idf: np.ndarray, least: float) -
             near = pa.array([similarity(weighted(a, idf), weighted(b, idf)) >= least for a, b in both], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(near)
 
-    # The texts to compare are picked by a stored list, which is sent to all executors if it is small.
-    ends = materialize(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "compared-nodes")
+    # Both sides grow with the corpus, so neither is ever sent to all executors.
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().hint("merge")
     wanted = rows.select("node", "shingles").join(ends, "node", "left_semi")
     texts = materialize(wanted.dropDuplicates(["node"]), "compared-texts")
     side = lambda name: texts.select(F.col("node").alias(name), F.col("shingles").alias(f"shingles_{name}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "shingles_a", "shingles_b")
+    joined = pairs.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b").select("a", "b", "shingles_a", "shingles_b")
     return joined.mapInArrow(compare, "a binary, b binary")
 
 
@@ -205,19 +214,24 @@ def shared_buckets(signed: DataFrame) -> DataFrame:
     return placed.join(heads.where(F.col("n") > 1).drop("n"), ["band", "bucket"])
 
 
-def pairs_across(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts that share a bucket but are in different classes."""
-    labelled = shared.join(classes, "node", "left").select(
-        "band", "bucket", "node", F.coalesce("label", "node").alias("label")
+def pairs_across(shared: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts in buckets of several classes that may still be similar.
+
+    A bucket may hold thousands of texts that have much in common and are yet different. They aren't all
+    paired: only texts of different classes that share one of their rarest shingles are.
+    """
+    labelled = shared.join(classes, "node", "left").select("band", "bucket", "node", F.coalesce("label", "node").alias("label"))
+    several = lambda rows, *by: (
+        rows.groupBy(*by).agg(F.min("label").alias("low"), F.max("label").alias("high")).where(F.col("low") != F.col("high")).select(*by)
     )
-    mixed = labelled.groupBy("band", "bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    open_ = materialize(
-        labelled.join(mixed.where(F.col("low") != F.col("high")).select("band", "bucket"), ["band", "bucket"]),
-        "open-buckets",
+    open_ = labelled.join(several(labelled, "band", "bucket"), ["band", "bucket"]).select("node", "label").distinct()
+    rare = materialize(
+        signed.select("node", "rarest").join(open_, "node").select("node", "label", F.explode("rarest").alias("shingle")), "rare-shingles"
     )
-    left = open_.select("band", "bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
-    right = open_.select("band", "bucket", F.col("node").alias("b"), F.col("label").alias("label_b"))
-    return left.join(right, ["band", "bucket"]).where(F.col("label_a") < F.col("label_b")).select("a", "b").distinct()
+    met = materialize(rare.join(several(rare, "shingle"), "shingle"), "shared-rare-shingles")
+    left = met.select("shingle", F.col("node").alias("a"), F.col("label").alias("label_a"))
+    right = met.select("shingle", F.col("node").alias("b"), F.col("label").alias("label_b"))
+    return left.join(right, "shingle").where(F.col("label_a") < F.col("label_b")).select("a", "b").distinct()
 
 
 def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -229,7 +243,7 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     rows = materialize(shingled(docs), "shingles")
     idf = shingle_weights(rows)
     members = rows.select("doc_id", "node")
-    signed = materialize(signatures(rows, idf), "signatures")
+    signed = materialize(signatures(rows, idf, least), "signatures")
     shared = materialize(shared_buckets(signed), "shared-buckets")
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -238,7 +252,7 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     heads = shared.where(F.col("node") != F.col("head"))
     to_heads = links(heads.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct())
-    others = links(pairs_across(shared, connected_components(to_heads)))
+    others = links(pairs_across(shared, connected_components(to_heads), signed))
     classes = connected_components(to_heads.union(others))
     labelled = members.join(classes, "node", "left").select("doc_id", "node", F.coalesce("label", "node").alias("label"))
     sizes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))

@@ -150,3 +150,18 @@ def test_draws_hardly_ever_rule_out_a_near_copy():
     n, p = near_copies.BANDS * near_copies.ROWS, near_copies.SIMILARITY
     lost = sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n) if k / n < near_copies.LIKELY)
     assert lost < 1e-5
+
+
+def test_similar_texts_share_one_of_their_rarest_shingles():
+    rng = np.random.default_rng(8)
+    idf = rng.random(near_copies.FREQUENCY_BUCKETS).astype(np.float32).round(1) + np.float32(0.1)
+    similar = 0
+    for _ in range(2000):
+        base = rng.integers(-(2**31), 2**31, rng.integers(1, 60)).astype(np.int32)
+        other = np.where(rng.random(len(base)) < 0.1, rng.integers(0, 9, len(base)).astype(np.int32), base)
+        a, b = (near_copies.weighted(s, idf) for s in (base, other))
+        if near_copies.similarity(a, b) >= 0.8:
+            similar += 1
+            rare = [set(near_copies.rarest(*text, idf, 0.8).tolist()) for text in (a, b)]
+            assert rare[0] & rare[1]
+    assert similar > 200
