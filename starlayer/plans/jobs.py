@@ -328,6 +328,28 @@ def table_vacuum(
     )
 
 
+DEFAULT_RESTORE_TIME = dt.datetime(2024, 3, 1)
+
+
+def table_restore(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.datetime = DEFAULT_RESTORE_TIME,
+    now: dt.datetime = DEFAULT_VACUUM_TIME,
+    root: str | None = None,
+) -> DataFrame:
+    """Roll all tables back to how they stood at ``as_of``, where their old files still exist: the log rows
+    of the new versions are stored as the table ``restored_versions``. Returns the outcome per table."""
+    from starlayer.sources import commit_log as C
+
+    log = inputs.commit_log(spark, source_dir)
+    report = materialize(C.restore_report(log, inputs.file_listing(spark, source_dir), as_of), "restore-report")
+    rows = C.restore_log_rows(log, report, as_of, now)
+    store = TableStore(spark, root or scratch_root(spark, "table_restore"), {"restored_versions": rows.schema})
+    store.overwrite("restored_versions", rows)
+    return report
+
+
 def table_size_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from starlayer.sources import commit_log as C
 
@@ -594,6 +616,13 @@ def shape_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     return guesses
 
 
+def shape_keywords(spark: SparkSession, source_dir: str, top_n: int = 20) -> DataFrame:
+    """The words that set the witness texts of each shape apart from those of all others."""
+    from starlayer.operators import keywords
+
+    return keywords.shape_keywords(inputs.read_input(spark, source_dir, "described_reports"), top_n)
+
+
 def _landed_pages(spark: SparkSession, source_dir: str, root: str):
     from starlayer.streaming import pages as SP
     from starlayer.streaming import reports as S

@@ -115,6 +115,48 @@ def files_under_roots(listing: DataFrame, log: DataFrame) -> DataFrame:
     return per_file.where(~hidden)
 
 
+def restore_differences(log: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Files that are live at a table's version of that time or now: ``then`` and ``now`` tell which."""
+    side = lambda files, name: files.select("table_path", "file_path", "size_bytes", "num_records", F.lit(True).alias(name))
+    then, now = side(table_as_of(log, as_of), "then"), side(table_live_files(log), "now").drop("size_bytes", "num_records")
+    return then.join(now, ["table_path", "file_path"], "full").fillna(False, ["then", "now"])
+
+
+def restore_report(log: DataFrame, listing: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """What rolling each table back to a moment takes, and whether its old files still allow it."""
+    listed = listing.select("file_path").distinct().withColumn("listed", F.lit(True))
+    by_table = restore_differences(log, as_of).join(listed, "file_path", "left").groupBy("table_path").agg(
+        F.count_if(F.col("then") & ~F.col("now")).alias("files_to_add"),
+        F.count_if(~F.col("then") & F.col("now")).alias("files_to_remove"),
+        F.count_if(F.col("then") & F.col("listed").isNull()).alias("missing_files"),
+    )
+    versions = versions_as_of(log, as_of).withColumnRenamed("version", "target_version").join(
+        current_versions(log).withColumnRenamed("version", "current_version"), "table_path"
+    )
+    counts = ["files_to_add", "files_to_remove", "missing_files"]
+    changed = F.col("files_to_add") + F.col("files_to_remove") > 0
+    outcome = F.when(F.col("missing_files") > 0, "blocked").when(changed, "restored").otherwise("unchanged")
+    return (
+        versions.join(by_table, "table_path", "left")
+        .fillna(0, counts)
+        .select("table_path", "current_version", "target_version", *counts, outcome.alias("outcome"))
+    )
+
+
+def restore_log_rows(log: DataFrame, report: DataFrame, as_of: dt.datetime, now: dt.datetime) -> DataFrame:
+    """The log rows of the version that follows the current one of each restored table."""
+    restored = report.where("outcome = 'restored'").select("table_path", (F.col("current_version") + 1).alias("version"))
+    changed = restore_differences(log, as_of).where(F.col("then") != F.col("now")).join(restored, "table_path")
+    rows = changed.withColumns(
+        {
+            "committed_at": F.lit(now).cast("timestamp_ntz"),
+            "operation": F.lit("RESTORE"),
+            "action": F.when(F.col("then"), F.lit(ADD)).otherwise(F.lit(REMOVE)),
+        }
+    )
+    return rows.select("table_path", "version", "committed_at", "operation", "action", "file_path", "size_bytes", "num_records")
+
+
 def missing_live_files(log: DataFrame, listing: DataFrame) -> DataFrame:
     """Live files of each table's current version that the listing lacks."""
     listed = listing.select("file_path").distinct()
