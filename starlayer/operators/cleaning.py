@@ -134,6 +134,13 @@ def landed_silver_rows(bronze: DataFrame, as_of: dt.date, keep: list[str] | None
     return complete(enrich_reports(bronze, as_of, keep, with_moon=True))
 
 
+def silver_with_pictures(bronze: DataFrame, as_of: dt.date) -> DataFrame:
+    """Silver with ``picture_urls``: the distinct ``report_url`` values of all landed rows that merge
+    into a report with pictures, in ascending order. Other reports have an empty list."""
+    urls = F.array_sort(F.collect_set(F.when(F.col("images") == "Yes", F.col("report_url"))))
+    return landed_silver_rows(bronze, as_of, ["report_url"]).groupBy(*SILVER.fieldNames()).agg(urls.alias("picture_urls"))
+
+
 QUARANTINE_REASONS = ("country", "timestamp", "year", "incomplete")
 
 

@@ -17,7 +17,7 @@ from starlayer.sources import inputs
 from starlayer.plans.materialize import materialize
 from starlayer.plans.refresh import build_star
 from starlayer.sources.tables import TableStore, scratch_root
-from starlayer.schemas import DIMENSIONS
+from starlayer.schemas import DIMENSIONS, SILVER_WITH_PICTURES
 from starlayer.schemas import SILVER as SILVER_SCHEMA
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -280,6 +280,27 @@ def bronze_ingest_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan(inputs.web_pages(spark, source_dir)).rejects
 
 
+def silver_picture_links(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Replace stored silver by the reports on the fetched pages, with links to those that have
+    pictures; return the stored rows."""
+    from starlayer.sources import pages as P
+
+    rows = P.linked_rows(P.page_latest_fetch(inputs.web_pages(spark, source_dir)))
+    linked = rows.withColumn("report_url", P.absolute_link("page_url", "row_link"))
+    store = TableStore(spark, root or scratch_root(spark, "silver_picture_links"), {"silver": SILVER_WITH_PICTURES})
+    store.overwrite("silver", cleaning.silver_with_pictures(linked, as_of))
+    return store.read("silver")
+
+
+def sighting_rate_model(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How moonlight, season and weekday each change the number of reports per day."""
+    from starlayer.operators import rates
+
+    return rates.rate_ratios(rates.daily_counts(silver(spark, source_dir, as_of)))
+
+
 DEFAULT_SNAPSHOT_TIME = dt.datetime(2024, 6, 1)
 DEFAULT_VACUUM_TIME = dt.datetime(2025, 1, 1)
 

@@ -58,6 +58,9 @@ SILVER = _struct(
     ]
 )
 
+# Silver with the addresses of the reports that have pictures.
+SILVER_WITH_PICTURES = T.StructType([*SILVER.fields, T.StructField("picture_urls", T.ArrayType(S, False), True)])
+
 # Each dimension: id column and the silver attributes it holds.
 DIMENSIONS: dict[str, tuple[str, list[str]]] = {
     "dim_location": ("location_id", ["city", "state", "country"]),
