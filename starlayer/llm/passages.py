@@ -21,8 +21,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starlayer.llm import text as tx
 from starlayer.plans.materialize import materialize
@@ -71,8 +73,6 @@ def _word_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
 def _batch(found: list[tuple], schema: str):
     """An Arrow batch of the rows of several documents: doc_id, which may be NULL, and document are
     single values, the other columns arrays."""
-    import pyarrow as pa
-
     names, kinds = zip(*(column.split() for column in schema.split(", ")))
     types = [{"long": pa.int64(), "int": pa.int32()}[kind] for kind in kinds]
     rows = pa.array(np.repeat(np.arange(len(found)), [len(f[-1]) for f in found]))
@@ -134,12 +134,12 @@ def windows_of(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of at least ``min_words`` words that stand earlier in the corpus too.
 
-    Returns doc_id, start, end (code points, end exclusive), n_words, and kept_doc_id with
-    kept_start: where the passage's first ``min_words`` words occur earliest.
+    Returns doc_id, document (a hash of doc_id and text), start, end (code points, end exclusive), n_words,
+    and kept_doc_id with kept_start: where the passage's first ``min_words`` words occur earliest.
     """
     text = tx.whole("text")
     texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", text).alias("document"), text.alias("text")
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("long"), text).alias("document"), text.alias("text")
     )
     place = F.struct("doc_id", "document", "word", "start")
     # The earliest occurrence lies in another document or ends before this one starts.
@@ -181,30 +181,49 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             (F.max("to") - F.min("word")).alias("n_words"),
             F.min_by(F.struct("first", "anchor", "stretch"), "word").alias("head"),
         )
-        .select("doc_id", "start", "end", "n_words", "head.*")
+        .select("doc_id", "document", "start", "end", "n_words", "head.*")
     )
     # The first window of a repeated stretch may occur earlier still, in a different stretch.
     earlier = single.where("offset = 0").groupBy("anchor", "stretch").agg(F.min("first").alias("earlier"))
     kept = F.coalesce("earlier", "first")
     return passages.join(earlier, ["anchor", "stretch"], "left").select(
-        "doc_id", "start", "end", "n_words", kept["doc_id"].alias("kept_doc_id"), kept["start"].alias("kept_start")
+        "doc_id", "document", "start", "end", "n_words", kept["doc_id"].alias("kept_doc_id"), kept["start"].alias("kept_start")
     )
 
 
-def cut_spans(text: Column, spans: Column) -> Column:
-    """``text`` without the given spans, an ascending array of structs of start and end."""
-    steps = F.concat(spans, F.array(F.struct(F.char_length(text).alias("start"), F.lit(0).alias("end"))))
-    parts = F.transform(
-        steps,
-        lambda s, i: F.substring(
-            text,
-            F.when(i > 0, F.get(steps, i - 1)["end"]).otherwise(0) + 1,
-            s["start"] - F.when(i > 0, F.get(steps, i - 1)["end"]).otherwise(0),
-        ),
+def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """All documents without their repeated passages; the earliest occurrence of each stays.
+
+    ``removed`` holds the start and end of what was cut, in code points of the original text, in ascending
+    order: empty where nothing was, and the text is then unchanged, NULL included. Other columns and repeated
+    rows stay. Documents and passages meet by doc_id and a hash of the text, so rows with the same doc_id or
+    none keep their own passages.
+    """
+    document, parts = tx.unused(docs, "_document", "_parts")
+    text = tx.whole("text")
+    found = repeated_passages(docs, min_words)
+    cuts = found.groupBy("document").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(parts))
+    marked = docs.drop("removed").withColumn(document, F.xxhash64(F.col("doc_id").cast("long"), text))
+    joined = marked.join(cuts.withColumnRenamed("document", document), document, "left")
+    removed = F.coalesce(parts, F.array().cast("array<struct<start: int, end: int>>"))
+    return (
+        joined.withColumn("removed", removed)
+        .withColumn("text", F.when(F.size("removed") > 0, without_spans("text", "removed")).otherwise(F.col("text")))
+        .drop(document, parts)
     )
-    return F.array_join(parts, "")
+
+
+@F.arrow_udf(T.StringType())
+def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Texts without the given spans, which are in ascending order and don't overlap."""
+    out = []
+    for text, cut in zip(texts.to_pylist(), spans.to_pylist()):
+        starts = [0, *(s["end"] for s in cut or [])]
+        ends = [*(s["start"] for s in cut or []), None]
+        out.append(None if text is None else "".join(text[a:b] for a, b in zip(starts, ends)))
+    return pa.array(out, pa.string())
 
 
 def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """All passages of 50 words or more that repeat an earlier document."""
-    return repeated_passages(spark.read.parquet(table_path(source_dir, "documents")))
+    return repeated_passages(spark.read.parquet(table_path(source_dir, "documents"))).drop("document")

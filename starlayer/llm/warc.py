@@ -25,8 +25,10 @@ from starlayer.sources.inputs import table_path
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
-# The dictionary is fitted to the first records of an archive, up to this many bytes.
-SAMPLE_BYTES = 2 << 20
+# The dictionary is fitted to the beginnings of records, where pages of a site are most alike, in parts of this
+# size. Records are held back until there are enough parts, or until the records take up too much memory.
+PART_BYTES, PARTS_PER_RECORD = 4 << 10, 4
+SAMPLE_BYTES, HELD_BYTES = 2 << 20, 64 << 20
 LEVEL = 3
 MIN_REVISIT_BYTES = 0
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,11 +66,15 @@ def write_archive(file, records: Iterable[bytes]) -> int:
     dictionary from have none."""
     import zstandard
 
-    records, samples, size, n = iter(records), [], 0, 0
+    records, held, samples, n = iter(records), [], [], 0
+    sampled = held_bytes = 0
     for item in records:
-        samples.append(item)
-        size += len(item)
-        if size >= SAMPLE_BYTES:
+        held.append(item)
+        held_bytes += len(item)
+        for start in range(0, min(len(item), PARTS_PER_RECORD * PART_BYTES), PART_BYTES):
+            samples.append(item[start : start + PART_BYTES])
+            sampled += len(samples[-1])
+        if sampled >= SAMPLE_BYTES or held_bytes >= HELD_BYTES:
             break
     try:
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples)
@@ -76,7 +82,7 @@ def write_archive(file, records: Iterable[bytes]) -> int:
     except zstandard.ZstdError:
         dictionary = None
     compressor = zstandard.ZstdCompressor(LEVEL, dict_data=dictionary)
-    for part in (samples, records):
+    for part in (held, records):
         for item in part:
             file.write(compressor.compress(item))
             n += 1

@@ -88,6 +88,15 @@ def test_token_files_keep_order_and_ids(spark, scratch):
     assert token_files.read_token_files(empty, scratch).count() == 0
 
 
+def test_archives_have_a_dictionary_whatever_comes_first():
+    rng = random.Random(6)
+    page = lambda n: ("<html><head><title>Reports</title></head>" + " ".join(f"<p>{rng.random()}</p>" for _ in range(n))).encode()
+    records = [page(15_000) for _ in range(6)] + [page(8) for _ in range(2000)]
+    file = io.BytesIO()
+    assert warc.write_archive(file, records) == len(records)
+    assert int.from_bytes(file.getvalue()[:4], "little") == warc.DICTIONARY_FRAME
+
+
 def test_archives_round_trip_with_revisits(spark, scratch):
     html = [None, "", "<p>é</p>", "<p>é</p>", "<p>é</p>", *(f"<p>page {i} {'x' * i}</p>" for i in range(200))]
     pages = spark.createDataFrame([(i, f"http://a/{i}\r\nX: y", h) for i, h in enumerate(html)], "page_id long, url string, html string")
