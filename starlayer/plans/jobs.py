@@ -17,7 +17,7 @@ from starlayer.sources import inputs
 from starlayer.plans.materialize import materialize
 from starlayer.plans.refresh import build_star
 from starlayer.sources.tables import TableStore, scratch_root
-from starlayer.schemas import DIMENSIONS, SILVER_WITH_PICTURES
+from starlayer.schemas import DIMENSIONS, SILVER_WITH_PICTURES, SITE_TABLES
 from starlayer.schemas import SILVER as SILVER_SCHEMA
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -553,6 +553,28 @@ def star_incremental_refresh(
     return star.rebuild_silver(tables.pop("fact"), tables, with_ids=True)
 
 
+DEFAULT_SITE_CUTOFF = dt.datetime(2024, 4, 1)
+
+
+def site_changes_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    cutoff: dt.datetime = DEFAULT_SITE_CUTOFF,
+    root: str | None = None,
+) -> DataFrame:
+    """Land the pages fetched before ``cutoff``, then what the later fetches changed, withdrawn reports
+    included; returns the stored fact with its ids and the attributes they stand for."""
+    from starlayer.plans import refresh, site_changes
+
+    store = TableStore(spark, root or scratch_root(spark, "site_changes_refresh"), dict(SITE_TABLES))
+    pages = inputs.web_pages(spark, source_dir)
+    site_changes.land_changes(store, pages.where(F.col("fetched_at") < F.lit(cutoff)), as_of)
+    site_changes.land_changes(store, pages, as_of)
+    tables = refresh.read_star(store)
+    return star.rebuild_silver(tables.pop("fact"), tables, with_ids=True)
+
+
 DEFAULT_INCREMENT_CUTOFFS = (dt.datetime(2024, 4, 1), dt.datetime(2024, 8, 1))
 
 

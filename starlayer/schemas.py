@@ -98,3 +98,11 @@ TABLES: dict[str, T.StructType] = {
     **{name: _dimension_schema(name) for name in DIMENSIONS},
     "fact": FACT,
 }
+
+# The tables of a site whose pages are followed over time: bronze rows know their page, and two more
+# tables tell what was landed from each page and which pages a silver row came from.
+SITE_TABLES: dict[str, T.StructType] = TABLES | {
+    "bronze": _struct([*((c, S) for c in REPORT_COLUMNS), ("page_url", S)]),
+    "landed_pages": _struct([("page_url", S), ("page_id", L), ("links", L), ("digest", S)]),
+    "silver_origins": _struct([("silver_key", S), ("page_url", S)]),
+}

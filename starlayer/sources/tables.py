@@ -225,6 +225,25 @@ class TableStore:
         """Add rows to a table; the files that it has are neither read nor written."""
         return self._store(name, df, self.parts(name) or [], compact=False, vacuum=False, rebalance=True)
 
+    def rewrite(self, name: str, removed: DataFrame, added: DataFrame | None = None) -> int:
+        """Take out the rows whose values are among ``removed``, in its columns, and add others.
+
+        Only files that hold such rows are written again, without them. Rows with a NULL in one of these
+        columns stay. Returns the number of these files.
+        """
+        keys, files = removed.columns, self.files(name)
+        placed = self.read(name).select(*keys, F.col("_metadata.file_path").alias("_file"))
+        found = placed.join(removed, keys, "left_semi").select("_file").distinct().collect()
+        # Files are known by table, folder and name.
+        touched = {"/".join(r["_file"].split("/")[-3:]) for r in found}
+        parts = [self.read(name, sorted(touched)).join(removed, keys, "left_anti")] if touched else []
+        parts += [] if added is None else [self.conform(name, added)]
+        if parts:
+            rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            written = self._write(name, rows.hint("rebalance"))
+            self._publish({name: [*(file for file in files if file not in touched), written]})
+        return len(touched)
+
     # -- maintenance ---------------------------------------------------------------------
     def files(self, name: str) -> dict[str, int]:
         """Bytes of each data file that a table consists of."""
