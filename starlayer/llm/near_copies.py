@@ -38,6 +38,8 @@ VARIATES = 1 << 14
 # Share of equal draws from which two texts are compared exactly: five standard errors below the
 # least similarity.
 LIKELY = 0.6
+# Relative error allowed for in sums of weights.
+MARGIN = 1e-6
 SEED = 20_240_501
 
 
@@ -93,15 +95,24 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return common / max(float(a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64)) - common, 1e-9)
 
 
+def by_rarity(shingles: np.ndarray, weights: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a text, rarest first, and the text's weight from each of them on."""
+    order = np.lexsort((shingles, -idf[shingles & (FREQUENCY_BUCKETS - 1)]))
+    return shingles[order], weights[order][::-1].cumsum(dtype=np.float64)[::-1]
+
+
+def count_rarest(behind: np.ndarray, least: float) -> int:
+    return int((behind >= (least - MARGIN) * behind[0]).sum())
+
+
 def rarest(shingles: np.ndarray, weights: np.ndarray, idf: np.ndarray, least: float) -> np.ndarray:
     """The rarest shingles of a text, of which every text at least so similar has one among its own.
 
     In the order of rarity, the first shingle that two similar texts share has all their common weight at
     or behind it, and that is at least the share ``least`` of either text.
     """
-    order = np.lexsort((shingles, -idf[shingles & (FREQUENCY_BUCKETS - 1)]))
-    behind = weights[order][::-1].cumsum(dtype=np.float64)[::-1]
-    return shingles[order][behind >= (least - 1e-6) * behind[0]]
+    ordered, behind = by_rarity(shingles, weights, idf)
+    return ordered[: count_rarest(behind, least)]
 
 
 @lru_cache(1)
@@ -146,8 +157,10 @@ class Sampler:
 
 
 def signatures(rows: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
-    """node, bands (one hash each), draws (one byte each) and rarest shingles of each distinct text with
-    words."""
+    """node, bands (one hash each), draws (one byte each), rarest shingles and the weight from each of them
+    on (``behind``) of each distinct text with words."""
+
+    columns = ["node", "bands", "draws", "rarest", "behind"]
 
     def sample(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -160,13 +173,16 @@ def signatures(rows: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
             found = [sampler().signature(*text) for text in texts]
             bands = pa.array([f[0] for f in found], pa.list_(pa.int64()))
             draws = pa.array([f[1] for f in found], pa.binary())
-            rare = pa.array([rarest(*text, idf, least) for text in texts], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["node"], bands, draws, rare], names=["node", "bands", "draws", "rarest"])
+            ordered = [by_rarity(*text, idf) for text in texts]
+            rare = [count_rarest(behind, least) for _, behind in ordered]
+            first = pa.array([o[0][:n] for o, n in zip(ordered, rare)], pa.list_(pa.int32()))
+            behind = pa.array([o[1][:n] for o, n in zip(ordered, rare)], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch["node"], bands, draws, first, behind], names=columns)
 
     drawn = rows.select("node", "shingles").mapInArrow(
-        sample, "node binary, bands array<long>, draws binary, rarest array<int>"
+        sample, "node binary, bands array<long>, draws binary, rarest array<int>, behind array<double>"
     )
-    return drawn.groupBy("node").agg(*[F.first(c).alias(c) for c in ("bands", "draws", "rarest")])
+    return drawn.groupBy("node").agg(*[F.first(c).alias(c) for c in columns[1:]])
 
 
 def alike(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
@@ -214,24 +230,31 @@ def shared_buckets(signed: DataFrame) -> DataFrame:
     return placed.join(heads.where(F.col("n") > 1).drop("n"), ["band", "bucket"])
 
 
-def pairs_across(shared: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
+def pairs_across(shared: DataFrame, classes: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of texts in buckets of several classes that may still be similar.
 
     A bucket may hold thousands of texts that have much in common and are yet different. They aren't all
-    paired: only texts of different classes that share one of their rarest shingles are.
+    paired. Two texts can only be similar if, from the first of their rarest shingles that they share, both have
+    enough weight left. For the lighter text ``a`` that is more than ``least`` of its weight, so only its very rarest
+    shingles count.
     """
-    labelled = shared.join(classes, "node", "left").select("band", "bucket", "node", F.coalesce("label", "node").alias("label"))
+    labelled = shared.join(classes.hint("merge"), "node", "left").select("band", "bucket", "node", F.coalesce("label", "node").alias("label"))
     several = lambda rows, *by: (
         rows.groupBy(*by).agg(F.min("label").alias("low"), F.max("label").alias("high")).where(F.col("low") != F.col("high")).select(*by)
     )
-    open_ = labelled.join(several(labelled, "band", "bucket"), ["band", "bucket"]).select("node", "label").distinct()
+    open_ = labelled.join(several(labelled, "band", "bucket").hint("merge"), ["band", "bucket"]).select("node", "label").distinct()
+    weighed = signed.select("node", F.get("behind", F.lit(0)).alias("weight"), F.arrays_zip("rarest", "behind").alias("rare"))
     rare = materialize(
-        signed.select("node", "rarest").join(open_, "node").select("node", "label", F.explode("rarest").alias("shingle")), "rare-shingles"
+        weighed.join(open_.hint("merge"), "node").select("node", "label", "weight", F.inline("rare").alias("shingle", "behind")), "rare-shingles"
     )
-    met = materialize(rare.join(several(rare, "shingle"), "shingle"), "shared-rare-shingles")
-    left = met.select("shingle", F.col("node").alias("a"), F.col("label").alias("label_a"))
-    right = met.select("shingle", F.col("node").alias("b"), F.col("label").alias("label_b"))
-    return left.join(right, "shingle").where(F.col("label_a") < F.col("label_b")).select("a", "b").distinct()
+    both = 2 * least / (1 + least) - MARGIN
+    lighter = rare.where(F.col("behind") >= both * F.col("weight"))
+    left = lighter.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "label", "weight", "behind")])
+    right = rare.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "label", "weight", "behind")])
+    enough = F.least("behind_a", "behind_b") >= both / 2 * (F.col("weight_a") + F.col("weight_b"))
+    in_order = F.struct("weight_a", "node_a") < F.struct("weight_b", "node_b")
+    met = left.join(right.hint("merge"), "shingle").where((F.col("label_a") != F.col("label_b")) & in_order & enough)
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -252,7 +275,7 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     heads = shared.where(F.col("node") != F.col("head"))
     to_heads = links(heads.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct())
-    others = links(pairs_across(shared, connected_components(to_heads), signed))
+    others = links(pairs_across(shared, connected_components(to_heads), signed, least))
     classes = connected_components(to_heads.union(others))
     labelled = members.join(classes, "node", "left").select("doc_id", "node", F.coalesce("label", "node").alias("label"))
     sizes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))

@@ -1,8 +1,8 @@
 """Near-duplicate reports: same place and day, summaries with Jaccard similarity of word
-3-shingles at or above a threshold, clustered transitively.
+3-shingles at or above a threshold, clustered transitively. Shingles are compared by 64-bit hashes.
 
 Candidate pairs come from prefix filtering, which is exact: order every shingle set by one
-global order (here string order), keep the first ``|s| - ceil(t * |s|) + 1``
+global order (here that of the hashes), keep the first ``|s| - ceil(t * |s|) + 1``
 shingles, and any two sets with Jaccard >= t share at least one of those. Pairs are generated
 only within a (state, city, date, prefix shingle) group and then verified with the exact
 Jaccard, so no group emits all pairs of its place and day. Items with identical shingle sets
@@ -53,41 +53,43 @@ def prefix_length(set_size: Column, threshold: float) -> Column:
     return (set_size - F.ceil(_exact(threshold) * set_size) + 1).cast("int")
 
 
-def similar_pairs(items: DataFrame, threshold: float = 0.8) -> DataFrame:
+def similar_pairs(items: DataFrame, threshold: float = 0.8, checkpoint: bool = True) -> DataFrame:
     """Pairs (a, b) of item ids, a < b, in one block with shingle Jaccard >= ``threshold``.
 
-    ``items`` has ``item_id``, the block columns and ``shingles``.
+    ``items`` has ``item_id``, the block columns and ``shingles``. Items meet by hashes of their blocks and
+    prefix shingles alone; the sets themselves are only read for items that met another one.
     """
-    # Items with equal shingle sets link to one representative (the smallest id).
-    sets = items.withColumn("_sorted", F.sort_array("shingles")).withColumn(
-        "_set_key", F.xxhash64(*BLOCK, F.col("_sorted"))
-    )
-    reps = sets.groupBy(*BLOCK, "_set_key").agg(
-        F.min("item_id").alias("rep"), F.first("_sorted").alias("shingles")
+    sets = items.select("item_id", F.xxhash64(*BLOCK).alias("block"), F.sort_array("shingles").alias("shingles"))
+    # Shingle sets are kept sorted, so the global order is that of their values.
+    prefix = F.slice("shingles", 1, prefix_length(F.size("shingles"), threshold))
+    marked = sets.select(
+        "item_id",
+        F.xxhash64("block", "shingles").alias("set_key"),
+        F.transform(prefix, lambda shingle: F.xxhash64("block", shingle)).alias("prefix"),
     )
+    # Items with equal shingle sets link to one representative (the smallest id).
+    reps = marked.groupBy("set_key").agg(F.min("item_id").alias("rep"), F.first("prefix").alias("prefix"))
     exact = (
-        sets.join(reps.select(*BLOCK, "_set_key", "rep"), [*BLOCK, "_set_key"])
+        marked.select("item_id", "set_key")
+        .join(reps.select("set_key", "rep"), "set_key")
         .where(F.col("rep") != F.col("item_id"))
         .select(F.col("rep").alias("a"), F.col("item_id").alias("b"))
     )
 
-    # Shingle sets are kept sorted, so the global order is plain string order.
-    prefixed = reps.where(F.size("shingles") > 0).select(
-        *BLOCK,
-        "rep",
-        "shingles",
-        F.explode(F.slice("shingles", 1, prefix_length(F.size("shingles"), threshold))).alias("_token"),
-    )
-    left = prefixed.select(*BLOCK, "_token", F.col("rep").alias("a"), F.col("shingles").alias("sa"))
-    right = prefixed.select(*BLOCK, "_token", F.col("rep").alias("b"), F.col("shingles").alias("sb"))
-    candidates = (
-        left.join(right, [*BLOCK, "_token"])
-        .where(F.col("a") < F.col("b"))
-        .dropDuplicates(["a", "b"])
+    tokens = reps.select("rep", F.explode("prefix").alias("token"))
+    met = tokens.withColumnRenamed("rep", "a").join(tokens.withColumnRenamed("rep", "b"), "token")
+    candidates = met.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    if checkpoint:
+        candidates = materialize(candidates, "similar-candidates")
+    ends = candidates.select(F.col("a").alias("item_id")).union(candidates.select("b")).distinct()
+    members = sets.join(ends, "item_id", "left_semi")
+    side = lambda name: members.select(
+        F.col("item_id").alias(name), F.col("block").alias(f"block_{name}"), F.col("shingles").alias(f"shingles_{name}")
     )
-    inter = F.size(F.array_intersect("sa", "sb"))
-    union = F.size(F.array_union("sa", "sb"))
-    verified = candidates.where(inter >= _exact(threshold) * union).select("a", "b")
+    inter = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    union = F.size("shingles_a") + F.size("shingles_b") - inter
+    similar = (F.col("block_a") == F.col("block_b")) & (inter >= _exact(threshold) * union)
+    verified = candidates.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
     return verified.unionByName(exact)
 
 
@@ -98,7 +100,8 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
     to its label's own label (pointer jumping), so long chains converge in a logarithmic
     number of rounds. Labels only decrease and stay inside the component; at the fixed point
     they are constant on each component and equal its smallest id. Every round is
-    checkpointed so the lineage does not grow with the number of rounds.
+    checkpointed so the lineage does not grow with the number of rounds. Labels grow with the graph,
+    so they are never broadcast.
     """
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
@@ -109,12 +112,12 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
         "src", "node"
     )
     while True:
-        offered = both.join(labels, both["src"] == labels["node"]).groupBy("dst").agg(F.min("label").alias("offer"))
-        lowered = labels.join(offered, labels["node"] == offered["dst"], "left").select(
+        offered = both.join(labels.hint("merge"), both["src"] == labels["node"]).groupBy("dst").agg(F.min("label").alias("offer"))
+        lowered = labels.join(offered.hint("merge"), labels["node"] == offered["dst"], "left").select(
             "node", "label", F.least("label", F.coalesce("offer", "label")).alias("lowered")
         )
         parents = lowered.select(F.col("node").alias("_p"), F.col("lowered").alias("_pl"))
-        jumped = lowered.join(parents, lowered["lowered"] == parents["_p"], "left").select(
+        jumped = lowered.join(parents.hint("merge"), lowered["lowered"] == parents["_p"], "left").select(
             "node",
             F.least("lowered", F.coalesce("_pl", "lowered")).alias("new_label"),
             "label",
@@ -130,18 +133,18 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
 
 def near_duplicate_reports(silver: DataFrame, threshold: float = 0.8, checkpoint: bool = True) -> DataFrame:
     """Items of clusters of two or more near-copies: state, city, date, summary, cluster_id,
-    cluster_size."""
+    cluster_size. Rows of ``silver`` may repeat."""
     items = (
         silver.select(*ITEM)
         .distinct()
         .withColumn("item_id", surrogate_key(*ITEM))
         .withColumn("_words", words(F.col("summary")))
-        .withColumn("shingles", shingles(F.col("_words")))
+        .withColumn("shingles", F.transform(shingles(F.col("_words")), lambda shingle: F.xxhash64(shingle)))
         .drop("_words")
     )
     if checkpoint:
         items = materialize(items)
-    edges = similar_pairs(items, threshold)
+    edges = similar_pairs(items, threshold, checkpoint)
     labels = connected_components(edges, checkpoint)
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (

@@ -174,3 +174,16 @@ def test_similar_texts_share_one_of_their_rarest_shingles():
             rare = [set(near_copies.rarest(*text, idf, 0.8).tolist()) for text in (a, b)]
             assert rare[0] & rare[1]
     assert similar > 200
+
+
+def test_texts_with_much_in_common_but_not_alike_are_not_paired(spark):
+    # Invented texts: 40 share 200 words and have 20 of their own; the others make all of these words rare.
+    common = " ".join(f"w{i}" for i in range(200))
+    rows = [(n, f"{common} " + " ".join(f"own{n}x{i}" for i in range(20))) for n in range(40)]
+    rows += [(n, " ".join(f"other{n}x{i}" for i in range(5))) for n in range(40, 4_000)]
+    texts = near_copies.materialize(near_copies.shingled(spark.createDataFrame(rows, "doc_id long, text string")))
+    signed = near_copies.materialize(near_copies.signatures(texts, near_copies.shingle_weights(texts), 0.8))
+    shared = near_copies.shared_buckets(signed)
+    assert shared.select("node").distinct().count() >= 40
+    alone = signed.select("node", signed["node"].alias("label"))
+    assert near_copies.pairs_across(shared, alone, signed, 0.8).count() < 40

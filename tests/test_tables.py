@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +151,18 @@ def test_declared_schema_rows(spark):
     assert [r.column_name for r in fact][:4] == ["location_id", "description_id", "date_id", "astro_id"]
     assert {r.data_type for r in fact} == {"bigint", "int"}
     assert len({r.table_name for r in rows}) == 7
+
+
+def test_intermediate_tables_leave_no_shuffle_files(spark):
+    from starlayer.plans import materialize as M
+
+    tracked = lambda: spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses().size()
+    before, setting = tracked(), spark.conf.get(M.SHUFFLE_CLEANUP, None)
+    for _ in range(3):
+        M.materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    for _ in range(50):
+        if tracked() <= before:
+            break
+        time.sleep(0.1)
+    assert tracked() <= before
+    assert spark.conf.get(M.SHUFFLE_CLEANUP, None) == setting
