@@ -152,3 +152,11 @@ def test_cluster_summary_counts_clusters(spark):
     )
     got = {(r.state, r.year): (r.clusters, r.items, r.largest) for r in near_duplicates.cluster_summary(df).collect()}
     assert got == {("AZ", 2001): (2, 5, 3), ("CA", 1999): (1, 2, 2)}
+
+
+def test_only_ids_are_repeated_for_each_shingle(spark):
+    schema = "item_id long, state string, city string, date date, shingles array<long>"
+    pairs = near_duplicates.similar_pairs(spark.createDataFrame([], schema), checkpoint=False)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    repeated = [line for line in plan if "Generate explode(" in line]
+    assert repeated and not any("shingles" in line for line in repeated)
