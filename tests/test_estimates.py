@@ -160,3 +160,10 @@ def test_only_ids_are_repeated_for_each_shingle(spark):
     plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
     repeated = [line for line in plan if "Generate explode(" in line]
     assert repeated and not any("shingles" in line for line in repeated)
+
+
+def test_summary_of_near_copies_takes_each_landed_row_once(spark, monkeypatch):
+    # Silver itself isn't built: near-copies merge repeated rows on their own.
+    monkeypatch.setattr(jobs, "silver", None)
+    rows = jobs.near_duplicate_summary(spark, data_dir("sf0.001")).collect()
+    assert all(r.largest >= 2 and r.items >= 2 * r.clusters for r in rows)
