@@ -201,12 +201,18 @@ def rebuild_silver(fact: DataFrame, dimensions: dict[str, DataFrame], with_ids:
     return out.select(*ids, *SILVER.fieldNames())
 
 
+def row_digest(columns: list[str]) -> Column:
+    """A 128-bit hash of the values of several columns, NULLs included. Groups by it move and compare
+    a few bytes for each row instead of its texts."""
+    values = [value for c in columns for value in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+
+
 def multiset_difference_size(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
     """Rows in the multiset difference of two frames, both directions, in one aggregate."""
-    tagged = left.select(*columns, F.lit(1).alias("_side")).unionByName(
-        right.select(*columns, F.lit(-1).alias("_side"))
-    )
-    per_row = tagged.groupBy(*columns).agg(F.sum("_side").alias("_d"))
+    row = row_digest(columns).alias("_row")
+    tagged = left.select(row, F.lit(1).alias("_side")).unionByName(right.select(row, F.lit(-1).alias("_side")))
+    per_row = tagged.groupBy("_row").agg(F.sum("_side").alias("_d"))
     return per_row.agg(F.coalesce(F.sum(F.abs("_d")), F.lit(0)).cast("bigint").alias("failures"))
 
 
