@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starlayer.llm import text as tx
 from starlayer.operators.near_duplicates import connected_components
-from starlayer.plans.materialize import materialize
+from starlayer.plans.materialize import intermediate_tables, materialize
 from starlayer.sources.inputs import table_path
 
 SIMILARITY = 0.8
@@ -40,6 +40,8 @@ VARIATES = 1 << 14
 LIKELY = 0.6
 # Relative error allowed for in sums of weights.
 MARGIN = 1e-6
+# Two texts that met at one of so many shingles before the current one don't meet again.
+RECENT = 16
 SEED = 20_240_501
 
 
@@ -230,6 +232,23 @@ def shared_buckets(signed: DataFrame) -> DataFrame:
     return placed.join(heads.where(F.col("n") > 1).drop("n"), ["band", "bucket"])
 
 
+def meetings(rare: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of texts of different classes that share a shingle and have enough weight left from there on.
+
+    ``rare`` has node, label, weight, shingle, the weight ``behind`` from it on and the shingles just before it
+    (``rarer``). Texts that share many shingles meet at the first one, and hardly ever again.
+    """
+    both = 2 * least / (1 + least) - MARGIN
+    lighter = rare.where(F.col("behind") >= both * F.col("weight"))
+    left = lighter.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "label", "weight", "behind", "rarer")])
+    right = rare.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "label", "weight", "behind", "rarer")])
+    enough = F.least("behind_a", "behind_b") >= both / 2 * (F.col("weight_a") + F.col("weight_b"))
+    in_order = F.struct("weight_a", "node_a") < F.struct("weight_b", "node_b")
+    first_met = ~F.arrays_overlap("rarer_a", "rarer_b")
+    met = left.join(right.hint("merge"), "shingle").where((F.col("label_a") != F.col("label_b")) & in_order & enough & first_met)
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
 def pairs_across(shared: DataFrame, classes: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of texts in buckets of several classes that may still be similar.
 
@@ -243,26 +262,33 @@ def pairs_across(shared: DataFrame, classes: DataFrame, signed: DataFrame, least
         rows.groupBy(*by).agg(F.min("label").alias("low"), F.max("label").alias("high")).where(F.col("low") != F.col("high")).select(*by)
     )
     open_ = labelled.join(several(labelled, "band", "bucket").hint("merge"), ["band", "bucket"]).select("node", "label").distinct()
-    weighed = signed.select("node", F.get("behind", F.lit(0)).alias("weight"), F.arrays_zip("rarest", "behind").alias("rare"))
-    rare = materialize(
-        weighed.join(open_.hint("merge"), "node").select("node", "label", "weight", F.inline("rare").alias("shingle", "behind")), "rare-shingles"
+    weighed = signed.select(
+        "node",
+        F.get("behind", F.lit(0)).alias("weight"),
+        F.transform(
+            F.arrays_zip("rarest", "behind"),
+            lambda at, i: F.struct(
+                at["rarest"].alias("shingle"),
+                at["behind"].alias("behind"),
+                F.slice("rarest", F.greatest(i - RECENT, F.lit(0)) + 1, F.least(i, F.lit(RECENT))).alias("rarer"),
+            ),
+        ).alias("rare"),
     )
-    both = 2 * least / (1 + least) - MARGIN
-    lighter = rare.where(F.col("behind") >= both * F.col("weight"))
-    left = lighter.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "label", "weight", "behind")])
-    right = rare.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "label", "weight", "behind")])
-    enough = F.least("behind_a", "behind_b") >= both / 2 * (F.col("weight_a") + F.col("weight_b"))
-    in_order = F.struct("weight_a", "node_a") < F.struct("weight_b", "node_b")
-    met = left.join(right.hint("merge"), "shingle").where((F.col("label_a") != F.col("label_b")) & in_order & enough)
-    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    rare = materialize(weighed.join(open_.hint("merge"), "node").select("node", "label", "weight", F.inline("rare")), "rare-shingles")
+    return meetings(rare, least).distinct()
 
 
 def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """doc_id, node, label, class_id and class_size of every row.
 
     ``label`` tells classes apart. ``class_id``, the smallest doc_id of the class, does so only
-    where every row has an id of its own.
+    where every row has an id of its own. Only the result stays on disk.
     """
+    with intermediate_tables(docs.sparkSession) as keep:
+        return keep(_grouped(docs, least), "near-copy-classes")
+
+
+def _grouped(docs: DataFrame, least: float) -> DataFrame:
     rows = materialize(shingled(docs), "shingles")
     idf = shingle_weights(rows)
     members = rows.select("doc_id", "node")

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import io
 import math
+import os
 import random
 import zlib
 
@@ -187,3 +188,21 @@ def test_texts_with_much_in_common_but_not_alike_are_not_paired(spark):
     assert shared.select("node").distinct().count() >= 40
     alone = signed.select("node", signed["node"].alias("label"))
     assert near_copies.pairs_across(shared, alone, signed, 0.8).count() < 40
+
+
+def test_texts_that_share_many_shingles_meet_once(spark):
+    # Two invented texts of 100 shingles each, alike but for the first one.
+    rows = [
+        (node, node, 100.0, place if place else 1000 + n, 100.0 - place, [p if p else 1000 + n for p in range(max(0, place - 16), place)])
+        for n, node in enumerate("ab")
+        for place in range(20)
+    ]
+    rare = spark.createDataFrame(rows, "node string, label string, weight double, shingle int, behind double, rarer array<int>")
+    assert [tuple(r) for r in near_copies.meetings(rare, 0.8).collect()] == [("a", "b")]
+
+
+def test_near_copies_leave_only_their_result_on_disk(spark, scratch, monkeypatch):
+    monkeypatch.setattr("starlayer.plans.materialize.scratch_root", lambda spark, name: f"{scratch}/{name}")
+    classes = near_copies.near_copy_classes(documents(spark, ["a b c d e f", "A b c d e f", "z"]))
+    assert [name.rpartition("-")[0] for name in os.listdir(scratch)] == ["near-copy-classes"]
+    assert classes.count() == 3
