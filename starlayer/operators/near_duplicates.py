@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.functions.keys import surrogate_key
@@ -57,7 +57,8 @@ def similar_pairs(items: DataFrame, threshold: float = 0.8, checkpoint: bool = T
     """Pairs (a, b) of item ids, a < b, in one block with shingle Jaccard >= ``threshold``.
 
     ``items`` has ``item_id``, the block columns and ``shingles``. Items meet by hashes of their blocks and
-    prefix shingles alone; the sets themselves are only read for items that met another one.
+    prefix shingles alone; the sets themselves are only read for items that met another one. Items may
+    repeat, and then so may pairs.
     """
     sets = items.select("item_id", F.xxhash64(*BLOCK).alias("block"), F.sort_array("shingles").alias("shingles"))
     # Shingle sets are kept sorted, so the global order is that of their values.
@@ -69,12 +70,8 @@ def similar_pairs(items: DataFrame, threshold: float = 0.8, checkpoint: bool = T
     )
     # Items with equal shingle sets link to one representative (the smallest id).
     reps = marked.groupBy("set_key").agg(F.min("item_id").alias("rep"), F.first("prefix").alias("prefix"))
-    exact = (
-        marked.select("item_id", "set_key")
-        .join(reps.select("set_key", "rep"), "set_key")
-        .where(F.col("rep") != F.col("item_id"))
-        .select(F.col("rep").alias("a"), F.col("item_id").alias("b"))
-    )
+    rep = F.min("item_id").over(Window.partitionBy("set_key"))
+    exact = marked.select(rep.alias("a"), F.col("item_id").alias("b")).where(F.col("a") != F.col("b"))
 
     tokens = reps.select("rep", F.explode("prefix").alias("token"))
     met = tokens.withColumnRenamed("rep", "a").join(tokens.withColumnRenamed("rep", "b"), "token")
@@ -82,7 +79,7 @@ def similar_pairs(items: DataFrame, threshold: float = 0.8, checkpoint: bool = T
     if checkpoint:
         candidates = materialize(candidates, "similar-candidates")
     ends = candidates.select(F.col("a").alias("item_id")).union(candidates.select("b")).distinct()
-    members = sets.join(ends, "item_id", "left_semi")
+    members = sets.join(ends, "item_id", "left_semi").dropDuplicates(["item_id"])
     side = lambda name: members.select(
         F.col("item_id").alias(name), F.col("block").alias(f"block_{name}"), F.col("shingles").alias(f"shingles_{name}")
     )
@@ -131,16 +128,18 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
         labels = updated.select("node", "label")
 
 
-def near_duplicate_reports(silver: DataFrame, threshold: float = 0.8, checkpoint: bool = True) -> DataFrame:
-    """Items of clusters of two or more near-copies: state, city, date, summary, cluster_id,
-    cluster_size. Rows of ``silver`` may repeat."""
+def clustered_rows(silver: DataFrame, columns: list[str], threshold: float = 0.8, checkpoint: bool = True) -> DataFrame:
+    """``columns`` (of ``ITEM``), cluster_id and cluster_size of the rows in clusters of two or more near-copies.
+
+    Rows of ``silver`` may repeat, and repeat here. They count once, since equal items have one id, so the
+    texts of all rows needn't be compared to find the distinct ones.
+    """
     items = (
         silver.select(*ITEM)
-        .distinct()
         .withColumn("item_id", surrogate_key(*ITEM))
         .withColumn("_words", words(F.col("summary")))
         .withColumn("shingles", F.transform(shingles(F.col("_words")), lambda shingle: F.xxhash64(shingle)))
-        .drop("_words")
+        .select("item_id", "shingles", *dict.fromkeys([*BLOCK, *columns]))
     )
     if checkpoint:
         items = materialize(items)
@@ -151,10 +150,16 @@ def near_duplicate_reports(silver: DataFrame, threshold: float = 0.8, checkpoint
         items.join(labels, items["item_id"] == labels["node"])
         .join(sized, "label")
         .where(F.col("cluster_size") >= 2)
-        .select(*ITEM, F.col("label").alias("cluster_id"), "cluster_size")
+        .select(*columns, F.col("label").alias("cluster_id"), "cluster_size")
     )
 
 
+def near_duplicate_reports(silver: DataFrame, threshold: float = 0.8, checkpoint: bool = True) -> DataFrame:
+    """Items of clusters of two or more near-copies: state, city, date, summary, cluster_id,
+    cluster_size. Rows of ``silver`` may repeat."""
+    return clustered_rows(silver, ITEM, threshold, checkpoint).distinct()
+
+
 def min_prefix_size(set_size: int, threshold: float) -> int:
     """Prefix length for a set of ``set_size`` shingles, computed exactly as ``prefix_length``."""
     return set_size - math.ceil(Decimal(str(threshold)) * set_size) + 1

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from starlayer.operators import approx, near_duplicates, reports
 from starlayer.plans import jobs
+from starlayer.plans.materialize import materialize
 
 AS_OF = dt.date(2025, 1, 1)
 
@@ -167,3 +168,29 @@ def test_summary_of_near_copies_takes_each_landed_row_once(spark, monkeypatch):
     monkeypatch.setattr(jobs, "silver", None)
     rows = jobs.near_duplicate_summary(spark, data_dir("sf0.001")).collect()
     assert all(r.largest >= 2 and r.items >= 2 * r.clusters for r in rows)
+
+
+def test_summary_of_near_copies_neither_stores_nor_shuffles_texts(spark, monkeypatch):
+    stored = []
+
+    def store(df, *name):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        stored.append((df.columns, "Aggregate" in plan))
+        return materialize(df, *name)
+
+    monkeypatch.setattr(near_duplicates, "materialize", store)
+    jobs.near_duplicate_summary(spark, data_dir("sf0.001"))
+    assert stored[0][0] == ["item_id", "shingles", "state", "city", "date"] and not stored[0][1]
+    assert not any("summary" in columns for columns, _ in stored)
+
+
+def test_repeated_rows_count_once_among_near_copies(spark):
+    # Made-up reports: two near-copies and one with the same words, each landed three times.
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [("AZ", "Mesa", dt.date(2001, 1, 1), t) for t in (text, text + " more", text.upper())] * 3
+    df = spark.createDataFrame(rows, "state string, city string, date date, summary string")
+    got = near_duplicates.near_duplicate_reports(df).collect()
+    assert sorted(r.summary for r in got) == sorted({r[3] for r in rows})
+    assert {r.cluster_size for r in got} == {3}
+    clustered = near_duplicates.clustered_rows(df, ["state", "date"])
+    assert [tuple(r) for r in near_duplicates.cluster_summary(clustered).collect()] == [("AZ", 2001, 1, 3, 3)]
